@@ -42,12 +42,12 @@ def parse_decimal(c: Column, dtype: str = "double") -> Column:
 
 def parse_day_code(c: Column) -> Column:
     """Eight-digit yyyyMMdd text naming a real calendar day to a date, else null."""
-    return F.when(c.rlike(DAY_CODE_PATTERN), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike(DAY_CODE_PATTERN), F.try_to_date(c, "yyyyMMdd"))
 
 
 def parse_iso_day(c: Column) -> Column:
     """yyyy-MM-dd text naming a real calendar day to a date, else null."""
-    return F.when(c.rlike(ISO_DAY_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DAY_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def utc_midnight(day: Column) -> Column:

@@ -232,3 +232,56 @@ def attach_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return hourly.join(current.select(F.col("id").alias("ID"), "prediction"), "ID", "inner").select(
         "ID", "YYYYMMDD", "HH", "T", "Gallons", "prediction"
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_COMPLETE_FILTER = " AND ".join(
+    [f"{c} IS NOT NULL" for c in schemas.TRAINING_COLUMNS]
+    # NaN tested through its text: a NaN test in DuckDB's WHERE can be pruned by parquet statistics.
+    + [f"lower(CAST({c} AS VARCHAR)) NOT IN ('nan', '-nan')" for c in schemas.TRAINING_COLUMNS
+       if c not in ("ID", "YYYYMMDD", "HH")]
+)
+_TRAINING_LIST = ", ".join(schemas.TRAINING_COLUMNS)
+
+TRAINING_TABLE_SQL = "SELECT ID, STN, YYYYMMDD, HH, DD, FH, T, SQ, P, VV, U, Gallons FROM water_hours"
+
+COMPLETE_ROWS_SQL = f"SELECT {_TRAINING_LIST} FROM water_hours WHERE {_COMPLETE_FILTER}"
+
+ROWS_BY_ID_SQL = "SELECT * FROM water_hours ORDER BY ID"
+
+FIRST_THOUSAND_BY_ID_SQL = "SELECT * FROM water_hours ORDER BY ID LIMIT 1000"
+
+ORDERED_SPLIT_SQL = f"""
+WITH complete AS ({COMPLETE_ROWS_SQL}),
+numbered AS (
+  SELECT *, row_number() OVER (ORDER BY ID) - 1 AS rn, count(*) OVER () AS n FROM complete
+),
+train AS (SELECT {_TRAINING_LIST} FROM numbered WHERE rn < floor(0.9 * n)),
+test AS (
+  SELECT {_TRAINING_LIST} FROM numbered WHERE rn >= floor(0.9 * n)
+  EXCEPT
+  SELECT {_TRAINING_LIST} FROM train
+)
+SELECT 'train' AS side, * FROM train
+UNION ALL
+SELECT 'test' AS side, * FROM test
+"""
+
+FEATURE_LISTS_SQL = """
+SELECT ID, list_value(DD, FH, T, SQ, P, VV, U) AS features, Gallons
+FROM water_hours
+WHERE DD IS NOT NULL AND FH IS NOT NULL AND T IS NOT NULL AND SQ IS NOT NULL
+  AND P IS NOT NULL AND VV IS NOT NULL AND U IS NOT NULL
+"""
+
+ATTACHED_PREDICTIONS_SQL = """
+WITH current AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY yyyymmdd, id ORDER BY write_id DESC) AS k
+    FROM forecast_writes WHERE target = 'testpredictions'
+  ) WHERE k = 1
+)
+SELECT w.ID, w.YYYYMMDD, w.HH, w.T, w.Gallons, c.prediction
+FROM water_hours w JOIN current c ON w.ID = c.id
+"""
