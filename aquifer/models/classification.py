@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 # Fitting tolerance: tight, so coefficients sit at the optimum of the objective.
-FIT_TOLERANCE = 1e-10
+FIT_TOLERANCE = 1e-9
 FIT_MAX_ITER = 1000
 
 

@@ -35,12 +35,17 @@ def default_ranges(df: DataFrame) -> int:
     return max(1, min(MAX_RANGES, 4 * df.rdd.getNumPartitions()))
 
 
-def _range_column(df: DataFrame, key: str, ranges: int) -> DataFrame:
-    """Add the key range of every row, cut at approximate quantiles of ``key``."""
+def _range_column(df: DataFrame, key: str, ranges: int, sample: DataFrame | None = None) -> DataFrame:
+    """Add the key range of every row, cut at approximate quantiles of ``key``.
+
+    The quantiles are taken over ``sample`` when given (for example the
+    uncollapsed input, whose key column is a cheap pruned scan).
+    """
     if ranges <= 1:
         return df.withColumn(_BUCKET, F.lit(0.0))
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = df.select(F.col(key).cast("double").alias(_KEY)).approxQuantile(_KEY, probs, 0.25 / ranges)
+    source = df if sample is None else sample
+    cuts = source.select(F.col(key).cast("double").alias(_KEY)).approxQuantile(_KEY, probs, 0.25 / ranges)
     cuts = sorted({c for c in cuts if c is not None and math.isfinite(c)})
     if not cuts:
         return df.withColumn(_BUCKET, F.lit(0.0))
@@ -58,14 +63,15 @@ def collapse_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
 
 
-def number_distinct(collapsed: DataFrame, order_by: list[str], ranges: int) -> DataFrame:
+def number_distinct(collapsed: DataFrame, order_by: list[str], ranges: int,
+                    sample: DataFrame | None = None) -> DataFrame:
     """Give each distinct row the number of its first copy in ``_first`` (from 0).
 
     ``collapsed`` carries ``_copies``. Rows are ordered by ``order_by``, then by
     the remaining columns, so the order is total.
     """
     rest = [c for c in collapsed.columns if c not in order_by and c != COPIES]
-    ranged = _range_column(collapsed, order_by[0], ranges)
+    ranged = _range_column(collapsed, order_by[0], ranges, sample)
     order = [F.col(c).asc_nulls_first() for c in order_by + rest]
     inside = Window.partitionBy(_BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum(COPIES).over(inside), F.lit(0)))
@@ -130,7 +136,7 @@ def number_rows(
     """
     ranges = ranges or default_ranges(df)
     collapsed = df.withColumn(COPIES, F.lit(1).cast("bigint")) if unique else collapse_copies(df)
-    numbered = number_distinct(collapsed, order_by, ranges)
+    numbered = number_distinct(collapsed, order_by, ranges, sample=df)
     if unique:
         return numbered.withColumn(id_col, (F.lit(start) + F.col(FIRST)).cast("bigint")).drop(COPIES, FIRST)
     return expand_copies(numbered, id_col, start)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquifer.functions.randomness import uniform
+from aquifer.session import shared_dir
 from aquifer.operators.numbering import (
     COPIES,
     FIRST,
@@ -31,7 +33,8 @@ def training_size(n: int, fraction: float) -> int:
     return int(Fraction(str(fraction)) * n // 1)
 
 
-def ordered_split(df: DataFrame, key: str, fraction: float = 0.9) -> tuple[DataFrame, DataFrame, int, int]:
+def ordered_split(df: DataFrame, key: str, fraction: float = 0.9,
+                  stage_path: str | None = None) -> tuple[DataFrame, DataFrame, int, int]:
     """Split rows into the first ``floor(fraction * n)`` by ``key`` and the rest.
 
     The training side keeps repeated rows. The test side holds each distinct
@@ -40,11 +43,18 @@ def ordered_split(df: DataFrame, key: str, fraction: float = 0.9) -> tuple[DataF
     Returns (train, test, n, n_train). Raises ``EmptySplitError`` when the
     training side would be empty.
     """
-    n = df.count()
+    # The numbered distinct rows feed several passes (model fitting scans its
+    # input more than once, then scoring), so they are computed once and
+    # written to the shared folder (``stage_path``, replaced on every run)
+    # rather than recomputed per pass.
+    spark = df.sparkSession
+    stage = stage_path or f"{shared_dir(spark)}/aquifer/staged/{uuid.uuid4().hex}"
+    number_distinct(collapse_copies(df), [key], default_ranges(df), sample=df).write.mode("overwrite").parquet(stage)
+    numbered = spark.read.parquet(stage)
+    n = numbered.agg(F.sum(COPIES)).first()[0] or 0
     cut = training_size(n, fraction)
     if cut == 0:
         raise EmptySplitError(f"training side would be empty: {n} input rows, fraction {fraction}")
-    numbered = number_distinct(collapse_copies(df), [key], default_ranges(df))
     before_cut = F.col(FIRST) < F.lit(cut)
     train = expand_copies(
         numbered.filter(before_cut).withColumn(COPIES, F.least(F.col(COPIES), F.lit(cut) - F.col(FIRST))),

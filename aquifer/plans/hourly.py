@@ -64,10 +64,10 @@ def forecast_tables(spark: SparkSession, sf_dir: str):
 
 
 def train_heldout(complete: DataFrame, fraction: float = HOLDOUT_FRACTION_TRAIN,
-                  seed: int = TREE_SEED) -> tuple[PipelineModel, DataFrame]:
+                  seed: int = TREE_SEED, stage_path: str | None = None) -> tuple[PipelineModel, DataFrame]:
     """Fit the tree on the first ``fraction`` of complete rows by ID; return it
     with the held-out rows (distinct, equal to no training row)."""
-    train, test, n, cut = ordered_split(complete, "ID", fraction)
+    train, test, n, cut = ordered_split(complete, "ID", fraction, stage_path)
     log.info("complete rows %d, training rows %d", n, cut)
     return fit_tree(train, seed=seed), test
 
@@ -102,7 +102,8 @@ def ordered_split_sides(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Complete hourly rows labelled ``train`` (first 90% by ID, repeats kept)
     or ``test`` (distinct rest, minus rows equal to a training row)."""
     complete = complete_training_rows(read_table(spark, sf_dir, "water_hours"))
-    train, test, _, _ = ordered_split(complete, "ID", HOLDOUT_FRACTION_TRAIN)
+    train, test, _, _ = ordered_split(complete, "ID", HOLDOUT_FRACTION_TRAIN,
+                                      work_path(spark, sf_dir, "runs", "ordered_split"))
     cols = schemas.TRAINING_COLUMNS
     return train.select(F.lit("train").alias("side"), *cols).unionByName(
         test.select(F.lit("test").alias("side"), *cols)
@@ -126,7 +127,7 @@ def tree_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     assembly; return one row per feature with its importance and the tree's
     size."""
     complete = complete_training_rows(read_table(spark, sf_dir, "water_hours"))
-    model, _ = train_heldout(complete)
+    model, _ = train_heldout(complete, stage_path=work_path(spark, sf_dir, "runs", "tree_fit_split"))
     save_model(model, model_path(spark, sf_dir))
     tree = model.stages[-1]
     importances = tree.featureImportances.toArray().tolist()
@@ -145,7 +146,7 @@ def ensure_model(spark: SparkSession, sf_dir: str) -> PipelineModel:
 
     if not path_exists(spark, path):
         complete = complete_training_rows(read_table(spark, sf_dir, "water_hours"))
-        model, _ = train_heldout(complete)
+        model, _ = train_heldout(complete, stage_path=work_path(spark, sf_dir, "runs", "model_split"))
         save_model(model, path)
     return load_model(spark, path)
 
@@ -162,7 +163,7 @@ def batch_forecast(spark: SparkSession, sf_dir: str, fraction: float = HOLDOUT_F
     ingest = work_path(spark, sf_dir, "datasets", "water_hours")
     write_columnar(read_table(spark, sf_dir, "water_hours"), ingest)
     complete = complete_training_rows(read_columnar(spark, ingest, schemas.HOURLY_SCHEMA))
-    model, test = train_heldout(complete, fraction, seed)
+    model, test = train_heldout(complete, fraction, seed, work_path(spark, sf_dir, "runs", "batch_forecast_split"))
     save_model(model, model_path(spark, sf_dir))
 
     run_dir = work_path(spark, sf_dir, "runs", "batch_forecast")
@@ -189,8 +190,9 @@ def heldout_daily_peak(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per held-out day: the largest prediction beside the day's first reading
     (lowest ID), straight from the hourly table."""
     complete = complete_training_rows(read_table(spark, sf_dir, "water_hours"))
-    model, test = train_heldout(complete)
-    held = narrow_predictions(score(model, test))
+    _, test, _, _ = ordered_split(complete, "ID", HOLDOUT_FRACTION_TRAIN,
+                                  work_path(spark, sf_dir, "runs", "heldout_daily_peak_split"))
+    held = narrow_predictions(score(ensure_model(spark, sf_dir), test))
     return daily_peak(held, ["hh", "temperature", "gallons"])
 
 
@@ -198,7 +200,7 @@ def model_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save the trained tree, reload it and count complete rows whose two
     predictions differ."""
     complete = complete_training_rows(read_table(spark, sf_dir, "water_hours"))
-    model, _ = train_heldout(complete)
+    model, _ = train_heldout(complete, stage_path=work_path(spark, sf_dir, "runs", "model_roundtrip_split"))
     path = model_path(spark, sf_dir)
     save_model(model, path)
     reloaded = load_model(spark, path)

@@ -217,7 +217,8 @@ def prepare_and_forecast(spark: SparkSession, sf_dir: str, seed: int = LABEL_SEE
         "ID", utc_midnight(F.col("YYYYMMDD")).alias("YYYYMMDD"), "HH",
         *[F.col(c).cast("double").alias(c) for c in schemas.FEATURES], "Gallons",
     ).na.drop(how="any")
-    train, test, _, _ = ordered_split(hourly, "ID", fraction)
+    train, test, _, _ = ordered_split(hourly, "ID", fraction,
+                                      work_path(spark, sf_dir, "runs", "prepare_and_forecast_split"))
     model = fit_tree(train, seed=TREE_SEED)
     save_model(model, work_path(spark, sf_dir, "models", "prepared_tree"))
     run_dir = work_path(spark, sf_dir, "runs", "prepare_and_forecast")
