@@ -32,6 +32,11 @@ def month_of(ts_col: str) -> Callable[[], Column]:
     return lambda: F.date_format(utc_day(F.col(ts_col)), "yyyy-MM")
 
 
+def day_of(ts_col: str) -> Callable[[], Column]:
+    """Partition value yyyy-MM-dd (UTC) of a timestamp column of the key."""
+    return lambda: F.date_format(utc_day(F.col(ts_col)), "yyyy-MM-dd")
+
+
 class KeyedTable:
     """A table of ``schema`` rows keyed by ``key``; later sequence values win."""
 
@@ -118,10 +123,23 @@ class KeyedTable:
             remove_own_path(self.spark, staging)
 
 
+# Session setting that picks the partition grain of prediction tables.
+PARTITION_SETTING = "spark.aquifer.keyedTable.partition"
+
+
 def prediction_table(spark: SparkSession, path: str, schema: T.StructType,
                      sequence: list[T.StructField]) -> KeyedTable:
-    """Keyed prediction table: key (yyyymmdd, id), partitioned by month of day."""
-    return KeyedTable(spark, path, schema, ["yyyymmdd", "id"], sequence, ("_month", month_of("yyyymmdd")))
+    """Keyed prediction table: key (yyyymmdd, id), partitioned by the key's
+    month, or by its day when the session sets ``spark.aquifer.keyedTable.partition``
+    to ``day``.
+
+    An upsert rewrites the partitions its batch touches. Month partitions keep
+    the file count low for history-wide loads; day partitions keep a stream
+    batch of recent readings from rewriting a whole month on a large table.
+    """
+    grain = (spark.conf.get(PARTITION_SETTING, "month") or "month").lower()
+    part = ("_day", day_of("yyyymmdd")) if grain == "day" else ("_month", month_of("yyyymmdd"))
+    return KeyedTable(spark, path, schema, ["yyyymmdd", "id"], sequence, part)
 
 
 def metric_table(spark: SparkSession, path: str) -> KeyedTable:
