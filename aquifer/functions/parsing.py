@@ -45,6 +45,17 @@ def parse_day_code(c: Column) -> Column:
     return F.when(c.rlike(DAY_CODE_PATTERN), F.try_to_date(c, "yyyyMMdd"))
 
 
+def day_code_strict(code: Column) -> Column:
+    """An integer day code such as 20160618 to a date; an impossible day fails the job.
+
+    With ANSI mode on, ``make_date`` raises on 20190230 instead of returning null.
+    """
+    n = code.cast("bigint")
+    return F.make_date(
+        (n / 10000).cast("int"), ((n / 100) % 100).cast("int"), (n % 100).cast("int")
+    )
+
+
 def parse_iso_day(c: Column) -> Column:
     """yyyy-MM-dd text naming a real calendar day to a date, else null."""
     return F.when(c.rlike(ISO_DAY_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))

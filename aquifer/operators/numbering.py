@@ -140,3 +140,19 @@ def number_rows(
     if unique:
         return numbered.withColumn(id_col, (F.lit(start) + F.col(FIRST)).cast("bigint")).drop(COPIES, FIRST)
     return expand_copies(numbered, id_col, start)
+
+
+def zip_by_position(left: DataFrame, left_order: list[str], right: DataFrame, right_order: list[str],
+                    position: str = "position") -> DataFrame:
+    """Put two tables side by side by row position.
+
+    Each side is numbered without gaps in its own order, then the two are
+    joined on the number with a full outer join, so the longer side's extra
+    rows keep nulls on the other side. Column names must not overlap.
+    """
+    overlap = (set(left.columns) & set(right.columns)) - {position}
+    if overlap:
+        raise ValueError(f"both sides have columns {sorted(overlap)}")
+    a = number_rows(left, left_order, id_col=position)
+    b = number_rows(right, right_order, id_col=position)
+    return a.join(b, position, "full")

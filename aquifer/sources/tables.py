@@ -65,3 +65,23 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     )
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
+
+
+class ColumnNameCollisionError(ValueError):
+    """Two columns would get the same name after normalisation."""
+
+
+def normalize_headers(df: DataFrame, renames: dict[int, str] | None = None) -> DataFrame:
+    """Strip spaces around column names and turn ``-`` into ``_``.
+
+    ``renames`` maps a column position to a new name (for example an unnamed
+    first column). Names that would collide are rejected rather than silently
+    shadowed.
+    """
+    names = [c.strip().replace("-", "_") for c in df.columns]
+    for pos, name in (renames or {}).items():
+        names[pos] = name
+    if len(set(names)) != len(names):
+        dupes = sorted({n for n in names if names.count(n) > 1})
+        raise ColumnNameCollisionError(f"column names collide after normalising: {dupes}")
+    return df.toDF(*names)

@@ -76,3 +76,15 @@ def test_zscore(spark):
     assert sorted(r.z for r in zscore(df, "T").collect()) == [-1.0, 0.0, 1.0]
     const = spark.createDataFrame([(5,), (5,)], "T int")
     assert all(r.z is None for r in zscore(const, "T").collect())
+
+
+def test_strict_day_code_fails_on_impossible_day(spark):
+    ok = spark.createDataFrame([(20160618,)], "d bigint")
+    from aquifer.functions.parsing import day_code_strict
+
+    assert ok.select(day_code_strict(F.col("d"))).first()[0] == dt.date(2016, 6, 18)
+    bad = spark.createDataFrame([(20190230,)], "d bigint")
+    import pytest
+
+    with pytest.raises(Exception):
+        bad.select(day_code_strict(F.col("d"))).collect()

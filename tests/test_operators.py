@@ -115,3 +115,22 @@ def test_hash_split_is_stable(spark):
     assert a == b
     share = sum(1 for s in a.values() if s == "train") / len(a)
     assert abs(share - 0.75) < 0.02
+
+
+def test_normalize_headers(spark):
+    from aquifer.sources.tables import ColumnNameCollisionError, normalize_headers
+
+    df = spark.createDataFrame([(1, 2, 3)], "` education-num ` int, `hours-per-week` int, `_c0` int")
+    assert normalize_headers(df, {2: "ID"}).columns == ["education_num", "hours_per_week", "ID"]
+    clash = spark.createDataFrame([(1, 2)], "`a-b` int, a_b int")
+    with pytest.raises(ColumnNameCollisionError):
+        normalize_headers(clash)
+
+
+def test_zip_by_position(spark):
+    from aquifer.operators.numbering import zip_by_position
+
+    left = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "k int, x string")
+    right = spark.createDataFrame([(10, 1.0), (20, 2.0)], "j int, y double")
+    out = sorted(tuple(r) for r in zip_by_position(left, ["k"], right, ["j"]).collect())
+    assert out == [(0, 1, "a", 10, 1.0), (1, 2, "b", 20, 2.0), (2, 3, "c", None, None)]

@@ -49,6 +49,7 @@ CASES = [
     ("stream_tap", streaming.stream_tap, messages.RAW_TEXT_SQL),
     ("publish_messages", messages.publish_messages, messages.PUBLISHED_MESSAGES_SQL),
     ("message_roundtrip", messages.message_roundtrip, messages.SENT_READINGS_SQL),
+    ("station_daily_demand", hourly.station_daily_demand, hourly.STATION_DAILY_DEMAND_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
