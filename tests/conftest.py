@@ -25,6 +25,7 @@ def spark():
         SparkSession.builder.master("local[8]")
         .appName("aquifer-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", os.path.join(scratch, "shared"))
