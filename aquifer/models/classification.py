@@ -44,11 +44,16 @@ def auto_feature_stages(schema: T.StructType, skip: list[str]) -> list:
     return stages
 
 
-def logistic(reg_param: float = 0.1) -> LogisticRegression:
-    """L2-regularised logistic regression with intercept on standardised features."""
+def logistic(reg_param: float = 0.1, tol: float = FIT_TOLERANCE, max_iter: int = FIT_MAX_ITER) -> LogisticRegression:
+    """L2-regularised logistic regression with intercept on standardised features.
+
+    The default tolerance puts coefficients at the optimum to many digits; a
+    classifier that is only evaluated can use Spark's looser 1e-6 and fewer
+    iterations.
+    """
     return LogisticRegression(
         featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0,
-        standardization=True, fitIntercept=True, tol=FIT_TOLERANCE, maxIter=FIT_MAX_ITER,
+        standardization=True, fitIntercept=True, tol=tol, maxIter=max_iter,
     )
 
 

@@ -203,7 +203,7 @@ def income_classifier(spark: SparkSession, sf_dir: str, seed: int = SPLIT_SEED)
     pipeline = Pipeline(stages=[
         label_indexer(),
         VectorAssembler(inputCols=LOGISTIC_FEATURES, outputCol="features", handleInvalid="error"),
-        logistic(),
+        logistic(tol=1e-6, max_iter=100),
     ])
     model = pipeline.fit(train)
     path = work_path(spark, sf_dir, "models", "income_classifier")
