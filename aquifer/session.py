@@ -14,6 +14,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 _APP_FOLDER = "aquifer"
+# Version of the artefact layout; a new layout never reads state left by an older one.
+LAYOUT_VERSION = "v1"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -48,7 +50,7 @@ def dataset_tag(source: str) -> str:
 
 def work_path(spark: SparkSession, source: str, *parts: str) -> str:
     """Path of a job artefact (model, table, checkpoint) for one input location."""
-    return "/".join([shared_dir(spark), _APP_FOLDER, dataset_tag(source), *parts])
+    return "/".join([shared_dir(spark), _APP_FOLDER, LAYOUT_VERSION, dataset_tag(source), *parts])
 
 
 def _fs(spark: SparkSession, path: str):
