@@ -315,3 +315,44 @@ areas AS (
 SELECT t.column_name, t.rows, t.p AS positives, a.area_under_roc, a.area_under_pr
 FROM totals t LEFT JOIN areas a USING (column_name)
 """
+
+
+def _one_hot_sql(c: str) -> str:
+    return (f"list_transform(range(0, (SELECT k FROM sizes WHERE column_name = '{c}') - 1), "
+            f"lambda i: CASE WHEN i = {c}_index THEN 1.0 ELSE 0.0 END)")
+
+
+_VOCABULARY_CTE = f"""
+vocabulary AS ({CATEGORY_VOCABULARY_SQL}),
+sizes AS (SELECT column_name, CAST(count(*) AS BIGINT) AS k FROM vocabulary GROUP BY column_name),
+cleaned AS ({TRIMMED_CENSUS_SQL}),
+indexed AS (
+  SELECT c.*, {", ".join(f"v_{c}.index AS {c}_index" for c in schemas.CENSUS_TEXT_COLUMNS)}
+  FROM cleaned c
+  {" ".join(f"JOIN vocabulary v_{c} ON v_{c}.column_name = '{c}' AND v_{c}.value = c.{c}"
+            for c in schemas.CENSUS_TEXT_COLUMNS)}
+)"""
+
+ONE_HOT_CATEGORIES_SQL = f"""
+WITH {_VOCABULARY_CTE}
+SELECT record_id, {", ".join(f"{_one_hot_sql(c)} AS {c}_vec" for c in schemas.CENSUS_TEXT_COLUMNS)}
+FROM indexed
+"""
+
+
+def _feature_part_sql(f) -> str:
+    if f.dataType.simpleString() == "string":
+        return _one_hot_sql(f.name)
+    return f"[CAST({f.name} AS DOUBLE)]"
+
+
+TYPED_FEATURE_VECTORS_SQL = f"""
+WITH {_VOCABULARY_CTE},
+labels AS ({INCOME_LABELS_SQL})
+SELECT i.record_id, l.label,
+       list_concat({", ".join(_feature_part_sql(f) for f in schemas.CENSUS_SCHEMA.fields
+                              if f.name not in ("record_id", "income"))}) AS features
+FROM indexed i JOIN labels l ON l.income = i.income
+WHERE {" AND ".join(f"{f.name} IS NOT NULL" for f in schemas.CENSUS_SCHEMA.fields
+                     if f.dataType.simpleString() != "string" and f.name != "record_id")}
+"""

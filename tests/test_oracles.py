@@ -40,6 +40,8 @@ CASES = [
     ("income_label_index", census.income_label_index, census.INCOME_LABELS_SQL),
     ("category_index", census.category_index, census.CATEGORY_VOCABULARY_SQL),
     ("census_split", census.census_split, census.HASHED_CENSUS_SIDES_SQL),
+    ("category_one_hot", census.category_one_hot, census.ONE_HOT_CATEGORIES_SQL),
+    ("census_feature_vectors", census.census_feature_vectors, census.TYPED_FEATURE_VECTORS_SQL),
     ("feature_auc", census.feature_auc, census.NUMERIC_FEATURE_AREAS_SQL),
     ("message_log", messages.message_log, messages.TOPIC_AUDIT_SQL),
     ("decode_messages", messages.decode_messages, messages.DECODE_RESULT_SQL),
