@@ -55,3 +55,27 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     the assembler reads them as doubles.
     """
     return model.transform(df).drop("features")
+
+
+def tree_nodes(model: PipelineModel) -> list[tuple]:
+    """Nodes of the fitted tree, numbered 1 (root), 2k and 2k+1 (children of k).
+
+    Each entry is (node, depth, feature, threshold, prediction, rows, leaf).
+    Rows with feature value <= threshold go to the left child. A tree of depth
+    d has at most 2^(d+1) - 1 nodes, so the list is small.
+    """
+    java_tree = model.stages[-1]._java_obj
+    out = []
+    stack = [(java_tree.rootNode(), 1, 0)]
+    while stack:
+        node, number, depth = stack.pop()
+        rows = int(node.impurityStats().count())
+        if node.getClass().getSimpleName() == "InternalNode":
+            split = node.split()
+            feature = FEATURES[split.featureIndex()]
+            out.append((number, depth, feature, float(split.threshold()), float(node.prediction()), rows, False))
+            stack.append((node.leftChild(), 2 * number, depth + 1))
+            stack.append((node.rightChild(), 2 * number + 1, depth + 1))
+        else:
+            out.append((number, depth, None, None, float(node.prediction()), rows, True))
+    return sorted(out)

@@ -139,6 +139,19 @@ def tree_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def tree_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per node of the saved water-use tree: position, depth, split
+    feature and threshold (left when value <= threshold), the node's mean
+    prediction and its training rows, so a fitted tree can be audited."""
+    from aquifer.models.tree import tree_nodes
+
+    nodes = tree_nodes(ensure_model(spark, sf_dir))
+    return spark.createDataFrame(
+        nodes, "node bigint, depth int, feature string, threshold double, prediction double, rows bigint, "
+               "leaf boolean",
+    )
+
+
 def ensure_model(spark: SparkSession, sf_dir: str) -> PipelineModel:
     """Load the saved tree, training and saving it first when there is none."""
     path = model_path(spark, sf_dir)

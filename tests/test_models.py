@@ -99,3 +99,20 @@ def test_income_classifier_laws(spark):
     assert out.columns == 15
     assert out.train_rows + out.test_rows <= out.rows
     assert out.area_under_roc > 0.5
+
+
+def test_tree_rules_reproduce_predictions(spark):
+    sf = _sf("sf0.001")
+    rules = {r.node: r for r in hourly.tree_rules(spark, sf).collect()}
+    assert rules[1].depth == 0 and max(r.depth for r in rules.values()) <= 5
+    scored = hourly.tree_score(spark, sf).limit(200).collect()
+    hours = {r.ID: r for r in hourly.drop_incomplete(spark, sf).collect()}
+    for row in scored:
+        features = hours[row.id]
+        node = 1
+        while not rules[node].leaf:
+            rule = rules[node]
+            node = 2 * node if getattr(features, rule.feature) <= rule.threshold else 2 * node + 1
+        assert rules[node].prediction == pytest.approx(row.prediction, rel=1e-6)
+    leaves = [r for r in rules.values() if r.leaf]
+    assert sum(r.rows for r in leaves) == rules[1].rows
