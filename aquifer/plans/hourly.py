@@ -18,11 +18,11 @@ from pyspark.sql import types as T
 
 from aquifer import schemas
 from aquifer.functions.formatting import run_stamp
-from aquifer.models.tree import fit_tree, load_model, save_model, score
-from aquifer.operators.keyed import daily_peak
+from aquifer.models.tree import fit_tree, load_model, save_model, score, tree_nodes
+from aquifer.operators.keyed import current_rows, daily_peak
 from aquifer.operators.metrics import rmse
 from aquifer.operators.split import EmptySplitError, first_rows, ordered_split, sort_rows
-from aquifer.session import work_path
+from aquifer.session import path_exists, work_path
 from aquifer.sources.keyed import metric_table, prediction_table
 from aquifer.sources.tables import read_columnar, read_table, write_columnar
 
@@ -143,8 +143,6 @@ def tree_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per node of the saved water-use tree: position, depth, split
     feature and threshold (left when value <= threshold), the node's mean
     prediction and its training rows, so a fitted tree can be audited."""
-    from aquifer.models.tree import tree_nodes
-
     nodes = tree_nodes(ensure_model(spark, sf_dir))
     return spark.createDataFrame(
         nodes, "node bigint, depth int, feature string, threshold double, prediction double, rows bigint, "
@@ -155,8 +153,6 @@ def tree_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ensure_model(spark: SparkSession, sf_dir: str) -> PipelineModel:
     """Load the saved tree, training and saving it first when there is none."""
     path = model_path(spark, sf_dir)
-    from aquifer.session import path_exists
-
     if not path_exists(spark, path):
         complete = complete_training_rows(read_table(spark, sf_dir, "water_hours"))
         model, _ = train_heldout(complete, stage_path=work_path(spark, sf_dir, "runs", "model_split"))
@@ -239,8 +235,6 @@ def tree_score(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def attach_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Inner join of hourly rows to the current stored hold-out predictions by reading ID."""
-    from aquifer.operators.keyed import current_rows
-
     hourly = read_table(spark, sf_dir, "water_hours").select("ID", "YYYYMMDD", "HH", "T", "Gallons")
     current = current_rows(read_table(spark, sf_dir, "forecast_writes"), "testpredictions",
                            ["yyyymmdd", "id", "prediction"])

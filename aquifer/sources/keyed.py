@@ -7,8 +7,8 @@ a write again, or a prefix of the log again, changes nothing.
 
 Tables are parquet folders partitioned by a column derived from the key. An
 upsert reads only the partitions its batch touches (dynamic partition pruning
-of a semi join), merges, stages the result, and replaces just those partitions
-with dynamic partition overwrite. Rows of untouched partitions are never
+of a semi join), merges, and replaces just those partitions with dynamic
+partition overwrite in the same job. Rows of untouched partitions are never
 rewritten. The replacement of several partitions is not atomic, and one writer
 per table is assumed.
 """
@@ -97,28 +97,35 @@ class KeyedTable:
         greatest sequence wins. Measures are narrowed to the declared types."""
         self.create_if_absent()
         order = [f.name for f in self.sequence]
-        incoming = latest_by_key(self._conform(batch), self.key, order)
+        conformed = self._conform(batch)
+        incoming = latest_by_key(conformed, self.key, order)
         stored = self._stored()
         if self.partition is not None:
             part = self.partition[0]
-            touched = incoming.select(part).distinct()
+            # Dynamic partition pruning turns this semi join into a scan of the
+            # touched partitions only.
+            touched = conformed.select(part).distinct()
             stored = stored.join(touched, part, "left_semi")
         merged = latest_by_key(stored.unionByName(incoming), self.key, order)
+        if self.partition is not None:
+            # Dynamic overwrite writes the merged partitions to a staging folder
+            # and swaps them in at job commit, after every task has read its
+            # input, so the touched partitions can be read and replaced in one job.
+            part = self.partition[0]
+            (
+                merged.hint("rebalance", part)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(part)
+                .parquet(self.path)
+            )
+            return
+        # A whole-table overwrite clears the folder first, so stage the merge.
         staging = f"{self.path}_staging/{uuid.uuid4().hex}"
         merged.write.mode("overwrite").parquet(staging)
         try:
             staged = self.spark.read.schema(self.stored_schema).parquet(staging)
-            if self.partition is not None:
-                part = self.partition[0]
-                (
-                    staged.hint("rebalance", part)
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy(part)
-                    .parquet(self.path)
-                )
-            else:
-                staged.coalesce(1).write.mode("overwrite").parquet(self.path)
+            staged.coalesce(1).write.mode("overwrite").parquet(self.path)
         finally:
             remove_own_path(self.spark, staging)
 
