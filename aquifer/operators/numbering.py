@@ -18,6 +18,7 @@ import math
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 COPIES = "_copies"
 FIRST = "_first"
@@ -35,6 +36,18 @@ def default_ranges(df: DataFrame) -> int:
     return max(1, min(MAX_RANGES, 4 * df.rdd.getNumPartitions()))
 
 
+def _ordered_number(df: DataFrame, key: str) -> Column:
+    """The key as a double that preserves its order (dates by day, times by microsecond)."""
+    dtype = df.schema[key].dataType
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(F.col(key)).cast("double")
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(F.col(key).cast("timestamp")).cast("double")
+    if isinstance(dtype, T.NumericType):
+        return F.col(key).cast("double")
+    raise TypeError(f"the first ordering column {key!r} must be numeric, a date or a timestamp, not {dtype}")
+
+
 def _range_column(df: DataFrame, key: str, ranges: int, sample: DataFrame | None = None) -> DataFrame:
     """Add the key range of every row, cut at approximate quantiles of ``key``.
 
@@ -45,11 +58,11 @@ def _range_column(df: DataFrame, key: str, ranges: int, sample: DataFrame | None
         return df.withColumn(_BUCKET, F.lit(0.0))
     probs = [i / ranges for i in range(1, ranges)]
     source = df if sample is None else sample
-    cuts = source.select(F.col(key).cast("double").alias(_KEY)).approxQuantile(_KEY, probs, 0.25 / ranges)
+    cuts = source.select(_ordered_number(source, key).alias(_KEY)).approxQuantile(_KEY, probs, 0.25 / ranges)
     cuts = sorted({c for c in cuts if c is not None and math.isfinite(c)})
     if not cuts:
         return df.withColumn(_BUCKET, F.lit(0.0))
-    k = F.col(key).cast("double")
+    k = _ordered_number(df, key)
     keyed = df.withColumn(
         _KEY,
         F.when(k.isNull(), F.lit(float("-inf"))).when(F.isnan(k), F.lit(float("inf"))).otherwise(k),

@@ -79,10 +79,17 @@ def live_prediction_table(spark: SparkSession, sf_dir: str) -> KeyedTable:
 # ---------------------------------------------------------------- jobs
 
 
-def stream_tap(spark: SparkSession, sf_dir: str, trigger: dict | None = None) -> DataFrame:
-    """Raw text of every message as the topic is read, for watching the feed."""
+def stream_tap(spark: SparkSession, sf_dir: str, trigger: dict | None = None, console: bool = False) -> DataFrame:
+    """Raw text of every message as the topic is read, for watching the feed.
+
+    The text is kept in a file sink; with ``console`` every batch is also
+    printed as it arrives.
+    """
     tap = _messages(spark, sf_dir).select("partition", "offset", F.col("value").cast("string").alias("text"))
     out = work_path(spark, sf_dir, "streams", "tap")
+    if console:
+        _run(tap.writeStream.format("console").option("truncate", False),
+             work_path(spark, sf_dir, "checkpoints", "tap_console"), trigger)
     _to_files(tap, out, work_path(spark, sf_dir, "checkpoints", "tap"), trigger)
     return spark.read.schema("partition int, offset bigint, text string").parquet(out)
 

@@ -44,3 +44,15 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets
         .option("startingOffsets", starting_offsets)
         .load()
     )
+
+
+def publish_to_kafka(messages: DataFrame, servers: str, topic: str) -> None:
+    """Write a frame of ``key`` and ``value`` columns to a Kafka topic (needs the
+    Kafka connector on the classpath)."""
+    (
+        messages.select("key", "value")
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .save()
+    )

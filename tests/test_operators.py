@@ -134,3 +134,14 @@ def test_zip_by_position(spark):
     right = spark.createDataFrame([(10, 1.0), (20, 2.0)], "j int, y double")
     out = sorted(tuple(r) for r in zip_by_position(left, ["k"], right, ["j"]).collect())
     assert out == [(0, 1, "a", 10, 1.0), (1, 2, "b", 20, 2.0), (2, 3, "c", None, None)]
+
+
+def test_number_rows_by_timestamp_and_rejects_text(spark):
+    rows = [(dt.datetime(2020, 1, d % 28 + 1, d % 24), d) for d in range(60)]
+    df = spark.createDataFrame(rows, "ts timestamp, v int")
+    out = sorted((r.n, r.ts) for r in number_rows(df, ["ts"], id_col="n", ranges=3).collect())
+    assert [n for n, _ in out] == list(range(60))
+    assert [ts for _, ts in out] == sorted(ts for ts, _ in rows)
+    text = spark.createDataFrame([("a",), ("b",)], "s string")
+    with pytest.raises(TypeError):
+        number_rows(text, ["s"], ranges=2)
