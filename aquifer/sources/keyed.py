@@ -9,8 +9,8 @@ Tables are parquet folders partitioned by a column derived from the key. An
 upsert reads only the partitions its batch touches (dynamic partition pruning
 of a semi join), merges, and replaces just those partitions with dynamic
 partition overwrite in the same job. Rows of untouched partitions are never
-rewritten. The replacement of several partitions is not atomic, and one writer
-per table is assumed.
+rewritten, and a replayed batch rewrites nothing. The replacement of several
+partitions is not atomic, and one writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -94,24 +94,42 @@ class KeyedTable:
 
     def upsert(self, batch: DataFrame) -> None:
         """Write ``batch`` by key; within the batch and against stored rows the
-        greatest sequence wins. Measures are narrowed to the declared types."""
+        greatest sequence wins. Measures are narrowed to the declared types.
+
+        Rows whose key already holds an equal or later sequence change nothing
+        and are dropped first, so only partitions with a real change are
+        rewritten and a replayed batch writes nothing at all.
+        """
         self.create_if_absent()
         order = [f.name for f in self.sequence]
-        conformed = self._conform(batch)
-        incoming = latest_by_key(conformed, self.key, order)
+        incoming = latest_by_key(self._conform(batch), self.key, order)
         stored = self._stored()
-        if self.partition is not None:
-            part = self.partition[0]
-            # Dynamic partition pruning turns this semi join into a scan of the
-            # touched partitions only.
-            touched = conformed.select(part).distinct()
-            stored = stored.join(touched, part, "left_semi")
-        merged = latest_by_key(stored.unionByName(incoming), self.key, order)
-        if self.partition is not None:
+        if self.partition is None:
+            merged = latest_by_key(stored.unionByName(incoming), self.key, order)
+            self._replace_whole(merged)
+            return
+        part = self.partition[0]
+        # Dynamic partition pruning turns the semi joins below into scans of
+        # the touched partitions only.
+        known = stored.join(incoming.select(part).distinct(), part, "left_semi").select(
+            *self.key, F.struct(*order).alias("_stored_seq")
+        )
+        newer = (
+            incoming.join(known, self.key, "left")
+            .filter(F.col("_stored_seq").isNull() | (F.struct(*order) > F.col("_stored_seq")))
+            .drop("_stored_seq")
+        )
+        staged = f"{self.path}_changes/{uuid.uuid4().hex}"
+        newer.write.mode("overwrite").parquet(staged)
+        try:
+            changes = self.spark.read.schema(self.stored_schema).parquet(staged)
+            if changes.isEmpty():
+                return
+            current = stored.join(changes.select(part).distinct(), part, "left_semi")
+            merged = latest_by_key(current.unionByName(changes), self.key, order)
             # Dynamic overwrite writes the merged partitions to a staging folder
             # and swaps them in at job commit, after every task has read its
             # input, so the touched partitions can be read and replaced in one job.
-            part = self.partition[0]
             (
                 merged.hint("rebalance", part)
                 .write.mode("overwrite")
@@ -119,7 +137,10 @@ class KeyedTable:
                 .partitionBy(part)
                 .parquet(self.path)
             )
-            return
+        finally:
+            remove_own_path(self.spark, staged)
+
+    def _replace_whole(self, merged: DataFrame) -> None:
         # A whole-table overwrite clears the folder first, so stage the merge.
         staging = f"{self.path}_staging/{uuid.uuid4().hex}"
         merged.write.mode("overwrite").parquet(staging)
