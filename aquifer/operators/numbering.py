@@ -169,3 +169,12 @@ def zip_by_position(left: DataFrame, left_order: list[str], right: DataFrame, ri
     a = number_rows(left, left_order, id_col=position)
     b = number_rows(right, right_order, id_col=position)
     return a.join(b, position, "full")
+
+
+def replicate_copies(df: DataFrame, chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """Turn each row with ``_copies`` back into that many identical rows.
+
+    Like :func:`expand_copies` without numbering; large groups are cut into
+    chunks spread over tasks before they are generated.
+    """
+    return expand_copies(df.withColumn(FIRST, F.lit(0).cast("bigint")), "_copy", 0, chunk).drop("_copy")

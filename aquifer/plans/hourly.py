@@ -21,6 +21,7 @@ from aquifer.functions.formatting import run_stamp
 from aquifer.models.tree import fit_tree, load_model, save_model, score, tree_nodes
 from aquifer.operators.keyed import current_rows, daily_peak
 from aquifer.operators.metrics import rmse
+from aquifer.operators.numbering import collapse_copies, replicate_copies
 from aquifer.operators.split import EmptySplitError, first_rows, ordered_split, sort_rows
 from aquifer.session import path_exists, work_path
 from aquifer.sources.keyed import metric_table, prediction_table
@@ -238,9 +239,11 @@ def attach_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     hourly = read_table(spark, sf_dir, "water_hours").select("ID", "YYYYMMDD", "HH", "T", "Gallons")
     current = current_rows(read_table(spark, sf_dir, "forecast_writes"), "testpredictions",
                            ["yyyymmdd", "id", "prediction"])
-    return hourly.join(current.select(F.col("id").alias("ID"), "prediction"), "ID", "inner").select(
-        "ID", "YYYYMMDD", "HH", "T", "Gallons", "prediction"
-    )
+    # Rows with equal ID are copies: join one row per ID with its copy count,
+    # then expand, so an ID repeated by millions of rows never lands in one
+    # join task; an ID matching j stored predictions still gives k x j rows.
+    matched = collapse_copies(hourly).join(current.select(F.col("id").alias("ID"), "prediction"), "ID", "inner")
+    return replicate_copies(matched).select("ID", "YYYYMMDD", "HH", "T", "Gallons", "prediction")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

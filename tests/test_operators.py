@@ -145,3 +145,11 @@ def test_number_rows_by_timestamp_and_rejects_text(spark):
     text = spark.createDataFrame([("a",), ("b",)], "s string")
     with pytest.raises(TypeError):
         number_rows(text, ["s"], ranges=2)
+
+
+def test_replicate_copies_splits_large_groups(spark):
+    from aquifer.operators.numbering import replicate_copies
+
+    df = spark.createDataFrame([("a", 40), ("b", 3)], "k string, _copies bigint")
+    out = replicate_copies(df, chunk=16).groupBy("k").count().collect()
+    assert sorted(tuple(r) for r in out) == [("a", 40), ("b", 3)]
