@@ -153,3 +153,44 @@ def test_replicate_copies_splits_large_groups(spark):
     df = spark.createDataFrame([("a", 40), ("b", 3)], "k string, _copies bigint")
     out = replicate_copies(df, chunk=16).groupBy("k").count().collect()
     assert sorted(tuple(r) for r in out) == [("a", 40), ("b", 3)]
+
+
+def test_csv_trimming_and_round_trip(spark, scratch_dir):
+    from aquifer.sources.tables import read_csv, write_csv
+
+    path = os.path.join(scratch_dir, "cells.csv")
+    with open(path, "w") as f:
+        f.write("VV\n     \n   60\n")
+    untrimmed = read_csv(spark, path, schema=T.StructType([T.StructField("VV", T.StringType())]), trim=False)
+    trimmed = read_csv(spark, path, trim=True)
+    assert "   60" in [r.VV for r in untrimmed.collect()]
+    assert dict(trimmed.dtypes)["VV"] == "int"
+    assert sorted(r.VV for r in trimmed.collect() if r.VV is not None) == [60]
+
+    out = os.path.join(scratch_dir, "round_trip")
+    df = spark.createDataFrame([(0, 1.5, "a"), (1, None, "b")], "ID bigint, x double, s string")
+    write_csv(df, out)
+    back = read_csv(spark, out, schema=df.schema)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_category_encoding_vocabulary(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.functions import vector_to_array
+
+    from aquifer.models.classification import category_encoders
+
+    fit_rows = spark.createDataFrame([("b",), ("a",), ("c",), ("c",)], "x string")
+    model = Pipeline(stages=category_encoders(["x"])).fit(fit_rows)
+    probe = spark.createDataFrame([("a",), ("b",), ("c",), ("z",), (None,)], "x string")
+    out = {r.x: list(r.v) for r in model.transform(probe).select("x", vector_to_array("x_vec").alias("v")).collect()}
+    assert out == {"c": [1.0, 0.0], "a": [0.0, 1.0], "b": [0.0, 0.0]}
+
+
+def test_copy_join_gives_k_times_j_rows(spark):
+    from aquifer.operators.numbering import replicate_copies
+
+    left = spark.createDataFrame([(1, "x"), (1, "x"), (2, "y")], "ID bigint, v string")
+    right = spark.createDataFrame([(1, 10.0), (1, 11.0)], "ID bigint, p double")
+    out = replicate_copies(collapse_copies(left).join(right, "ID")).collect()
+    assert sorted((r.ID, r.p) for r in out) == [(1, 10.0), (1, 10.0), (1, 11.0), (1, 11.0)]
