@@ -31,9 +31,21 @@ MAX_RANGES = 20000
 EXPAND_CHUNK = 1 << 16
 
 
+# Input bytes (as the optimizer estimates them) per key range.
+BYTES_PER_RANGE = 32 << 20
+
+
 def default_ranges(df: DataFrame) -> int:
-    """Number of key ranges: a few per input partition, at most MAX_RANGES."""
-    return max(1, min(MAX_RANGES, 4 * df.rdd.getNumPartitions()))
+    """Number of key ranges: one per BYTES_PER_RANGE of estimated input, at most
+    MAX_RANGES. Without a size estimate, a few per input partition."""
+    try:
+        estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        size = estimate if isinstance(estimate, int) else int(estimate.toString())
+    except Exception:
+        size = None
+    if size is None or size >= 1 << 62:
+        return max(1, min(MAX_RANGES, 4 * df.rdd.getNumPartitions()))
+    return max(1, min(MAX_RANGES, -(-size // BYTES_PER_RANGE)))
 
 
 def _ordered_number(df: DataFrame, key: str) -> Column:
