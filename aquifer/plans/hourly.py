@@ -151,12 +151,19 @@ def tree_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def ensure_model(spark: SparkSession, sf_dir: str) -> PipelineModel:
-    """Load the saved tree, training and saving it first when there is none."""
+def ensure_model(spark: SparkSession, sf_dir: str, train: DataFrame | None = None) -> PipelineModel:
+    """Load the saved tree, training and saving it first when there is none.
+
+    ``train`` is the training side when the caller has already split the
+    complete rows; otherwise the split is made here.
+    """
     path = model_path(spark, sf_dir)
     if not path_exists(spark, path):
-        complete = complete_training_rows(read_table(spark, sf_dir, "water_hours"))
-        model, _ = train_heldout(complete, stage_path=work_path(spark, sf_dir, "runs", "model_split"))
+        if train is None:
+            complete = complete_training_rows(read_table(spark, sf_dir, "water_hours"))
+            model, _ = train_heldout(complete, stage_path=work_path(spark, sf_dir, "runs", "model_split"))
+        else:
+            model = fit_tree(train, seed=TREE_SEED)
         save_model(model, path)
     return load_model(spark, path)
 
@@ -200,9 +207,9 @@ def heldout_daily_peak(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per held-out day: the largest prediction beside the day's first reading
     (lowest ID), straight from the hourly table."""
     complete = complete_training_rows(read_table(spark, sf_dir, "water_hours"))
-    _, test, _, _ = ordered_split(complete, "ID", HOLDOUT_FRACTION_TRAIN,
-                                  work_path(spark, sf_dir, "runs", "heldout_daily_peak_split"))
-    held = narrow_predictions(score(ensure_model(spark, sf_dir), test))
+    train, test, _, _ = ordered_split(complete, "ID", HOLDOUT_FRACTION_TRAIN,
+                                      work_path(spark, sf_dir, "runs", "heldout_daily_peak_split"))
+    held = narrow_predictions(score(ensure_model(spark, sf_dir, train), test))
     return daily_peak(held, ["hh", "temperature", "gallons"])
 
 
