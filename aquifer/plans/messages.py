@@ -105,7 +105,7 @@ def _convert_sql(f: str) -> str:
         body = f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END"
     elif f == "YYYYMMDD":
         body = (f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
-                f"THEN CAST(CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) AS TIMESTAMP) END")
+                f"THEN CAST(CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) AS TIMESTAMP) AT TIME ZONE 'UTC' END")
     else:
         body = (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
                 f"THEN TRY_CAST({t} AS FLOAT) END")

@@ -311,7 +311,7 @@ second_part AS (
   SELECT (SELECT count(*) FROM water_hours) + row_number() OVER (ORDER BY line_no) - 1 AS new_id,
          'raw' AS source, line_no AS source_key,
          {_int_sql('STN')} AS STN,
-         CAST({_day_sql()} AS TIMESTAMP) AS YYYYMMDD,
+         CAST({_day_sql()} AS TIMESTAMP) AT TIME ZONE 'UTC' AS YYYYMMDD,
          {_int_sql('HH')} AS HH,
          {", ".join(f"CAST({_int_sql(c)} AS DOUBLE) AS {c}" for c in schemas.FEATURES)},
          CAST(NULL AS DOUBLE) AS Gallons
