@@ -228,7 +228,7 @@ def income_classifier(spark: SparkSession, sf_dir: str, seed: int = SPLIT_SEED)
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 _CENSUS_CLEAN_COLUMNS = ", ".join(
     f"trim({f.name}, ' ') AS {f.name}" if f.dataType.simpleString() == "string" else f.name

@@ -252,8 +252,26 @@ def attach_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     matched = collapse_copies(hourly).join(current.select(F.col("id").alias("ID"), "prediction"), "ID", "inner")
     return replicate_copies(matched).select("ID", "YYYYMMDD", "HH", "T", "Gallons", "prediction")
 
+def station_daily_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per station and day: readings, total and peak actual water use.
+
+    Copies of a re-ingested reading count once (rows with equal ID are
+    copies); readings without a label are counted but add no use. The
+    aggregation is partial before the shuffle, so a station holding a large
+    share of the rows is reduced on every task first.
+    """
+    hourly = read_table(spark, sf_dir, "water_hours").select("ID", "STN", "YYYYMMDD", "Gallons")
+    readings = hourly.dropDuplicates(["ID"])
+    use = F.when(~F.isnan("Gallons"), F.col("Gallons"))
+    return readings.groupBy("STN", "YYYYMMDD").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(use).alias("labelled"),
+        F.sum(use).alias("total_gallons"),
+        F.max(use).alias("peak_gallons"),
+    )
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 _COMPLETE_FILTER = " AND ".join(
     [f"{c} IS NOT NULL" for c in schemas.TRAINING_COLUMNS]
@@ -306,25 +324,6 @@ FROM water_hours w JOIN current c ON w.ID = c.id
 """
 
 
-def station_daily_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per station and day: readings, total and peak actual water use.
-
-    Copies of a re-ingested reading count once (rows with equal ID are
-    copies); readings without a label are counted but add no use. The
-    aggregation is partial before the shuffle, so a station holding a large
-    share of the rows is reduced on every task first.
-    """
-    hourly = read_table(spark, sf_dir, "water_hours").select("ID", "STN", "YYYYMMDD", "Gallons")
-    readings = hourly.dropDuplicates(["ID"])
-    use = F.when(~F.isnan("Gallons"), F.col("Gallons"))
-    return readings.groupBy("STN", "YYYYMMDD").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.count(use).alias("labelled"),
-        F.sum(use).alias("total_gallons"),
-        F.max(use).alias("peak_gallons"),
-    )
-
-
 STATION_DAILY_DEMAND_SQL = """
 SELECT STN, YYYYMMDD, count(*) AS readings, count(g) AS labelled, sum(g) AS total_gallons, max(g) AS peak_gallons
 FROM (

@@ -88,7 +88,7 @@ def message_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return back.select(*schemas.MESSAGE_FIELDS)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 _NUMBER_SQL = "CAST(CAST('0x' || hex(key) AS UBIGINT) AS BIGINT)"
 

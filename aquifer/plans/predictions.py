@@ -140,7 +140,7 @@ def peak_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return both.orderBy("series", "id")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 
 def _current_sql(target: str) -> str:

@@ -235,7 +235,7 @@ def prepare_and_forecast(spark: SparkSession, sf_dir: str, seed: int = LABEL_SEE
     return narrow_predictions(held)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 
 def _cell_sql(c: str) -> str:
