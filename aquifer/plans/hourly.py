@@ -252,6 +252,7 @@ def attach_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     matched = collapse_copies(hourly).join(current.select(F.col("id").alias("ID"), "prediction"), "ID", "inner")
     return replicate_copies(matched).select("ID", "YYYYMMDD", "HH", "T", "Gallons", "prediction")
 
+
 def station_daily_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per station and day: readings, total and peak actual water use.
 
