@@ -76,3 +76,21 @@ def test_stream_score_equals_batch_scoring(spark):
     forecast = {(r.yyyymmdd, r.id) for r in jobs.stream_forecast(spark, sf).collect()}
     keys = {(r.YYYYMMDD, r.ID) for r in decoded.collect()}
     assert forecast == keys
+
+
+def test_stream_forecast_survives_restart(spark, scratch_dir):
+    tables = os.path.join(scratch_dir, "tables")
+    topic = os.path.join(tables, "weather_messages.parquet")
+    staging = os.path.join(scratch_dir, "staging")
+    os.makedirs(topic)
+    os.makedirs(staging)
+    shutil.copy(os.path.join(data_root(), "sf0.001", "water_hours.parquet"), tables)
+    pieces = _split_topic(staging, 3)
+    shutil.copy(pieces[0], topic)
+    jobs.stream_forecast(spark, tables)
+    for p in pieces[1:]:
+        shutil.copy(p, topic)
+        jobs.stream_forecast(spark, tables)
+    resumed = rows_of(jobs.stream_forecast(spark, tables))
+    once = rows_of(jobs.stream_forecast(spark, os.path.join(data_root(), "sf0.001")))
+    assert_same_rows(resumed, once)
