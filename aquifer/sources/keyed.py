@@ -81,6 +81,19 @@ class KeyedTable:
         """Current row of every key, with the table's declared columns."""
         return self._stored().select(*self.columns)
 
+    def read_touching(self, keys: DataFrame) -> DataFrame:
+        """Current rows of the partitions that rows of ``keys`` fall in.
+
+        ``keys`` needs the key columns the partition value derives from; the
+        semi join on the partition column lets dynamic partition pruning skip
+        every other partition, so a small batch never scans the whole table.
+        """
+        stored = self._stored()
+        if self.partition is not None:
+            part, expr = self.partition
+            stored = stored.join(keys.select(expr().alias(part)).distinct(), part, "left_semi")
+        return stored.select(*self.columns)
+
     def read_with_sequence(self) -> DataFrame:
         return self._stored().select(*self.columns, *[f.name for f in self.sequence])
 

@@ -188,7 +188,7 @@ def live_peak_stream(spark: SparkSession, sf_dir: str, trigger: dict | None = No
     def apply(batch: DataFrame, batch_id: int) -> None:
         current.upsert(batch)
         touched = batch.select("yyyymmdd").distinct()
-        days = current.read().join(touched, "yyyymmdd", "left_semi")
+        days = current.read_touching(touched).join(touched, "yyyymmdd", "left_semi")
         report.upsert(daily_peak(days, ["hh", "temperature"]).withColumn("batch", F.lit(batch_id)))
 
     writes = file_stream(spark, table_path(sf_dir, "forecast_writes"), schemas.WRITE_LOG_SCHEMA)
