@@ -35,20 +35,20 @@ EXPAND_CHUNK = 1 << 16
 BYTES_PER_RANGE = 32 << 20
 
 
-def default_ranges(df: DataFrame) -> int:
-    """Number of key ranges: one per BYTES_PER_RANGE of estimated input, and at
-    least the session's default parallelism so the numbered rows (and any
-    model fitted on them later) spread over all cores; at most MAX_RANGES.
-    Without a size estimate, a few per input partition."""
-    parallel = df.sparkSession.sparkContext.defaultParallelism
+def default_ranges(df: DataFrame, min_ranges: int = 1) -> int:
+    """Number of key ranges: one per BYTES_PER_RANGE of estimated input, at
+    least ``min_ranges`` and at most MAX_RANGES. Without a size estimate, a few
+    per input partition."""
     try:
         estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
         size = estimate if isinstance(estimate, int) else int(estimate.toString())
     except Exception:
         size = None
     if size is None or size >= 1 << 62:
-        return max(1, min(MAX_RANGES, max(parallel, 4 * df.rdd.getNumPartitions())))
-    return max(1, min(MAX_RANGES, max(parallel, -(-size // BYTES_PER_RANGE))))
+        wanted = 4 * df.rdd.getNumPartitions()
+    else:
+        wanted = -(-size // BYTES_PER_RANGE)
+    return max(1, min(MAX_RANGES, max(min_ranges, wanted)))
 
 
 def _ordered_number(df: DataFrame, key: str) -> Column:

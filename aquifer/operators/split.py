@@ -49,7 +49,10 @@ def ordered_split(df: DataFrame, key: str, fraction: float = 0.9,
     # rather than recomputed per pass.
     spark = df.sparkSession
     stage = stage_path or f"{shared_dir(spark)}/aquifer/staged/{uuid.uuid4().hex}"
-    number_distinct(collapse_copies(df), [key], default_ranges(df), sample=df).write.mode("overwrite").parquet(stage)
+    # At least one key range per core, so the staged rows (and the fits that
+    # read them) spread over every core even when the input is small.
+    ranges = default_ranges(df, min_ranges=spark.sparkContext.defaultParallelism)
+    number_distinct(collapse_copies(df), [key], ranges, sample=df).write.mode("overwrite").parquet(stage)
     numbered = spark.read.parquet(stage)
     n = numbered.agg(F.sum(COPIES)).first()[0] or 0
     cut = training_size(n, fraction)
