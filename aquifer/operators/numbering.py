@@ -29,8 +29,6 @@ _KEY = "_range_key"
 MAX_RANGES = 20000
 # Copies of one row expanded by one generator call; larger groups are split.
 EXPAND_CHUNK = 1 << 16
-
-
 # Input bytes (as the optimizer estimates them) per key range.
 BYTES_PER_RANGE = 32 << 20
 
