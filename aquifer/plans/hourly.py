@@ -272,6 +272,35 @@ def station_daily_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def feature_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per weather feature and the label: rows, nulls, NaNs, and the minimum,
+    maximum, mean and sample standard deviation of the remaining values, as a
+    check of the training file before a fit."""
+    hourly = read_table(spark, sf_dir, "water_hours")
+    columns = [*schemas.FEATURES, schemas.LABEL]
+    stats = []
+    for c in columns:
+        x = F.col(c)
+        value = F.when(~F.isnan(x), x)
+        stats += [
+            F.count(F.lit(1)).alias(f"{c}__rows"),
+            F.sum(x.isNull().cast("int")).cast("bigint").alias(f"{c}__nulls"),
+            F.sum(F.isnan(x).cast("int")).cast("bigint").alias(f"{c}__nans"),
+            F.min(value).alias(f"{c}__min"),
+            F.max(value).alias(f"{c}__max"),
+            F.avg(value).alias(f"{c}__mean"),
+            F.stddev_samp(value).alias(f"{c}__stddev"),
+        ]
+    one_row = hourly.agg(*stats)
+    fields = ["rows", "nulls", "nans", "min", "max", "mean", "stddev"]
+    entries = [
+        F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"),
+                 *[F.col(f"{c}__{f}").alias(f) for f in fields])
+        for i, c in enumerate(columns)
+    ]
+    return one_row.select(F.inline(F.array(*entries)))
+
+
 # ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 _COMPLETE_FILTER = " AND ".join(
@@ -333,3 +362,13 @@ FROM (
   FROM water_hours
 ) GROUP BY STN, YYYYMMDD
 """
+
+FEATURE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT {i} AS position, '{c}' AS column_name, count(*) AS rows,
+       CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS nulls,
+       CAST(count(*) FILTER (WHERE lower(CAST({c} AS VARCHAR)) IN ('nan', '-nan')) AS BIGINT) AS nans,
+       min(v) AS min, max(v) AS max, avg(v) AS mean, stddev_samp(v) AS stddev
+FROM (SELECT {c}, CASE WHEN lower(CAST({c} AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE {c} END AS v
+      FROM water_hours)"""
+    for i, c in enumerate([*schemas.FEATURES, schemas.LABEL], start=1)
+)

@@ -88,6 +88,19 @@ def message_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return back.select(*schemas.MESSAGE_FIELDS)
 
 
+def message_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Feed health per topic partition and status (valid, malformed, missing,
+    bad value): messages, distinct message numbers and the offset span."""
+    rows = decoded(read_table(spark, sf_dir, "weather_messages"))
+    status = F.coalesce(F.col("reason"), F.lit("valid")).alias("status")
+    return rows.groupBy("partition", status).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.countDistinct("message_number").alias("distinct_numbers"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+    )
+
+
 # ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 _NUMBER_SQL = "CAST(CAST('0x' || hex(key) AS UBIGINT) AS BIGINT)"
@@ -184,3 +197,10 @@ SENT_READINGS_SQL = f"""
 SELECT ID, YYYYMMDD, HH, {", ".join(f"CAST({c} AS FLOAT) AS {c}" for c in schemas.FEATURES)}
 FROM water_hours
 """
+
+MESSAGE_QUALITY_SQL = f"""
+SELECT partition, coalesce(reason, 'valid') AS status, count(*) AS messages,
+       count(DISTINCT message_number) AS distinct_numbers, min("offset") AS first_offset,
+       max("offset") AS last_offset
+FROM ({DECODED_MESSAGES_SQL}) GROUP BY partition, coalesce(reason, 'valid')
+"""

@@ -52,6 +52,8 @@ CASES = [
     ("publish_messages", messages.publish_messages, messages.PUBLISHED_MESSAGES_SQL),
     ("message_roundtrip", messages.message_roundtrip, messages.SENT_READINGS_SQL),
     ("station_daily_demand", hourly.station_daily_demand, hourly.STATION_DAILY_DEMAND_SQL),
+    ("message_quality", messages.message_quality, messages.MESSAGE_QUALITY_SQL),
+    ("feature_profile", hourly.feature_profile, hourly.FEATURE_PROFILE_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
