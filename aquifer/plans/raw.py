@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import logging
 import time
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +18,9 @@ from pyspark.sql import types as T
 from aquifer import schemas
 from aquifer.functions.formatting import run_stamp
 from aquifer.functions.parsing import (
+    DAY_CODE_PATTERN,
     INTEGER_PATTERN,
     parse_day_code,
-    parse_integer,
     trim_spaces,
     utc_midnight,
 )
@@ -56,20 +55,32 @@ class NoCompleteLinesError(ValueError):
     """Raw input without a single complete line."""
 
 
-def _is_integer(c: Column) -> Column:
-    return F.coalesce(c.rlike(INTEGER_PATTERN), F.lit(False))
+# A line has 25 cells, so its checks and conversions are written as SQL text
+# and handed to Spark in one call each; building them from column objects
+# would cost a JVM round trip per function call.
+
+
+def _integer_sql(c: str) -> str:
+    return f"coalesce(`{c}` RLIKE '{INTEGER_PATTERN}', false)"
+
+
+def _cell_value_sql(c: str) -> str:
+    """A trimmed cell converted: the day code to a date, any other cell to int."""
+    if c == "YYYYMMDD":
+        return f"CASE WHEN `{c}` RLIKE '{DAY_CODE_PATTERN}' THEN try_to_date(`{c}`, 'yyyyMMdd') END"
+    return f"CASE WHEN `{c}` RLIKE '{INTEGER_PATTERN}' THEN try_cast(`{c}` AS INT) END"
 
 
 def trimmed(raw: DataFrame) -> DataFrame:
     """Every cell trimmed of spaces; line_no kept."""
-    return raw.select("line_no", *[trim_spaces(F.col(c)).alias(c) for c in schemas.RAW_CELLS])
+    return raw.selectExpr("line_no", *[f"btrim(`{c}`, ' ') AS `{c}`" for c in schemas.RAW_CELLS])
 
 
 def complete_condition() -> Column:
     """True for a trimmed line whose cells are all integers and whose day is real."""
-    checks = [_is_integer(F.col(c)) for c in schemas.RAW_CELLS]
-    checks.append(parse_day_code(F.col("YYYYMMDD")).isNotNull())
-    return reduce(lambda a, b: a & b, checks)
+    checks = [_integer_sql(c) for c in schemas.RAW_CELLS]
+    checks.append(f"({_cell_value_sql('YYYYMMDD')}) IS NOT NULL")
+    return F.expr(" AND ".join(checks))
 
 
 def complete_lines(raw: DataFrame) -> DataFrame:
@@ -77,15 +88,9 @@ def complete_lines(raw: DataFrame) -> DataFrame:
     return trimmed(raw).filter(complete_condition())
 
 
-def convert_cell(name: str) -> Column:
-    """A trimmed cell converted: the day code to a date, any other cell to int."""
-    c = F.col(name)
-    return parse_day_code(c) if name == "YYYYMMDD" else parse_integer(c, "int")
-
-
-def typed_cells(lines: DataFrame | None = None) -> list[Column]:
-    """All 25 trimmed cells converted, under their own names."""
-    return [convert_cell(c).alias(c) for c in schemas.RAW_CELLS]
+def typed_cells() -> list[str]:
+    """All 25 trimmed cells converted, under their own names, as SQL expressions."""
+    return [f"{_cell_value_sql(c)} AS `{c}`" for c in schemas.RAW_CELLS]
 
 
 def numbered_complete(raw: DataFrame) -> DataFrame:
@@ -96,9 +101,8 @@ def numbered_complete(raw: DataFrame) -> DataFrame:
 def prepared_table(raw: DataFrame, seed: int = LABEL_SEED) -> DataFrame:
     """Numbered, dated, typed complete lines with the synthetic ``Gallons`` label."""
     numbered = numbered_complete(raw)
-    return numbered.select(
-        "ID", *typed_cells(numbered), synthetic_gallons(seed, F.col("line_no")).alias("Gallons")
-    )
+    typed = numbered.selectExpr("ID", "line_no", *typed_cells())
+    return typed.select("ID", *schemas.RAW_CELLS, synthetic_gallons(seed, F.col("line_no")).alias("Gallons"))
 
 
 def _require_lines(df: DataFrame) -> None:
@@ -116,23 +120,20 @@ def raw_readings_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     as a columnar dataset."""
     raw = read_table(spark, sf_dir, "hourly_raw")
     cells = trimmed(raw)
-    typed = cells.select("line_no", *typed_cells(cells))
+    typed = cells.selectExpr("line_no", *typed_cells())
     write_columnar(typed, work_path(spark, sf_dir, "datasets", "hourly_typed"))
 
-    both = raw.select(
+    both = raw.selectExpr(
         "line_no",
-        *[F.col(c).alias(f"_raw_{c}") for c in schemas.RAW_CELLS],
-        *[trim_spaces(F.col(c)).alias(c) for c in schemas.RAW_CELLS],
+        *[f"`{c}` AS `_raw_{c}`" for c in schemas.RAW_CELLS],
+        *[f"btrim(`{c}`, ' ') AS `{c}`" for c in schemas.RAW_CELLS],
     )
-    converted = {c: convert_cell(c) for c in schemas.RAW_CELLS}
-    bad = F.array(*[
-        F.when(
-            (F.col(c) != "") & converted[c].isNull(),
-            F.struct(F.lit(c).alias("column"), F.col(f"_raw_{c}").alias("raw_text")),
-        )
+    bad = "array(" + ", ".join(
+        f"CASE WHEN `{c}` != '' AND ({_cell_value_sql(c)}) IS NULL "
+        f"THEN named_struct('column', '{c}', 'raw_text', `_raw_{c}`) END"
         for c in schemas.RAW_CELLS
-    ])
-    quarantine = both.select("line_no", F.explode(F.filter(bad, lambda x: x.isNotNull())).alias("_bad")).select(
+    ) + ")"
+    quarantine = both.selectExpr("line_no", f"explode(filter({bad}, x -> x IS NOT NULL)) AS _bad").select(
         "line_no", "_bad.column", "_bad.raw_text"
     )
     quarantine.write.mode("overwrite").parquet(work_path(spark, sf_dir, "rejects", "hourly_cells"))
@@ -189,7 +190,7 @@ def append_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     first = number_rows(hours, ["ID"], id_col="new_id")
     first_count = hours.count()
     raw = numbered_complete(read_table(spark, sf_dir, "hourly_raw"))
-    typed = raw.select("ID", "line_no", *typed_cells(raw))
+    typed = raw.selectExpr("ID", "line_no", *typed_cells())
     second = typed.select(
         (F.col("ID") + F.lit(first_count)).alias("new_id"),
         F.lit("raw").alias("source"),
