@@ -13,13 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aquifer.functions.formatting import iso_day, number_text
-from aquifer.functions.parsing import (
-    parse_decimal,
-    parse_integer,
-    parse_iso_day,
-    trim_spaces,
-    utc_midnight,
-)
+from aquifer.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN, ISO_DAY_PATTERN
 from aquifer.schemas import FEATURES, MESSAGE_FIELDS
 
 _CORRUPT = "_corrupt_record"
@@ -56,6 +50,33 @@ def encode_reading(df: DataFrame) -> Column:
     return F.to_json(F.struct(*fields))
 
 
+def _sql_text(value: str) -> str:
+    """A Spark SQL string literal holding ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+_BODY_DDL = ", ".join(f"`{f.name}` STRING" for f in BODY_SCHEMA.fields)
+_INTEGER = _sql_text(INTEGER_PATTERN)
+_DECIMAL = _sql_text(DECIMAL_PATTERN)
+_ISO_DAY = _sql_text(ISO_DAY_PATTERN)
+_OBJECT_START = _sql_text(r"^\s*\{")
+
+
+def _field_value_sql(f: str, lenient_blank_nan: bool) -> str:
+    raw = f"`_raw_{f}`"
+    if f == "ID":
+        value = f"CASE WHEN {raw} RLIKE {_INTEGER} THEN try_cast({raw} AS BIGINT) END"
+    elif f == "HH":
+        value = f"CASE WHEN {raw} RLIKE {_INTEGER} THEN try_cast({raw} AS INT) END"
+    elif f == "YYYYMMDD":
+        day = f"try_to_date({raw}, 'yyyy-MM-dd')"
+        value = f"CASE WHEN {raw} RLIKE {_ISO_DAY} THEN timestamp_seconds(CAST(unix_date({day}) AS BIGINT) * 86400) END"
+    else:
+        nan = f"WHEN {raw} = 'NaN' THEN CAST('NaN' AS FLOAT) " if lenient_blank_nan else ""
+        value = f"CASE {nan}WHEN {raw} RLIKE {_DECIMAL} THEN try_cast({raw} AS FLOAT) END"
+    return f"CASE WHEN NOT _malformed AND {raw} IS NOT NULL AND {raw} != '' THEN {value} END AS `{f}`"
+
+
 def decode_readings(df: DataFrame, value_col: str = "value", lenient_blank_nan: bool = False) -> DataFrame:
     """Add typed reading fields, ``valid`` and ``reason`` to a frame of message bodies.
 
@@ -65,51 +86,29 @@ def decode_readings(df: DataFrame, value_col: str = "value", lenient_blank_nan:
     convertible is a ``bad value``. With ``lenient_blank_nan`` blank text
     decodes to null and the text NaN to NaN without making the message invalid,
     which is how a published table with nulls and NaNs reads back.
+
+    The expressions are written as SQL text, so the whole decoder is handed to
+    Spark in a few calls rather than one JVM round trip per function.
     """
-    text = F.col(value_col).cast("string")
-    parsed = F.from_json(text, BODY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    body = "_body"
-    out = df.withColumn(body, parsed)
-    is_object = text.rlike(r"^\s*\{")
-    malformed = (
-        F.col(body).isNull() | F.col(f"{body}.{_CORRUPT}").isNotNull() | ~F.coalesce(is_object, F.lit(False))
+    text = f"CAST(`{value_col}` AS STRING)"
+    options = f"map('mode', 'PERMISSIVE', 'columnNameOfCorruptRecord', '{_CORRUPT}')"
+    parsed = df.selectExpr("*", f"from_json({text}, {_sql_text(_BODY_DDL)}, {options}) AS _body",
+                           f"coalesce({text} RLIKE {_OBJECT_START}, false) AS _object")
+    malformed = f"(_body IS NULL OR _body.`{_CORRUPT}` IS NOT NULL OR NOT _object)"
+    fields = parsed.selectExpr(
+        "*", f"{malformed} AS _malformed", *[f"btrim(_body.`{f}`, ' ') AS `_raw_{f}`" for f in MESSAGE_FIELDS]
     )
-    out = out.withColumn("_malformed", malformed)
-
-    raw = {f: trim_spaces(F.col(f"{body}.{f}")) for f in MESSAGE_FIELDS}
-    present = {f: raw[f].isNotNull() & (raw[f] != "") for f in MESSAGE_FIELDS}
-
-    def convert(f: str) -> Column:
-        r = raw[f]
-        if f == "ID":
-            v = parse_integer(r, "bigint")
-        elif f == "HH":
-            v = parse_integer(r, "int")
-        elif f == "YYYYMMDD":
-            v = utc_midnight(parse_iso_day(r))
-        else:
-            v = parse_decimal(r, "float")
-            if lenient_blank_nan:
-                v = F.when(r == "NaN", F.lit(float("nan")).cast("float")).otherwise(v)
-        return F.when(~F.col("_malformed") & present[f], v)
-
-    typed = [convert(f).alias(f) for f in MESSAGE_FIELDS]
-    out = out.select("*", *typed)
-
+    typed = fields.selectExpr("*", *[_field_value_sql(f, lenient_blank_nan) for f in MESSAGE_FIELDS])
     if lenient_blank_nan:
         # Only an absent field counts as missing; blank text stands for null.
-        absent = [F.col(f"{body}.{f}").isNull() for f in MESSAGE_FIELDS]
-        bad = [present[f] & F.col(f).isNull() for f in MESSAGE_FIELDS]
+        absent = [f"_body.`{f}` IS NULL" for f in MESSAGE_FIELDS]
     else:
-        absent = [~present[f] for f in MESSAGE_FIELDS]
-        bad = [present[f] & F.col(f).isNull() for f in MESSAGE_FIELDS]
-    any_absent = F.greatest(*[a.cast("int") for a in absent]) == 1
-    any_bad = F.greatest(*[b.cast("int") for b in bad]) == 1
+        absent = [f"(`_raw_{f}` IS NULL OR `_raw_{f}` = '')" for f in MESSAGE_FIELDS]
+    bad = [f"(`_raw_{f}` IS NOT NULL AND `_raw_{f}` != '' AND `{f}` IS NULL)" for f in MESSAGE_FIELDS]
     reason = (
-        F.when(F.col("_malformed"), F.lit(REASON_MALFORMED))
-        .when(any_absent, F.lit(REASON_MISSING))
-        .when(any_bad, F.lit(REASON_BAD_VALUE))
-    )
-    return out.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).drop(
-        body, "_malformed"
+        f"CASE WHEN _malformed THEN '{REASON_MALFORMED}' "
+        f"WHEN {' OR '.join(absent)} THEN '{REASON_MISSING}' "
+        f"WHEN {' OR '.join(bad)} THEN '{REASON_BAD_VALUE}' END"
     )
+    helpers = ["_body", "_object", "_malformed", *[f"_raw_{f}" for f in MESSAGE_FIELDS]]
+    return typed.selectExpr("*", f"{reason} AS reason").selectExpr("*", "reason IS NULL AS valid").drop(*helpers)
