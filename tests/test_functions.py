@@ -43,6 +43,7 @@ def test_message_key_round_trip(spark):
 
 
 def test_decode_reasons(spark):
+    # Readings made up for the test, with deliberately broken variants.
     good = '{"ID":"7","YYYYMMDD":"2019-02-17","HH":"8","DD":"180","FH":"30","T":"54","SQ":"2","P":"10215","VV":"60","U":"81"}'
     bad_hour = good.replace('"HH":"8"', '"HH":"12.7"')
     blank = good.replace('"T":"54"', '"T":"   "')
