@@ -14,20 +14,24 @@ def rmse(df: DataFrame, label: str, prediction: str) -> DataFrame:
     return pairs.agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
-def curve_areas(df: DataFrame, score: str, label: str) -> tuple[float | None, float | None]:
+def curve_areas(df: DataFrame, score: str, label: str,
+                counts: tuple[int, int] | None = None) -> tuple[float | None, float | None]:
     """Areas under the ROC and precision-recall curves of ``score`` for 0/1 ``label``.
 
     Unbinned: every distinct score is one point and both areas are trapezoids;
     the PR curve starts at recall 0 with the first point's precision. Spark's
     evaluator sorts scores in a distributed way and returns only the areas.
-    Returns (None, None) when either class is absent.
+    Returns (None, None) when either class is absent. ``counts`` gives
+    (positives, rows) when the caller already knows them.
     """
     data = df.select(F.col(score).cast("double").alias("_score"), F.col(label).cast("double").alias("_label"))
-    counts = data.agg(
-        F.sum(F.when(F.col("_label") == 1.0, 1).otherwise(0)).alias("p"),
-        F.count(F.lit(1)).alias("n"),
-    ).first()
-    positives, total = counts["p"] or 0, counts["n"] or 0
+    if counts is None:
+        row = data.agg(
+            F.sum(F.when(F.col("_label") == 1.0, 1).otherwise(0)).alias("p"),
+            F.count(F.lit(1)).alias("n"),
+        ).first()
+        counts = (row["p"] or 0, row["n"] or 0)
+    positives, total = counts
     if positives == 0 or positives == total:
         return None, None
     areas = []

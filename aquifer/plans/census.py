@@ -144,8 +144,9 @@ def feature_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = []
     for c in schemas.CENSUS_NUMERIC_COLUMNS:
         present = cleaned.filter(F.col(c).isNotNull())
-        roc, pr = curve_areas(present, c, "_positive")
-        rows.append((c, int(counts[c]["rows"]), int(counts[c]["positives"] or 0), roc, pr))
+        n, p = int(counts[c]["rows"]), int(counts[c]["positives"] or 0)
+        roc, pr = curve_areas(present, c, "_positive", counts=(p, n))
+        rows.append((c, n, p, roc, pr))
     return spark.createDataFrame(
         rows, "column_name string, rows bigint, positives bigint, area_under_roc double, area_under_pr double"
     )
