@@ -59,6 +59,8 @@ class KeyedTable:
         if partition is not None:
             fields.append(T.StructField(partition[0], T.StringType()))
         self.stored_schema = T.StructType(fields)
+        # True while the table was created empty by this object and not yet written.
+        self._fresh = False
 
     @property
     def columns(self) -> list[str]:
@@ -66,14 +68,34 @@ class KeyedTable:
 
     def create_if_absent(self) -> "KeyedTable":
         """Create the empty table unless it exists; existing rows are kept."""
-        if not path_exists(self.spark, self.path):
-            empty = self.spark.createDataFrame([], self.stored_schema)
-            writer = empty.write.mode("ignore")
-            if self.partition is not None:
-                writer = writer.partitionBy(self.partition[0])
-            writer.parquet(self.path)
+        self._create()
         return self
 
+    def _create(self) -> bool:
+        """Create the empty table if it is absent; True when it was created now."""
+        if path_exists(self.spark, self.path):
+            return False
+        empty = self.spark.createDataFrame([], self.stored_schema)
+        writer = empty.write.mode("ignore")
+        if self.partition is not None:
+            writer = writer.partitionBy(self.partition[0])
+        writer.parquet(self.path)
+        self._fresh = True
+        return True
+
+    def _replace_partitions(self, rows: DataFrame) -> None:
+        # Dynamic overwrite writes the partitions present in ``rows`` to a
+        # staging folder and swaps them in at job commit, after every task has
+        # read its input, so touched partitions can be read and replaced in one job.
+        part = self.partition[0]
+        (
+            rows.hint("rebalance", part)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(part)
+            .parquet(self.path)
+        )
+
     def _stored(self) -> DataFrame:
         return self.spark.read.schema(self.stored_schema).parquet(self.path)
 
@@ -113,9 +135,14 @@ class KeyedTable:
         and are dropped first, so only partitions with a real change are
         rewritten and a replayed batch writes nothing at all.
         """
-        self.create_if_absent()
+        self._create()
+        fresh, self._fresh = self._fresh, False
         order = [f.name for f in self.sequence]
         incoming = latest_by_key(self._conform(batch), self.key, order)
+        if fresh and self.partition is not None:
+            # A table created empty in this run holds no rows to merge with.
+            self._replace_partitions(incoming)
+            return
         stored = self._stored()
         if self.partition is None:
             merged = latest_by_key(stored.unionByName(incoming), self.key, order)
@@ -139,17 +166,7 @@ class KeyedTable:
             if changes.isEmpty():
                 return
             current = stored.join(changes.select(part).distinct(), part, "left_semi")
-            merged = latest_by_key(current.unionByName(changes), self.key, order)
-            # Dynamic overwrite writes the merged partitions to a staging folder
-            # and swaps them in at job commit, after every task has read its
-            # input, so the touched partitions can be read and replaced in one job.
-            (
-                merged.hint("rebalance", part)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(part)
-                .parquet(self.path)
-            )
+            self._replace_partitions(latest_by_key(current.unionByName(changes), self.key, order))
         finally:
             remove_own_path(self.spark, staged)
 
