@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 _APP_FOLDER = "aquifer"
 # Version of the artefact layout; a new layout never reads state left by an older one.
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 
 def shared_dir(spark: SparkSession) -> str:
