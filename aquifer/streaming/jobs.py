@@ -31,7 +31,11 @@ MESSAGE_SEQUENCE = [
 ]
 
 
-def _messages(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _messages(spark: SparkSession, sf_dir: str, source: DataFrame | None = None) -> DataFrame:
+    """The reading topic: ``source`` when given (for example ``kafka_stream``),
+    else the message files in ``sf_dir``."""
+    if source is not None:
+        return source
     return file_stream(spark, table_path(sf_dir, "weather_messages"), schemas.MESSAGE_SCHEMA)
 
 
@@ -79,13 +83,14 @@ def live_prediction_table(spark: SparkSession, sf_dir: str) -> KeyedTable:
 # ---------------------------------------------------------------- jobs
 
 
-def stream_tap(spark: SparkSession, sf_dir: str, trigger: dict | None = None, console: bool = False) -> DataFrame:
+def stream_tap(spark: SparkSession, sf_dir: str, trigger: dict | None = None, console: bool = False,
+               source: DataFrame | None = None) -> DataFrame:
     """Raw text of every message as the topic is read, for watching the feed.
 
     The text is kept in a file sink; with ``console`` every batch is also
     printed as it arrives.
     """
-    tap = _messages(spark, sf_dir).select("partition", "offset", F.col("value").cast("string").alias("text"))
+    tap = _messages(spark, sf_dir, source).select("partition", "offset", F.col("value").cast("string").alias("text"))
     out = work_path(spark, sf_dir, "streams", "tap")
     if console:
         _run(tap.writeStream.format("console").option("truncate", False),
@@ -94,15 +99,17 @@ def stream_tap(spark: SparkSession, sf_dir: str, trigger: dict | None = None, co
     return spark.read.schema("partition int, offset bigint, text string").parquet(out)
 
 
-def stream_decode(spark: SparkSession, sf_dir: str, trigger: dict | None = None) -> DataFrame:
+def stream_decode(spark: SparkSession, sf_dir: str, trigger: dict | None = None,
+                  source: DataFrame | None = None) -> DataFrame:
     """Decode the topic continuously into typed rows, as the batch decoder does."""
-    rows = decoded(_messages(spark, sf_dir)).select(*DECODED_COLUMNS)
+    rows = decoded(_messages(spark, sf_dir, source)).select(*DECODED_COLUMNS)
     out = work_path(spark, sf_dir, "streams", "decoded")
     _to_files(rows, out, work_path(spark, sf_dir, "checkpoints", "decoded"), trigger)
     return spark.read.parquet(out).select(*DECODED_COLUMNS)
 
 
-def stream_latest_readings(spark: SparkSession, sf_dir: str, trigger: dict | None = None) -> DataFrame:
+def stream_latest_readings(spark: SparkSession, sf_dir: str, trigger: dict | None = None,
+                           source: DataFrame | None = None) -> DataFrame:
     """Keep a keyed table of the latest valid reading per (day, ID).
 
     The latest is by (timestamp, partition, offset): redeliveries change
@@ -120,15 +127,16 @@ def stream_latest_readings(spark: SparkSession, sf_dir: str, trigger: dict | Non
         table.upsert(rows)
         _quarantine(batch.filter(~F.col("valid")), rejects, batch_id)
 
-    _each_batch(decoded(_messages(spark, sf_dir)), apply,
+    _each_batch(decoded(_messages(spark, sf_dir, source)), apply,
                 work_path(spark, sf_dir, "checkpoints", "latest_readings"), trigger)
     return table.read()
 
 
-def stream_score(spark: SparkSession, sf_dir: str, trigger: dict | None = None) -> DataFrame:
+def stream_score(spark: SparkSession, sf_dir: str, trigger: dict | None = None,
+                 source: DataFrame | None = None) -> DataFrame:
     """Score every valid reading message with the saved tree as it arrives."""
     model = ensure_model(spark, sf_dir)
-    valid = decoded(_messages(spark, sf_dir)).filter(F.col("valid"))
+    valid = decoded(_messages(spark, sf_dir, source)).filter(F.col("valid"))
     scored = score(model, valid).select(
         "partition", "offset", F.col("ID").alias("id"), F.col("YYYYMMDD").alias("yyyymmdd"),
         F.col("HH").alias("hh"), F.col("T").alias("temperature"), "prediction",
@@ -138,7 +146,8 @@ def stream_score(spark: SparkSession, sf_dir: str, trigger: dict | None = None)
     return spark.read.parquet(out)
 
 
-def stream_forecast(spark: SparkSession, sf_dir: str, trigger: dict | None = None) -> DataFrame:
+def stream_forecast(spark: SparkSession, sf_dir: str, trigger: dict | None = None,
+                    source: DataFrame | None = None) -> DataFrame:
     """Score reading messages with the saved tree and keep the latest prediction
     per (day, ID) in the keyed ``streaming`` table; quarantine invalid messages."""
     model = ensure_model(spark, sf_dir)
@@ -154,7 +163,7 @@ def stream_forecast(spark: SparkSession, sf_dir: str, trigger: dict | None = Non
         table.upsert(rows)
         _quarantine(batch.filter(~F.col("valid")), rejects, batch_id)
 
-    _each_batch(decoded(_messages(spark, sf_dir)), apply,
+    _each_batch(decoded(_messages(spark, sf_dir, source)), apply,
                 work_path(spark, sf_dir, "checkpoints", "stream_forecast"), trigger)
     return table.read()
 

@@ -94,3 +94,13 @@ def test_stream_forecast_survives_restart(spark, scratch_dir):
     resumed = rows_of(jobs.stream_forecast(spark, tables))
     once = rows_of(jobs.stream_forecast(spark, os.path.join(data_root(), "sf0.001")))
     assert_same_rows(resumed, once)
+
+
+def test_stream_decode_from_given_source(spark, scratch_dir):
+    from aquifer import schemas
+    from aquifer.streaming.sources import file_stream
+
+    sf = os.path.join(data_root(), "sf0.001")
+    source = file_stream(spark, os.path.join(sf, "weather_messages.parquet"), schemas.MESSAGE_SCHEMA)
+    streamed = rows_of(jobs.stream_decode(spark, scratch_dir, source=source))
+    assert_same_rows(streamed, rows_of(messages.decode_messages(spark, sf)))
