@@ -10,8 +10,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _APP_FOLDER = "aquifer"
 # Version of the artefact layout; a new layout never reads state left by an older one.
@@ -53,6 +54,18 @@ def work_path(spark: SparkSession, source: str, *parts: str) -> str:
     return "/".join([shared_dir(spark), _APP_FOLDER, LAYOUT_VERSION, dataset_tag(source), *parts])
 
 
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new folder of the shared working folder and read it back.
+
+    The copy cuts the lineage and outlives lost executors. Every call has a
+    folder of its own, so a later run never changes what an earlier result reads.
+    """
+    spark = df.sparkSession
+    path = "/".join([shared_dir(spark), _APP_FOLDER, "runs", uuid.uuid4().hex, label])
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
