@@ -25,7 +25,8 @@ _ALNUM = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 #: Separators between words: white space only, or all ASCII characters but letters and digits.
 WHITE_SPACE = _WHITE
 PUNCTUATION = ~_ALNUM
-#: Value of each byte in a word hash; A-Z count as a-z.
+#: Values of bytes in a hash: each its own, or A-Z as a-z.
+EXACT = np.arange(1, 257, dtype=np.uint64)
 _FOLDED = np.array([(b + 32 if 65 <= b <= 90 else b) + 1 for b in range(256)], dtype=np.uint64)
 
 
@@ -51,11 +52,11 @@ def map_slices(
     return df.mapInArrow(run, schema)
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Consecutive rows of a batch, cut where their text passes another SLICE_BYTES."""
+def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of a batch, cut where the column's content passes another SLICE_BYTES."""
     if not batch.num_rows:
         return
-    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0)
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
     part = np.cumsum(sizes.to_numpy(zero_copy_only=False)) // SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for start, end in zip(cuts, cuts[1:]):
@@ -64,7 +65,9 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts (null: none), and where each text starts, with the end."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    if not pa.types.is_binary(texts.type):
+        texts = pc.fill_null(texts, "")
+    texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     size = int(bounds[-1] - bounds[0])
@@ -82,11 +85,15 @@ def hash_words(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray = WH
     opens[cuts] = inside[cuts]
     closes[cuts - 1] = inside[cuts - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    return Words(hash_spans(data, starts, ends, _FOLDED), starts, ends, np.searchsorted(starts, bounds))
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = EXACT) -> np.ndarray:
+    """Hash the bytes of each span; ``values`` gives each byte's value."""
     power, inverse = _powers(1 << max(int(len(data)).bit_length(), 20))
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_FOLDED[data] * power[: len(data)], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * inverse[starts])
-    return Words(hashes, starts, ends, np.searchsorted(starts, bounds))
+    np.cumsum(values[data] * power[: len(data)], out=total[1:])
+    return mix((total[ends] - total[starts]) * inverse[starts])
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
