@@ -114,6 +114,14 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(total), out_bounds
 
 
+def hash_runs(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash each run of consecutive word hashes, in their order."""
+    power, inverse = _powers(1 << max(int(len(hashes)).bit_length(), 20))
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * power[: len(hashes)], out=total[1:])
+    return mix((total[ends] - total[starts]) * inverse[np.minimum(starts, len(inverse) - 1)] + (ends - starts).astype(np.uint64))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread each value's bits over all 64."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)

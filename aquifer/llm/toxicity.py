@@ -30,7 +30,7 @@ SAMPLE_CHARS = 50_000
 SIZES = range(3, 7)
 _BITS = 21
 #: An n-gram is used if this many sampled texts hold it and its ratio is this far from even.
-_LEAST_TEXTS = 5
+_LEAST_TEXTS = 3
 _LEAST_RATIO = np.log(3)
 
 
@@ -55,7 +55,6 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id is not null and toxic in (0, 1)")
     known = known.where(~held_out(F.col("doc_id"))).distinct()
-    totals = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
     order = F.xxhash64(F.col("doc_id"), F.lit(5))
     chosen = [known.where(F.col("toxic") == toxic).orderBy(order).limit(SAMPLE_ROWS) for toxic in (0, 1)]
     texts = documents.select("doc_id", F.col("text").cast("string")).where(F.length("text").between(1, SAMPLE_CHARS))
@@ -64,11 +63,11 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     toxic = sample.column("toxic").to_numpy().astype(bool)
     if toxic.all() or not toxic.any():
         raise ValueError("labels hold no toxic or no clean text to learn from")
-    return fit(sample.column("text").combine_chunks(), toxic, totals[1] / sum(totals.values()))
+    return fit(sample.column("text").combine_chunks(), toxic)
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, share: float) -> ToxicityModel:
-    """Fit a model on texts and their classes; ``share`` is the share of toxic texts at large."""
+def fit(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
+    """Fit a model on texts and their classes; both classes weigh the same, whatever their sizes."""
     texts_with = np.zeros((2, 1 << _BITS), np.int32)
     for at in range(0, len(texts), 100):
         row, gram = _distinct(texts.slice(at, 100), None)
@@ -83,7 +82,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, share: float) -> ToxicityModel:
         rows.append(at + row)
         grams.append(gram)
     row, gram = np.concatenate(rows), np.concatenate(grams)
-    weight = np.where(toxic, share / toxic.mean(), (1 - share) / (1 - toxic.mean()))
+    weight = np.where(toxic, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
     slots, feature = np.unique(gram, return_inverse=True)
     trust, bias = _regress(row, feature, ratio[slots], toxic, weight)
     weights = np.zeros(1 << _BITS, np.float32)
