@@ -15,6 +15,7 @@ Windows that don't are passed over before any fingerprint is made.
 from __future__ import annotations
 
 from collections import Counter
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -57,18 +58,37 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
     words is found only as a whole text. Rows that repeat a ``doc_id`` are searched one by one.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
-    groups = -(-items.count() // ITEMS_AT_ONCE)
-    found = None
-    for group in range(max(groups, 1)):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(max(groups, 1))) == group)
-        index = documents.sparkSession.sparkContext.broadcast(_index(own.toArrow()))
-        part = map_slices(texts, lambda rows, index=index: _search(rows, index), _MATCH)
-        found = part if found is None else found.unionByName(part)
+    found = reduce(DataFrame.unionByName, [
+        map_slices(texts, lambda rows, index=index: _search(rows, index), _MATCH) for index in _indexes(benchmark)
+    ])
     best = F.max_by(F.struct("first_word", "n_words", "similarity"), F.struct("similarity", -F.col("first_word")))
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
+def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows and columns of ``documents`` whose text holds no benchmark item."""
+    rows = documents.withColumn("text", F.col("text").cast("string"))
+    for index in _indexes(benchmark):
+        rows = map_slices(rows, lambda part, index=index: part.filter(_clean(part, index)), rows.schema)
+    return rows
+
+
+def _clean(part: pa.RecordBatch, index: Broadcast) -> pa.Array:
+    """True for each text of a slice that holds no item."""
+    numbered = pa.record_batch([pa.array(range(part.num_rows), pa.int64()), part.column("text")], names=["doc_id", "text"])
+    found = _search(numbered, index).column("doc_id").to_numpy()
+    return pa.array(~np.isin(np.arange(part.num_rows), found))
+
+
+def _indexes(benchmark: DataFrame) -> list[Broadcast]:
+    """The benchmark's items as search indexes of at most about ITEMS_AT_ONCE items."""
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
+    groups = max(-(-items.count() // ITEMS_AT_ONCE), 1)
+    group = F.pmod(F.xxhash64("item_id", "text"), F.lit(groups))
+    context = benchmark.sparkSession.sparkContext
+    return [context.broadcast(_index(items.where(group == k).toArrow())) for k in range(groups)]
+
+
 def _index(items: pa.Table) -> tuple[np.ndarray, dict[int, Items]]:
     """All runs of the items, sorted, and the items by their length."""
     ids = items.column("item_id").to_pylist()

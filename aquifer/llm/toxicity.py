@@ -147,6 +147,13 @@ def _score(part: pa.RecordBatch, shared: Broadcast) -> pa.RecordBatch:
     return pa.record_batch([part.column("doc_id"), 1 / (1 + np.exp(-np.clip(margin, -500, 500)))], names=["doc_id", "score"])
 
 
+def without_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows and columns of ``documents`` whose text scores below 0.5."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    rows = documents.withColumn("text", F.col("text").cast("string"))
+    return map_slices(rows, lambda part: part.filter(pc.less(_score(part, shared).column("score"), 0.5)), rows.schema)
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the table ``documents`` with a model of the table ``labels``.
 
