@@ -32,8 +32,8 @@ LEADING_WORDS = 3
 AGREEMENT = 0.8
 #: Documents that hold a template, times its words, from which it counts as recurring.
 LEAST_REPEATED_WORDS = 50
-#: Landmarks per line by which copies of a document are recognised.
-_LANDMARKS = 3
+#: Landmarks per line by which copies of a document are recognised; most of them must agree.
+_LANDMARKS = 5
 
 _LINES = "doc_id long, leaf long, line long, n_words int, shape binary, landmarks array<int>"
 
@@ -76,11 +76,11 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
     )
     recurring = (
         sides.groupBy("template").agg(
-            F.max("documents").alias("documents"), F.max("copies").alias("copies"),
-            F.min("first_id").alias("first_id"), F.max("n_words").alias("n_words"),
+            F.max("documents").alias("documents"), F.min("first_id").alias("first_id"), F.max("n_words").alias("n_words"),
+            F.count_if(2 * F.col("copies") > F.col("documents")).alias("agreeing"),
         )
         .where(F.col("documents") * F.col("n_words") >= LEAST_REPEATED_WORDS)
-        .where("documents > 1 and 2 * copies <= documents")
+        .where((F.col("documents") > 1) & (2 * F.col("agreeing") < _LANDMARKS))
         .select("template", "first_id")
     )
     return held.join(recurring, "template").where("doc_id > first_id").select("doc_id", "line")

@@ -51,7 +51,8 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     At most SAMPLE_ROWS texts of each class, chosen by a hash of their id, reach the
     driver; longer texts than SAMPLE_CHARS are passed over. Rows without an id, a
-    label or a text teach nothing. Fails if a class has no text.
+    label or a text teach nothing. Without texts of both classes the model knows no
+    n-gram and calls nothing toxic.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id is not null and toxic in (0, 1)")
     known = known.where(~held_out(F.col("doc_id"))).distinct()
@@ -62,7 +63,7 @@ def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     sample = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("toxic", "text").toArrow()
     toxic = sample.column("toxic").to_numpy().astype(bool)
     if toxic.all() or not toxic.any():
-        raise ValueError("labels hold no toxic or no clean text to learn from")
+        return ToxicityModel(np.zeros(1 << _BITS, np.float32), -20.0)
     return fit(sample.column("text").combine_chunks(), toxic)
 
 
