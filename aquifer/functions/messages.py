@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aquifer.functions.formatting import iso_day, number_text
-from aquifer.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN, ISO_DAY_PATTERN
+from aquifer.functions.parsing import DECIMAL_PATTERN, INTEGER_PATTERN, ISO_DAY_PATTERN, sql_text
 from aquifer.schemas import FEATURES, MESSAGE_FIELDS
 
 _CORRUPT = "_corrupt_record"
@@ -50,16 +50,11 @@ def encode_reading(df: DataFrame) -> Column:
     return F.to_json(F.struct(*fields))
 
 
-def _sql_text(value: str) -> str:
-    """A Spark SQL string literal holding ``value``."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 _BODY_DDL = ", ".join(f"`{f.name}` STRING" for f in BODY_SCHEMA.fields)
-_INTEGER = _sql_text(INTEGER_PATTERN)
-_DECIMAL = _sql_text(DECIMAL_PATTERN)
-_ISO_DAY = _sql_text(ISO_DAY_PATTERN)
-_OBJECT_START = _sql_text(r"^\s*\{")
+_INTEGER = sql_text(INTEGER_PATTERN)
+_DECIMAL = sql_text(DECIMAL_PATTERN)
+_ISO_DAY = sql_text(ISO_DAY_PATTERN)
+_OBJECT_START = sql_text(r"^\s*\{")
 
 
 def _field_value_sql(f: str, lenient_blank_nan: bool) -> str:
@@ -91,9 +86,11 @@ def decode_readings(df: DataFrame, value_col: str = "value", lenient_blank_nan:
     Spark in a few calls rather than one JVM round trip per function.
     """
     text = f"CAST(`{value_col}` AS STRING)"
-    options = f"map('mode', 'PERMISSIVE', 'columnNameOfCorruptRecord', '{_CORRUPT}')"
-    parsed = df.selectExpr("*", f"from_json({text}, {_sql_text(_BODY_DDL)}, {options}) AS _body",
-                           f"coalesce({text} RLIKE {_OBJECT_START}, false) AS _object")
+    options = f"map('mode', 'PERMISSIVE', 'allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '{_CORRUPT}')"
+    # The parser stops after the first value; as an array, the text must hold just one.
+    single = f"json_array_length(concat('[', {text}, ']')) = 1"
+    parsed = df.selectExpr("*", f"from_json({text}, {sql_text(_BODY_DDL)}, {options}) AS _body",
+                           f"coalesce({text} RLIKE {_OBJECT_START} AND {single}, false) AS _object")
     malformed = f"(_body IS NULL OR _body.`{_CORRUPT}` IS NOT NULL OR NOT _object)"
     fields = parsed.selectExpr(
         "*", f"{malformed} AS _malformed", *[f"btrim(_body.`{f}`, ' ') AS `_raw_{f}`" for f in MESSAGE_FIELDS]

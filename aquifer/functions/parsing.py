@@ -9,14 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optionally signed run of ASCII digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+
+def sql_text(value: str) -> str:
+    """A Spark SQL string literal holding ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# An optionally signed run of ASCII digits. The patterns end in \z, since $ also matches before a line break.
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A plain decimal number: digits with an optional fraction, or a bare fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # Eight digits, yyyyMMdd.
-DAY_CODE_PATTERN = r"^[0-9]{8}$"
+DAY_CODE_PATTERN = r"^[0-9]{8}\z"
 # ISO day, yyyy-MM-dd.
-ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def trim_spaces(c: Column) -> Column:
@@ -24,12 +30,6 @@ def trim_spaces(c: Column) -> Column:
     return F.btrim(c, F.lit(" "))
 
 
-def blank_to_null(c: Column) -> Column:
-    """Trimmed text, with empty text as null."""
-    t = trim_spaces(c)
-    return F.when(t != "", t)
-
-
 def parse_integer(c: Column, dtype: str = "int") -> Column:
     """Plain integer text (already trimmed) to ``dtype``; anything else, or overflow, gives null."""
     return F.when(c.rlike(INTEGER_PATTERN), c.try_cast(dtype))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -14,28 +13,36 @@ def rmse(df: DataFrame, label: str, prediction: str) -> DataFrame:
     return pairs.agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
-def curve_areas(df: DataFrame, score: str, label: str,
-                counts: tuple[int, int] | None = None) -> tuple[float | None, float | None]:
-    """Areas under the ROC and precision-recall curves of ``score`` for 0/1 ``label``.
+def curve_areas(df: DataFrame, scores: list[str], label: str) -> DataFrame:
+    """Areas under the ROC and precision-recall curves of each column of ``scores`` for a 0/1 ``label``.
 
     Unbinned: every distinct score is one point and both areas are trapezoids;
-    the PR curve starts at recall 0 with the first point's precision. Spark's
-    evaluator sorts scores in a distributed way and returns only the areas.
-    Returns (None, None) when either class is absent. ``counts`` gives
-    (positives, rows) when the caller already knows them.
+    the PR curve starts at recall 0 with the first point's precision. One pass
+    counts the rows of each score, one window per column adds them up from the
+    highest score down. Returns ``column_name``, ``rows``, ``positives``,
+    ``area_under_roc`` and ``area_under_pr`` (null when either class is absent).
     """
-    data = df.select(F.col(score).cast("double").alias("_score"), F.col(label).cast("double").alias("_label"))
-    if counts is None:
-        row = data.agg(
-            F.sum(F.when(F.col("_label") == 1.0, 1).otherwise(0)).alias("p"),
-            F.count(F.lit(1)).alias("n"),
-        ).first()
-        counts = (row["p"] or 0, row["n"] or 0)
-    positives, total = counts
-    if positives == 0 or positives == total:
-        return None, None
-    areas = []
-    for metric in ("areaUnderROC", "areaUnderPR"):
-        ev = BinaryClassificationEvaluator(rawPredictionCol="_score", labelCol="_label", metricName=metric, numBins=0)
-        areas.append(float(ev.evaluate(data)))
-    return areas[0], areas[1]
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("score")) for c in scores
+    ])).alias("pair")
+    points = (
+        df.select(F.col(label).cast("bigint").alias("label"), pairs).select("label", "pair.*")
+        .where("score is not null and label is not null")
+        .groupBy("column_name", "score").agg(F.sum("label").alias("p"), F.count("*").alias("n"))
+    )
+    so_far = Window.partitionBy("column_name").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+    sums = points.withColumns({"tp": F.sum("p").over(so_far), "all": F.sum("n").over(so_far)})
+    precision = F.col("tp") / F.col("all")
+    before = (F.col("tp") - F.col("p")) / F.nullif(F.col("all") - F.col("n"), F.lit(0))
+    areas = sums.groupBy("column_name").agg(
+        F.sum("n").alias("rows"), F.sum("p").alias("positives"),
+        F.sum((F.col("n") - F.col("p")) * (F.col("tp") - F.col("p") / 2)).alias("under_roc"),
+        F.sum(F.col("p") * (precision + F.coalesce(before, precision)) / 2).alias("under_pr"),
+    )
+    negatives = F.col("rows") - F.col("positives")
+    both = (F.col("positives") > 0) & (negatives > 0)
+    return areas.select(
+        "column_name", "rows", "positives",
+        F.when(both, F.col("under_roc") / (F.col("positives") * negatives)).alias("area_under_roc"),
+        F.when(both, F.col("under_pr") / F.col("positives")).alias("area_under_pr"),
+    )

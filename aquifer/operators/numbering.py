@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,28 +25,12 @@ FIRST = "_first"
 _BUCKET = "_range"
 _KEY = "_range_key"
 
-# Upper bound on key ranges; it bounds the broadcast table of range offsets.
-MAX_RANGES = 20000
 # Copies of one row expanded by one generator call; larger groups are split.
 EXPAND_CHUNK = 1 << 16
-# Input bytes (as the optimizer estimates them) per key range.
-BYTES_PER_RANGE = 32 << 20
-
-
-def default_ranges(df: DataFrame, min_ranges: int = 1) -> int:
-    """Number of key ranges: one per BYTES_PER_RANGE of estimated input, at
-    least ``min_ranges`` and at most MAX_RANGES. Without a size estimate, a few
-    per input partition."""
-    try:
-        estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        size = estimate if isinstance(estimate, int) else int(estimate.toString())
-    except Exception:
-        size = None
-    if size is None or size >= 1 << 62:
-        wanted = 4 * df.rdd.getNumPartitions()
-    else:
-        wanted = -(-size // BYTES_PER_RANGE)
-    return max(1, min(MAX_RANGES, max(min_ranges, wanted)))
+
+def default_ranges(spark: SparkSession) -> int:
+    """Number of key ranges: the session's number of shuffle partitions, at any input size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _ordered_number(df: DataFrame, key: str) -> Column:
@@ -104,7 +88,7 @@ def number_distinct(collapsed: DataFrame, order_by: list[str], ranges: int,
     totals = ranged.groupBy(_BUCKET).agg(F.sum(COPIES).alias("_range_rows"))
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_BUCKET, F.coalesce(F.sum("_range_rows").over(before), F.lit(0)).alias("_offset"))
-    # One row per key range (at most MAX_RANGES), so the broadcast is bounded.
+    # One row per key range, whose number is a setting.
     joined = local.join(F.broadcast(offsets), _BUCKET)
     return joined.withColumn(FIRST, (F.col("_offset") + F.col("_local")).cast("bigint")).drop(
         _BUCKET, "_local", "_offset"
@@ -114,35 +98,20 @@ def number_distinct(collapsed: DataFrame, order_by: list[str], ranges: int,
 def expand_copies(df: DataFrame, id_col: str, start: int | Column = 0, chunk: int = EXPAND_CHUNK) -> DataFrame:
     """Turn each row with ``_copies`` and ``_first`` back into its copies, numbered.
 
-    Copy k gets ``start + _first + k``. Rows with more than ``chunk`` copies are
-    cut into chunks that are spread over tasks before they are generated, so a
-    row repeated by a third of the table is expanded by many tasks.
+    Copy k gets ``start + _first + k``. Copies are cut into chunks that are
+    spread over tasks before they are generated, so a row repeated by a third
+    of the table is expanded by many tasks.
     """
     one = F.lit(1).cast("bigint")
-    small = df.filter(F.col(COPIES) <= chunk).withColumn(
-        "_k", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(COPIES) - one))
-    )
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    big = (
-        df.filter(F.col(COPIES) > chunk)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col(COPIES) - one) / chunk))))
-        .repartition(parts, FIRST, "_chunk")
-        .withColumn(
-            "_k",
-            F.explode(
-                F.sequence(
-                    F.col("_chunk") * chunk,
-                    F.least(F.col(COPIES), (F.col("_chunk") + one) * chunk) - one,
-                )
-            ),
-        )
-        .drop("_chunk")
-    )
+    parts = default_ranges(df.sparkSession)
+    chunks = df.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col(COPIES) - one) / chunk)))
+    ).repartition(parts, FIRST, "_chunk")
+    last = F.least(F.col(COPIES), (F.col("_chunk") + one) * chunk) - one
+    copies = chunks.withColumn("_k", F.explode(F.sequence(F.col("_chunk") * chunk, last)))
     start_col = start if isinstance(start, Column) else F.lit(start).cast("bigint")
-    both = small.unionByName(big)
-    return both.withColumn(id_col, (start_col + F.col(FIRST) + F.col("_k")).cast("bigint")).drop(
-        "_k", COPIES, FIRST
+    return copies.withColumn(id_col, (start_col + F.col(FIRST) + F.col("_k")).cast("bigint")).drop(
+        "_k", "_chunk", COPIES, FIRST
     )
 
 
@@ -160,7 +129,7 @@ def number_rows(
     range and their mutual order does not matter. With ``unique=True`` the
     caller promises that ``order_by`` has no repeats, which skips collapsing.
     """
-    ranges = ranges or default_ranges(df)
+    ranges = ranges or default_ranges(df.sparkSession)
     collapsed = df.withColumn(COPIES, F.lit(1).cast("bigint")) if unique else collapse_copies(df)
     numbered = number_distinct(collapsed, order_by, ranges, sample=df)
     if unique:
@@ -190,4 +159,4 @@ def replicate_copies(df: DataFrame, chunk: int = EXPAND_CHUNK) -> DataFrame:
     Like :func:`expand_copies` without numbering; large groups are cut into
     chunks spread over tasks before they are generated.
     """
-    return expand_copies(df.withColumn(FIRST, F.lit(0).cast("bigint")), "_copy", 0, chunk).drop("_copy")
+    return expand_copies(df.withColumn(FIRST, F.xxhash64(*df.columns)), "_copy", 0, chunk).drop("_copy")

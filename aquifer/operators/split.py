@@ -2,27 +2,22 @@
 
 from __future__ import annotations
 
-import uuid
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquifer.functions.randomness import uniform
-from aquifer.session import shared_dir
+from aquifer.session import stage
 from aquifer.operators.numbering import (
     COPIES,
     FIRST,
     collapse_copies,
     default_ranges,
     expand_copies,
-    number_rows,
     number_distinct,
 )
 
-# Above this many rows a prefix is cut by row numbers instead of a top-k.
-TOP_K_LIMIT = 100_000
-
 
 class EmptySplitError(ValueError):
     """A split side that the job needs came out empty."""
@@ -33,8 +28,7 @@ def training_size(n: int, fraction: float) -> int:
     return int(Fraction(str(fraction)) * n // 1)
 
 
-def ordered_split(df: DataFrame, key: str, fraction: float = 0.9,
-                  stage_path: str | None = None) -> tuple[DataFrame, DataFrame, int, int]:
+def ordered_split(df: DataFrame, key: str, fraction: float = 0.9) -> tuple[DataFrame, DataFrame, int, int]:
     """Split rows into the first ``floor(fraction * n)`` by ``key`` and the rest.
 
     The training side keeps repeated rows. The test side holds each distinct
@@ -44,16 +38,8 @@ def ordered_split(df: DataFrame, key: str, fraction: float = 0.9,
     training side would be empty.
     """
     # The numbered distinct rows feed several passes (model fitting scans its
-    # input more than once, then scoring), so they are computed once and
-    # written to the shared folder (``stage_path``, replaced on every run)
-    # rather than recomputed per pass.
-    spark = df.sparkSession
-    stage = stage_path or f"{shared_dir(spark)}/aquifer/staged/{uuid.uuid4().hex}"
-    # At least one key range per core, so the staged rows (and the fits that
-    # read them) spread over every core even when the input is small.
-    ranges = default_ranges(df, min_ranges=spark.sparkContext.defaultParallelism)
-    number_distinct(collapse_copies(df), [key], ranges, sample=df).write.mode("overwrite").parquet(stage)
-    numbered = spark.read.parquet(stage)
+    # input more than once, then scoring), so they are computed once.
+    numbered = stage(number_distinct(collapse_copies(df), [key], default_ranges(df.sparkSession), sample=df), "split")
     n = numbered.agg(F.sum(COPIES)).first()[0] or 0
     cut = training_size(n, fraction)
     if cut == 0:
@@ -80,15 +66,11 @@ def sort_rows(df: DataFrame, key: str, seed: int = 17) -> DataFrame:
 def first_rows(df: DataFrame, key: str, k: int) -> DataFrame:
     """The ``k`` rows with the smallest ``key`` (repeats counted), in key order.
 
-    Small ``k`` is a top-k: every task keeps its own k best rows. Large ``k``
-    numbers the rows exactly and filters, so no task holds k rows in memory.
+    Every task keeps its own k best rows before they are merged.
     """
     if k < 0:
         raise ValueError("k must be >= 0")
-    if k <= TOP_K_LIMIT:
-        return df.orderBy(F.col(key).asc_nulls_first()).limit(k)
-    numbered = number_rows(df, [key], id_col="_row")
-    return numbered.filter(F.col("_row") < k).orderBy("_row").drop("_row")
+    return df.orderBy(F.col(key).asc_nulls_first()).limit(k)
 
 
 def hash_split_side(seed: int, key: Column, train_fraction: float = 0.75) -> Column:

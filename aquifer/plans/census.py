@@ -133,23 +133,8 @@ def census_split(spark: SparkSession, sf_dir: str, seed: int = SPLIT_SEED) -> Da
 def feature_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each numeric census column ranked as a predictor of high income by its
     unbinned areas under the ROC and precision-recall curves."""
-    cleaned = _clean_census(spark, sf_dir).withColumn("_positive", high_income())
-    counts = cleaned.agg(*[
-        F.struct(
-            F.count(c).alias("rows"),
-            F.sum(F.when(F.col(c).isNotNull(), F.col("_positive"))).cast("bigint").alias("positives"),
-        ).alias(c)
-        for c in schemas.CENSUS_NUMERIC_COLUMNS
-    ]).first()
-    rows = []
-    for c in schemas.CENSUS_NUMERIC_COLUMNS:
-        present = cleaned.filter(F.col(c).isNotNull())
-        n, p = int(counts[c]["rows"]), int(counts[c]["positives"] or 0)
-        roc, pr = curve_areas(present, c, "_positive", counts=(p, n))
-        rows.append((c, n, p, roc, pr))
-    return spark.createDataFrame(
-        rows, "column_name string, rows bigint, positives bigint, area_under_roc double, area_under_pr double"
-    )
+    cleaned = _clean_census(spark, sf_dir).withColumn("_positive", high_income().cast("int"))
+    return curve_areas(cleaned, list(schemas.CENSUS_NUMERIC_COLUMNS), "_positive")
 
 
 def _fit_income_model(spark: SparkSession, sf_dir: str) -> PipelineModel:
@@ -210,16 +195,14 @@ def income_classifier(spark: SparkSession, sf_dir: str, seed: int = SPLIT_SEED)
     model.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
 
-    first = model.transform(test).select("record_id", F.col("probability").alias("_p1"))
-    second = reloaded.transform(test).select("record_id", F.col("probability").alias("_p2"))
-    differ = first.join(second, "record_id").filter(
-        ~F.col("_p1").cast("string").eqNullSafe(F.col("_p2").cast("string"))
+    fitted = model.transform(test).select("*", F.col("probability").alias("_fitted")).drop(
+        "label", "features", "rawPrediction", "probability", "prediction"
     )
-    if not differ.isEmpty():
+    scored = reloaded.transform(fitted)
+    if not scored.filter(~F.col("probability").cast("string").eqNullSafe(F.col("_fitted").cast("string"))).isEmpty():
         raise RuntimeError("reloaded income model scores the test side differently")
-
-    scored = reloaded.transform(test).withColumn("_score", vector_to_array("probability")[1])
-    roc, pr = curve_areas(scored, "_score", "label")
+    areas = curve_areas(scored.withColumn("_score", vector_to_array("probability")[1]), ["_score"], "label").first()
+    roc, pr = (areas["area_under_roc"], areas["area_under_pr"]) if areas else (None, None)
     counts = raw.agg(F.count(F.lit(1)).alias("rows")).first()["rows"]
     sizes = {r["_side"]: r["n"] for r in sided.groupBy("_side").agg(F.count(F.lit(1)).alias("n")).collect()}
     log.info("income classifier: %d rows, ROC %.4f, PR %.4f", counts, roc or float("nan"), pr or float("nan"))

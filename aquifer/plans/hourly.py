@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from aquifer.operators.keyed import current_rows, daily_peak
 from aquifer.operators.metrics import rmse
 from aquifer.operators.numbering import collapse_copies, replicate_copies
 from aquifer.operators.split import EmptySplitError, first_rows, ordered_split, sort_rows
-from aquifer.session import path_exists, work_path
+from aquifer.session import path_exists, run_path, stage, state_path, work_path
 from aquifer.sources.keyed import metric_table, prediction_table
 from aquifer.sources.tables import read_columnar, read_table, write_columnar
 
@@ -52,7 +53,8 @@ def narrow_predictions(scored: DataFrame) -> DataFrame:
 
 
 def model_path(spark: SparkSession, sf_dir: str) -> str:
-    return work_path(spark, sf_dir, "models", "water_tree")
+    """Where the tree of exactly these hourly rows is saved."""
+    return state_path(spark, sf_dir, "water_hours", "water_tree")
 
 
 def forecast_tables(spark: SparkSession, sf_dir: str):
@@ -65,10 +67,10 @@ def forecast_tables(spark: SparkSession, sf_dir: str):
 
 
 def train_heldout(complete: DataFrame, fraction: float = HOLDOUT_FRACTION_TRAIN,
-                  seed: int = TREE_SEED, stage_path: str | None = None) -> tuple[PipelineModel, DataFrame]:
+                  seed: int = TREE_SEED) -> tuple[PipelineModel, DataFrame]:
     """Fit the tree on the first ``fraction`` of complete rows by ID; return it
     with the held-out rows (distinct, equal to no training row)."""
-    train, test, n, cut = ordered_split(complete, "ID", fraction, stage_path)
+    train, test, n, cut = ordered_split(complete, "ID", fraction)
     log.info("complete rows %d, training rows %d", n, cut)
     return fit_tree(train, seed=seed), test
 
@@ -79,7 +81,7 @@ def train_heldout(complete: DataFrame, fraction: float = HOLDOUT_FRACTION_TRAIN,
 def training_table_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the labelled hourly file with its declared schema and store it as
     the columnar dataset that training reads; return the stored rows."""
-    path = work_path(spark, sf_dir, "datasets", "water_hours")
+    path = run_path(spark, sf_dir, "water_hours")
     write_columnar(read_table(spark, sf_dir, "water_hours"), path)
     return read_columnar(spark, path, schemas.HOURLY_SCHEMA)
 
@@ -103,8 +105,7 @@ def ordered_split_sides(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Complete hourly rows labelled ``train`` (first 90% by ID, repeats kept)
     or ``test`` (distinct rest, minus rows equal to a training row)."""
     complete = complete_training_rows(read_table(spark, sf_dir, "water_hours"))
-    train, test, _, _ = ordered_split(complete, "ID", HOLDOUT_FRACTION_TRAIN,
-                                      work_path(spark, sf_dir, "runs", "ordered_split"))
+    train, test, _, _ = ordered_split(complete, "ID", HOLDOUT_FRACTION_TRAIN)
     cols = schemas.TRAINING_COLUMNS
     return train.select(F.lit("train").alias("side"), *cols).unionByName(
         test.select(F.lit("test").alias("side"), *cols)
@@ -128,7 +129,7 @@ def tree_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     assembly; return one row per feature with its importance and the tree's
     size."""
     complete = complete_training_rows(read_table(spark, sf_dir, "water_hours"))
-    model, _ = train_heldout(complete, stage_path=work_path(spark, sf_dir, "runs", "tree_fit_split"))
+    model, _ = train_heldout(complete)
     save_model(model, model_path(spark, sf_dir))
     tree = model.stages[-1]
     importances = tree.featureImportances.toArray().tolist()
@@ -141,31 +142,50 @@ def tree_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def tree_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One row per node of the saved water-use tree: position, depth, split
-    feature and threshold (left when value <= threshold), the node's mean
-    prediction and its training rows, so a fitted tree can be audited."""
-    nodes = tree_nodes(ensure_model(spark, sf_dir))
-    return spark.createDataFrame(
+    """One row per node of the saved water-use tree, to audit how it does on the hourly rows.
+
+    Gives position, depth, split feature and threshold (left when value <=
+    threshold), the node's mean prediction and training rows, and for leaves the
+    complete rows that reach them with their mean use and prediction error.
+    """
+    model = saved_model(spark, sf_dir)
+    nodes = tree_nodes(model)
+    table = spark.createDataFrame(
         nodes, "node bigint, depth int, feature string, threshold double, prediction double, rows bigint, "
                "leaf boolean",
     )
+    # Leaves are numbered from left to right, as are their node numbers read as binary fractions.
+    leaves = sorted((node[0] / 2 ** node[1], node[0]) for node in nodes if node[6])
+    numbers = spark.createDataFrame([(float(k), node) for k, (_, node) in enumerate(leaves)], "_leaf double, node bigint")
+    tree = model.stages[-1].copy().setLeafCol("_leaf")
+    reached = tree.transform(model.stages[0].transform(complete_training_rows(read_table(spark, sf_dir, "water_hours"))))
+    error = F.col("Gallons") - F.col("prediction")
+    observed = reached.groupBy("_leaf").agg(
+        F.count(F.lit(1)).alias("observed_rows"), F.avg("Gallons").alias("observed_mean"), F.sqrt(F.avg(error * error)).alias("rmse")
+    )
+    return table.join(numbers.join(observed, "_leaf").drop("_leaf"), "node", "left")
 
 
-def ensure_model(spark: SparkSession, sf_dir: str, train: DataFrame | None = None) -> PipelineModel:
-    """Load the saved tree, training and saving it first when there is none.
+def saved_model(spark: SparkSession, sf_dir: str) -> PipelineModel:
+    """The tree saved for these hourly rows; ``ModelMissingError`` if there is none."""
+    return load_model(spark, model_path(spark, sf_dir))
 
-    ``train`` is the training side when the caller has already split the
-    complete rows; otherwise the split is made here.
-    """
-    path = model_path(spark, sf_dir)
-    if not path_exists(spark, path):
-        if train is None:
-            complete = complete_training_rows(read_table(spark, sf_dir, "water_hours"))
-            model, _ = train_heldout(complete, stage_path=work_path(spark, sf_dir, "runs", "model_split"))
-        else:
-            model = fit_tree(train, seed=TREE_SEED)
-        save_model(model, path)
-    return load_model(spark, path)
+
+def after_training(job: Callable[[SparkSession, str], DataFrame], spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run a job that needs the saved tree, after ``tree_fit`` if these rows have none yet."""
+    if not path_exists(spark, model_path(spark, sf_dir)):
+        tree_fit(spark, sf_dir)
+    return job(spark, sf_dir)
+
+
+def train_and_score(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train the tree if none is saved for these rows, then score them with the saved tree."""
+    return after_training(tree_score, spark, sf_dir)
+
+
+def train_and_explain(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train the tree if none is saved for these rows, then audit the saved tree."""
+    return after_training(tree_rules, spark, sf_dir)
 
 
 def batch_forecast(spark: SparkSession, sf_dir: str, fraction: float = HOLDOUT_FRACTION_TRAIN,
@@ -177,15 +197,13 @@ def batch_forecast(spark: SparkSession, sf_dir: str, fraction: float = HOLDOUT_F
     into ``testpredictions`` by (yyyymmdd, id) and the hold-out RMSE, before
     narrowing to floats, into the metric table under the run minute.
     """
-    ingest = work_path(spark, sf_dir, "datasets", "water_hours")
+    ingest = run_path(spark, sf_dir, "water_hours")
     write_columnar(read_table(spark, sf_dir, "water_hours"), ingest)
     complete = complete_training_rows(read_columnar(spark, ingest, schemas.HOURLY_SCHEMA))
-    model, test = train_heldout(complete, fraction, seed, work_path(spark, sf_dir, "runs", "batch_forecast_split"))
+    model, test = train_heldout(complete, fraction, seed)
     save_model(model, model_path(spark, sf_dir))
 
-    run_dir = work_path(spark, sf_dir, "runs", "batch_forecast")
-    score(model, test).write.mode("overwrite").parquet(run_dir)
-    held = spark.read.parquet(run_dir)
+    held = stage(score(model, test), "scored")
     err = rmse(held, "Gallons", "prediction").first()
     if err["rows"] == 0:
         raise EmptySplitError("held-out side is empty: every complete row went to training")
@@ -207,9 +225,8 @@ def heldout_daily_peak(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per held-out day: the largest prediction beside the day's first reading
     (lowest ID), straight from the hourly table."""
     complete = complete_training_rows(read_table(spark, sf_dir, "water_hours"))
-    train, test, _, _ = ordered_split(complete, "ID", HOLDOUT_FRACTION_TRAIN,
-                                      work_path(spark, sf_dir, "runs", "heldout_daily_peak_split"))
-    held = narrow_predictions(score(ensure_model(spark, sf_dir, train), test))
+    train, test, _, _ = ordered_split(complete, "ID", HOLDOUT_FRACTION_TRAIN)
+    held = narrow_predictions(score(fit_tree(train, seed=TREE_SEED), test))
     return daily_peak(held, ["hh", "temperature", "gallons"])
 
 
@@ -217,7 +234,7 @@ def model_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save the trained tree, reload it and count complete rows whose two
     predictions differ."""
     complete = complete_training_rows(read_table(spark, sf_dir, "water_hours"))
-    model, _ = train_heldout(complete, stage_path=work_path(spark, sf_dir, "runs", "model_roundtrip_split"))
+    model, _ = train_heldout(complete)
     path = model_path(spark, sf_dir)
     save_model(model, path)
     reloaded = load_model(spark, path)
@@ -233,10 +250,9 @@ def model_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tree_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every complete hourly row with the saved tree, without retraining.
 
-    The tree is the one the batch forecast saved; it is trained once if the
-    working folder holds none yet.
+    The tree is the one that training saved for the same rows; without one the job fails.
     """
-    model = ensure_model(spark, sf_dir)
+    model = saved_model(spark, sf_dir)
     complete = complete_training_rows(read_table(spark, sf_dir, "water_hours"))
     return narrow_predictions(score(model, complete))
 

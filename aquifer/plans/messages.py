@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aquifer import schemas
 from aquifer.functions.messages import decode_readings, encode_reading, message_number, number_key
 from aquifer.operators.numbering import number_rows
-from aquifer.session import work_path
+from aquifer.session import run_path
 from aquifer.sources.tables import read_table
 
 TOPIC = "hourly-readings"
@@ -68,12 +68,12 @@ def publish_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the hourly table as numbered JSON messages to a topic folder
     (key and value columns), each row exactly once; return the messages."""
     out = publish(read_table(spark, sf_dir, "water_hours"))
-    path = work_path(spark, sf_dir, "topics", TOPIC)
+    path = run_path(spark, sf_dir, TOPIC)
     out.select(
         "key", F.col("value").cast("binary").alias("value"), F.lit(TOPIC).alias("topic"),
         F.lit(0).alias("partition"), (F.col("message_number") - 1).alias("offset"),
         F.current_timestamp().alias("timestamp"),
-    ).write.mode("overwrite").parquet(path)
+    ).write.parquet(path)
     topic = spark.read.parquet(path)
     return topic.select(
         message_number(F.col("key")).alias("message_number"), "key", F.col("value").cast("string").alias("value")

@@ -15,7 +15,7 @@ from aquifer import schemas
 from aquifer.functions.formatting import day_label
 from aquifer.operators.keyed import current_rows, daily_peak, latest_by_key
 from aquifer.operators.metrics import rmse
-from aquifer.session import work_path
+from aquifer.session import state_path
 from aquifer.sources.keyed import KeyedTable, prediction_table
 from aquifer.sources.tables import read_table
 
@@ -28,14 +28,15 @@ _TARGET_SCHEMAS = {HOLDOUT: schemas.PREDICTION_SCHEMA, LIVE: schemas.STREAM_PRED
 
 def replay_table(spark: SparkSession, sf_dir: str, target: str) -> KeyedTable:
     """Keyed table that the write log of ``target`` is replayed into."""
-    path = work_path(spark, sf_dir, "tables", "replayed", target)
+    path = state_path(spark, sf_dir, "forecast_writes", target)
     return prediction_table(spark, path, _TARGET_SCHEMAS[target], WRITE_SEQUENCE).create_if_absent()
 
 
 def apply_write_log(spark: SparkSession, sf_dir: str, writes: DataFrame, target: str) -> KeyedTable:
-    """Upsert the writes of ``target`` into its keyed table, in write_id order."""
+    """Upsert the writes of ``target`` into its keyed table, unless this very log was applied before."""
     table = replay_table(spark, sf_dir, target)
-    table.upsert(writes.filter(F.col("target") == target))
+    if table.is_empty():
+        table.upsert(writes.filter(F.col("target") == target))
     return table
 
 

@@ -2,7 +2,7 @@
 synthetic demand label that turns raw lines into a training table.
 
 Every cell arrives as right-aligned text. A line is *complete* when all 25
-cells, trimmed of spaces, are optionally signed ASCII integers and the day
+cells, trimmed of spaces, are optionally signed ASCII integers of 32 bits and the day
 code names a real calendar day.
 """
 
@@ -21,6 +21,7 @@ from aquifer.functions.parsing import (
     DAY_CODE_PATTERN,
     INTEGER_PATTERN,
     parse_day_code,
+    sql_text,
     trim_spaces,
     utc_midnight,
 )
@@ -31,7 +32,7 @@ from aquifer.operators.numbering import number_rows
 from aquifer.operators.split import EmptySplitError, ordered_split
 from aquifer.operators.stats import mean_stddev, zscore
 from aquifer.plans.hourly import HOLDOUT_FRACTION_TRAIN, TREE_SEED, narrow_predictions
-from aquifer.session import work_path
+from aquifer.session import run_path, stage, work_path
 from aquifer.sources.keyed import metric_table
 from aquifer.sources.tables import read_csv, read_table, write_columnar, write_csv
 
@@ -61,14 +62,14 @@ class NoCompleteLinesError(ValueError):
 
 
 def _integer_sql(c: str) -> str:
-    return f"coalesce(`{c}` RLIKE '{INTEGER_PATTERN}', false)"
+    return f"coalesce(`{c}` RLIKE {sql_text(INTEGER_PATTERN)} AND try_cast(`{c}` AS INT) IS NOT NULL, false)"
 
 
 def _cell_value_sql(c: str) -> str:
     """A trimmed cell converted: the day code to a date, any other cell to int."""
     if c == "YYYYMMDD":
-        return f"CASE WHEN `{c}` RLIKE '{DAY_CODE_PATTERN}' THEN try_to_date(`{c}`, 'yyyyMMdd') END"
-    return f"CASE WHEN `{c}` RLIKE '{INTEGER_PATTERN}' THEN try_cast(`{c}` AS INT) END"
+        return f"CASE WHEN `{c}` RLIKE {sql_text(DAY_CODE_PATTERN)} THEN try_to_date(`{c}`, 'yyyyMMdd') END"
+    return f"CASE WHEN `{c}` RLIKE {sql_text(INTEGER_PATTERN)} THEN try_cast(`{c}` AS INT) END"
 
 
 def trimmed(raw: DataFrame) -> DataFrame:
@@ -176,10 +177,10 @@ def synthetic_demand_label(spark: SparkSession, sf_dir: str, seed: int = LABEL_S
 def prepare_observations(spark: SparkSession, sf_dir: str, seed: int = LABEL_SEED) -> DataFrame:
     """Turn raw lines into the numbered, dated, typed, labelled training table
     and write it as comma-separated text with a header, ID first."""
-    prepared = prepared_table(read_table(spark, sf_dir, "hourly_raw"), seed)
-    _require_lines(prepared)
-    path = work_path(spark, sf_dir, "exports", "prepared_observations")
-    write_csv(prepared, path)
+    raw = read_table(spark, sf_dir, "hourly_raw")
+    _require_lines(complete_lines(raw))
+    path = run_path(spark, sf_dir, "prepared_observations")
+    write_csv(prepared_table(raw, seed), path)
     return read_csv(spark, path, PREPARED_SCHEMA)
 
 
@@ -218,13 +219,10 @@ def prepare_and_forecast(spark: SparkSession, sf_dir: str, seed: int = LABEL_SEE
         "ID", utc_midnight(F.col("YYYYMMDD")).alias("YYYYMMDD"), "HH",
         *[F.col(c).cast("double").alias(c) for c in schemas.FEATURES], "Gallons",
     ).na.drop(how="any")
-    train, test, _, _ = ordered_split(hourly, "ID", fraction,
-                                      work_path(spark, sf_dir, "runs", "prepare_and_forecast_split"))
+    train, test, _, _ = ordered_split(hourly, "ID", fraction)
     model = fit_tree(train, seed=TREE_SEED)
     save_model(model, work_path(spark, sf_dir, "models", "prepared_tree"))
-    run_dir = work_path(spark, sf_dir, "runs", "prepare_and_forecast")
-    score(model, test).write.mode("overwrite").parquet(run_dir)
-    held = spark.read.parquet(run_dir)
+    held = stage(score(model, test), "scored")
     err = rmse(held, "Gallons", "prediction")
     first = err.first()
     if first["rows"] == 0:
@@ -254,7 +252,7 @@ def _day_sql(c: str = "YYYYMMDD") -> str:
 
 
 _COMPLETE_SQL_FILTER = " AND ".join(
-    [f"regexp_full_match({_cell_sql(c)}, '[+-]?[0-9]+')" for c in schemas.RAW_CELLS]
+    [f"({_int_sql(c)}) IS NOT NULL" for c in schemas.RAW_CELLS]
     + [f"({_day_sql()}) IS NOT NULL"]
 )
 _TYPED_SQL = ", ".join(

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +21,8 @@ LAYOUT_VERSION = "v2"
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared working folder of this session.
 
-    Reads ``spark.checkpoint.dir``. When it is unset and Spark runs in local
-    mode, a fresh folder is created and registered as the checkpoint folder;
-    on a cluster an unset value is an error, because a machine-local folder
-    would not be visible to the executors.
+    Reads ``spark.checkpoint.dir``. An unset value is an error, because a
+    folder of this machine would not be visible to the executors.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -34,10 +31,6 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if sc.master.startswith("local"):
-        local = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
-        sc.setCheckpointDir(local)
-        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
     )
@@ -50,10 +43,38 @@ def dataset_tag(source: str) -> str:
 
 
 def work_path(spark: SparkSession, source: str, *parts: str) -> str:
-    """Path of a job artefact (model, table, checkpoint) for one input location."""
+    """Path of a job artefact (dataset, table, rejects) for one input location."""
     return "/".join([shared_dir(spark), _APP_FOLDER, LAYOUT_VERSION, dataset_tag(source), *parts])
 
 
+def run_path(spark: SparkSession, source: str, *parts: str) -> str:
+    """A new path at every call, for data that the result of one run still reads."""
+    return work_path(spark, source, "runs", uuid.uuid4().hex, *parts)
+
+
+def state_path(spark: SparkSession, source: str, table: str, *parts: str, growing: bool = False) -> str:
+    """Path of state derived from one table: it changes when the table's files are replaced.
+
+    A model or table made from other input is therefore never picked up again.
+    With ``growing`` only the oldest file counts, so that a stream whose table
+    gains files goes on from its checkpoint.
+    """
+    return work_path(spark, source, "state", _input_mark(spark, table_path(source, table), growing), *parts)
+
+
+def _input_mark(spark: SparkSession, path: str, oldest_only: bool) -> str:
+    """Short hash of the names, sizes and modification times of the files under ``path``."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return "none"
+    listed, files = fs.listFiles(jpath, True), []
+    while listed.hasNext():
+        status = listed.next()
+        files.append((status.getModificationTime(), status.getPath().getName(), status.getLen()))
+    files.sort()
+    return hashlib.sha1(repr(files[:1] if oldest_only else files).encode()).hexdigest()[:12]
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to a new folder of the shared working folder and read it back.
 

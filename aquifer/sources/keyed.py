@@ -2,65 +2,49 @@
 
 A key can be written many times; the row with the greatest sequence value
 (a write number, or a (time, partition, offset) position) is the current one.
-Keeping the sequence with every stored row makes upserts idempotent: applying
-a write again, or a prefix of the log again, changes nothing.
-
-Tables are parquet folders partitioned by a column derived from the key. An
-upsert reads only the partitions its batch touches (dynamic partition pruning
-of a semi join), merges, and replaces just those partitions with dynamic
-partition overwrite in the same job. Rows of untouched partitions are never
-rewritten, and a replayed batch rewrites nothing. The replacement of several
-partitions is not atomic, and one writer per table is assumed.
+
+An upsert appends the rows of its batch and touches nothing that is stored; a
+read keeps the latest row of each key. A stopped upsert therefore loses no
+stored row, several writers may append at once, and a replayed batch changes no
+result, since its rows carry the sequence values they had before.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aquifer.functions.parsing import utc_day
 from aquifer.operators.keyed import latest_by_key
-from aquifer.session import path_exists, remove_own_path
-
+from aquifer.session import path_exists
 
-def month_of(ts_col: str) -> Callable[[], Column]:
-    """Partition value yyyy-MM (UTC) of a timestamp column of the key."""
-    return lambda: F.date_format(utc_day(F.col(ts_col)), "yyyy-MM")
+_MONTH = "_month"
 
 
-def day_of(ts_col: str) -> Callable[[], Column]:
-    """Partition value yyyy-MM-dd (UTC) of a timestamp column of the key."""
-    return lambda: F.date_format(utc_day(F.col(ts_col)), "yyyy-MM-dd")
+def _month_of(ts_col: str) -> Column:
+    """Month yyyy-MM (UTC) of a timestamp."""
+    return F.date_format(utc_day(F.col(ts_col)), "yyyy-MM")
 
 
 class KeyedTable:
-    """A table of ``schema`` rows keyed by ``key``; later sequence values win."""
+    """A table of ``schema`` rows keyed by ``key``; later sequence values win.
+
+    ``day`` names a timestamp column of the key by whose month the files are partitioned.
+    """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: T.StructType,
-        key: list[str],
-        sequence: list[T.StructField],
-        partition: tuple[str, Callable[[], Column]] | None = None,
+        self, spark: SparkSession, path: str, schema: T.StructType, key: list[str], sequence: list[T.StructField],
+        day: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = key
         self.sequence = sequence
-        self.partition = partition
-        fields = list(schema.fields) + list(sequence)
-        if partition is not None:
-            fields.append(T.StructField(partition[0], T.StringType()))
-        self.stored_schema = T.StructType(fields)
-        # True while the table was created empty by this object and not yet written.
-        self._fresh = False
+        self.day = day
+        partition = [T.StructField(_MONTH, T.StringType())] if day else []
+        self.stored_schema = T.StructType([*schema.fields, *sequence, *partition])
 
     @property
     def columns(self) -> list[str]:
@@ -68,136 +52,49 @@ class KeyedTable:
 
     def create_if_absent(self) -> "KeyedTable":
         """Create the empty table unless it exists; existing rows are kept."""
-        self._create()
+        if not path_exists(self.spark, self.path):
+            self._append(self.spark.createDataFrame([], self.stored_schema))
         return self
 
-    def _create(self) -> bool:
-        """Create the empty table if it is absent; True when it was created now."""
-        if path_exists(self.spark, self.path):
-            return False
-        empty = self.spark.createDataFrame([], self.stored_schema)
-        writer = empty.write.mode("ignore")
-        if self.partition is not None:
-            writer = writer.partitionBy(self.partition[0])
-        writer.parquet(self.path)
-        self._fresh = True
-        return True
-
-    def _replace_partitions(self, rows: DataFrame) -> None:
-        # Dynamic overwrite writes the partitions present in ``rows`` to a
-        # staging folder and swaps them in at job commit, after every task has
-        # read its input, so touched partitions can be read and replaced in one job.
-        part = self.partition[0]
-        (
-            rows.hint("rebalance", part)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(part)
-            .parquet(self.path)
-        )
+    def _append(self, rows: DataFrame) -> None:
+        writer = rows.write.mode("append")
+        (writer.partitionBy(_MONTH) if self.day else writer).parquet(self.path)
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return latest_by_key(stored, self.key, [f.name for f in self.sequence]).select(*self.columns)
 
     def _stored(self) -> DataFrame:
         return self.spark.read.schema(self.stored_schema).parquet(self.path)
 
+    def is_empty(self) -> bool:
+        """True if no row was ever written."""
+        return self._stored().isEmpty()
+
     def read(self) -> DataFrame:
         """Current row of every key, with the table's declared columns."""
-        return self._stored().select(*self.columns)
+        return self._current(self._stored())
 
-    def read_touching(self, keys: DataFrame) -> DataFrame:
-        """Current rows of the partitions that rows of ``keys`` fall in.
+    def read_days(self, days: DataFrame) -> DataFrame:
+        """Current rows of the days in ``days``, read from the months they fall in.
 
-        ``keys`` needs the key columns the partition value derives from; the
-        semi join on the partition column lets dynamic partition pruning skip
-        every other partition, so a small batch never scans the whole table.
+        The months are passed to the scan as literal values, so all others are skipped.
         """
-        stored = self._stored()
-        if self.partition is not None:
-            part, expr = self.partition
-            stored = stored.join(keys.select(expr().alias(part)).distinct(), part, "left_semi")
-        return stored.select(*self.columns)
-
-    def read_with_sequence(self) -> DataFrame:
-        return self._stored().select(*self.columns, *[f.name for f in self.sequence])
-
-    def _conform(self, batch: DataFrame) -> DataFrame:
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        cols += [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.sequence]
-        out = batch.select(*cols)
-        if self.partition is not None:
-            out = out.withColumn(self.partition[0], self.partition[1]())
-        return out
+        months = [row[0] for row in days.select(_month_of(self.day)).distinct().collect()]
+        stored = self._stored().where(F.col(_MONTH).isin(months))
+        return self._current(stored.join(days.select(self.day).distinct(), self.day, "left_semi"))
 
     def upsert(self, batch: DataFrame) -> None:
         """Write ``batch`` by key; within the batch and against stored rows the
-        greatest sequence wins. Measures are narrowed to the declared types.
+        greatest sequence wins. Measures are narrowed to the declared types."""
+        fields = [*self.schema.fields, *self.sequence]
+        rows = batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
+        latest = latest_by_key(rows, self.key, [f.name for f in self.sequence])
+        self._append(latest.withColumn(_MONTH, _month_of(self.day)).hint("rebalance", _MONTH) if self.day else latest)
 
-        Rows whose key already holds an equal or later sequence change nothing
-        and are dropped first, so only partitions with a real change are
-        rewritten and a replayed batch writes nothing at all.
-        """
-        self._create()
-        fresh, self._fresh = self._fresh, False
-        order = [f.name for f in self.sequence]
-        incoming = latest_by_key(self._conform(batch), self.key, order)
-        if fresh and self.partition is not None:
-            # A table created empty in this run holds no rows to merge with.
-            self._replace_partitions(incoming)
-            return
-        stored = self._stored()
-        if self.partition is None:
-            merged = latest_by_key(stored.unionByName(incoming), self.key, order)
-            self._replace_whole(merged)
-            return
-        part = self.partition[0]
-        # Dynamic partition pruning turns the semi joins below into scans of
-        # the touched partitions only.
-        known = stored.join(incoming.select(part).distinct(), part, "left_semi").select(
-            *self.key, F.struct(*order).alias("_stored_seq")
-        )
-        newer = (
-            incoming.join(known, self.key, "left")
-            .filter(F.col("_stored_seq").isNull() | (F.struct(*order) > F.col("_stored_seq")))
-            .drop("_stored_seq")
-        )
-        staged = f"{self.path}_changes/{uuid.uuid4().hex}"
-        newer.write.mode("overwrite").parquet(staged)
-        try:
-            changes = self.spark.read.schema(self.stored_schema).parquet(staged)
-            if changes.isEmpty():
-                return
-            current = stored.join(changes.select(part).distinct(), part, "left_semi")
-            self._replace_partitions(latest_by_key(current.unionByName(changes), self.key, order))
-        finally:
-            remove_own_path(self.spark, staged)
-
-    def _replace_whole(self, merged: DataFrame) -> None:
-        # A whole-table overwrite clears the folder first, so stage the merge.
-        staging = f"{self.path}_staging/{uuid.uuid4().hex}"
-        merged.write.mode("overwrite").parquet(staging)
-        try:
-            staged = self.spark.read.schema(self.stored_schema).parquet(staging)
-            staged.coalesce(1).write.mode("overwrite").parquet(self.path)
-        finally:
-            remove_own_path(self.spark, staging)
-
-
-# Session setting that picks the partition grain of prediction tables.
-PARTITION_SETTING = "spark.aquifer.keyedTable.partition"
-
-
-def prediction_table(spark: SparkSession, path: str, schema: T.StructType,
-                     sequence: list[T.StructField]) -> KeyedTable:
-    """Keyed prediction table: key (yyyymmdd, id), partitioned by the key's
-    month, or by its day when the session sets ``spark.aquifer.keyedTable.partition``
-    to ``day``.
-
-    An upsert rewrites the partitions its batch touches. Month partitions keep
-    the file count low for history-wide loads; day partitions keep a stream
-    batch of recent readings from rewriting a whole month on a large table.
-    """
-    grain = (spark.conf.get(PARTITION_SETTING, "month") or "month").lower()
-    part = ("_day", day_of("yyyymmdd")) if grain == "day" else ("_month", month_of("yyyymmdd"))
-    return KeyedTable(spark, path, schema, ["yyyymmdd", "id"], sequence, part)
+
+def prediction_table(spark: SparkSession, path: str, schema: T.StructType, sequence: list[T.StructField]) -> KeyedTable:
+    """Keyed prediction table with the key (yyyymmdd, id)."""
+    return KeyedTable(spark, path, schema, ["yyyymmdd", "id"], sequence, "yyyymmdd")
 
 
 def metric_table(spark: SparkSession, path: str) -> KeyedTable:

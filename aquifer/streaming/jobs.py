@@ -17,10 +17,10 @@ from pyspark.sql import types as T
 from aquifer import schemas
 from aquifer.models.tree import score
 from aquifer.operators.keyed import daily_peak
-from aquifer.plans.hourly import ensure_model
+from aquifer.plans.hourly import after_training, saved_model
 from aquifer.plans.messages import DECODED_COLUMNS, decoded
-from aquifer.session import table_path, work_path
-from aquifer.sources.keyed import KeyedTable, month_of, prediction_table
+from aquifer.session import stage, state_path, table_path
+from aquifer.sources.keyed import KeyedTable, prediction_table
 from aquifer.streaming.sources import file_stream
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -39,6 +39,11 @@ def _messages(spark: SparkSession, sf_dir: str, source: DataFrame | None = None)
     return file_stream(spark, table_path(sf_dir, "weather_messages"), schemas.MESSAGE_SCHEMA)
 
 
+def _state(spark: SparkSession, sf_dir: str, table: str, *parts: str) -> str:
+    """Path of a stream's sink or checkpoint; a replaced table starts a new one, an added file doesn't."""
+    return state_path(spark, sf_dir, table, *parts, growing=True)
+
+
 def _run(writer, checkpoint: str, trigger: dict | None) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
     if (trigger or AVAILABLE_NOW) == AVAILABLE_NOW:
@@ -71,12 +76,12 @@ def latest_readings_table(spark: SparkSession, sf_dir: str) -> KeyedTable:
             T.StructField("message_number", T.LongType()),
         ]
     )
-    return prediction_table(spark, work_path(spark, sf_dir, "tables", "latest_readings"), schema, MESSAGE_SEQUENCE)
+    return prediction_table(spark, _state(spark, sf_dir, "weather_messages", "tables", "latest_readings"), schema, MESSAGE_SEQUENCE)
 
 
 def live_prediction_table(spark: SparkSession, sf_dir: str) -> KeyedTable:
     return prediction_table(
-        spark, work_path(spark, sf_dir, "tables", "streaming"), schemas.STREAM_PREDICTION_SCHEMA, MESSAGE_SEQUENCE
+        spark, _state(spark, sf_dir, "weather_messages", "tables", "streaming"), schemas.STREAM_PREDICTION_SCHEMA, MESSAGE_SEQUENCE
     )
 
 
@@ -91,11 +96,11 @@ def stream_tap(spark: SparkSession, sf_dir: str, trigger: dict | None = None, co
     printed as it arrives.
     """
     tap = _messages(spark, sf_dir, source).select("partition", "offset", F.col("value").cast("string").alias("text"))
-    out = work_path(spark, sf_dir, "streams", "tap")
+    out = _state(spark, sf_dir, "weather_messages", "streams", "tap")
     if console:
         _run(tap.writeStream.format("console").option("truncate", False),
-             work_path(spark, sf_dir, "checkpoints", "tap_console"), trigger)
-    _to_files(tap, out, work_path(spark, sf_dir, "checkpoints", "tap"), trigger)
+             _state(spark, sf_dir, "weather_messages", "checkpoints", "tap_console"), trigger)
+    _to_files(tap, out, _state(spark, sf_dir, "weather_messages", "checkpoints", "tap"), trigger)
     return spark.read.schema("partition int, offset bigint, text string").parquet(out)
 
 
@@ -103,8 +108,8 @@ def stream_decode(spark: SparkSession, sf_dir: str, trigger: dict | None = None,
                   source: DataFrame | None = None) -> DataFrame:
     """Decode the topic continuously into typed rows, as the batch decoder does."""
     rows = decoded(_messages(spark, sf_dir, source)).select(*DECODED_COLUMNS)
-    out = work_path(spark, sf_dir, "streams", "decoded")
-    _to_files(rows, out, work_path(spark, sf_dir, "checkpoints", "decoded"), trigger)
+    out = _state(spark, sf_dir, "weather_messages", "streams", "decoded")
+    _to_files(rows, out, _state(spark, sf_dir, "weather_messages", "checkpoints", "decoded"), trigger)
     return spark.read.parquet(out).select(*DECODED_COLUMNS)
 
 
@@ -117,9 +122,10 @@ def stream_latest_readings(spark: SparkSession, sf_dir: str, trigger: dict | Non
     Invalid messages are quarantined per batch.
     """
     table = latest_readings_table(spark, sf_dir).create_if_absent()
-    rejects = work_path(spark, sf_dir, "rejects", "latest_readings")
+    rejects = _state(spark, sf_dir, "weather_messages", "rejects", "latest_readings")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(decoded_batch: DataFrame, batch_id: int) -> None:
+        batch = stage(decoded_batch, "batch")
         rows = batch.filter(F.col("valid")).select(
             F.col("YYYYMMDD").alias("yyyymmdd"), F.col("ID").alias("id"), F.col("HH").alias("hh"),
             *schemas.FEATURES, "message_number", "timestamp", "partition", "offset",
@@ -128,21 +134,21 @@ def stream_latest_readings(spark: SparkSession, sf_dir: str, trigger: dict | Non
         _quarantine(batch.filter(~F.col("valid")), rejects, batch_id)
 
     _each_batch(decoded(_messages(spark, sf_dir, source)), apply,
-                work_path(spark, sf_dir, "checkpoints", "latest_readings"), trigger)
+                _state(spark, sf_dir, "weather_messages", "checkpoints", "latest_readings"), trigger)
     return table.read()
 
 
 def stream_score(spark: SparkSession, sf_dir: str, trigger: dict | None = None,
                  source: DataFrame | None = None) -> DataFrame:
     """Score every valid reading message with the saved tree as it arrives."""
-    model = ensure_model(spark, sf_dir)
+    model = saved_model(spark, sf_dir)
     valid = decoded(_messages(spark, sf_dir, source)).filter(F.col("valid"))
     scored = score(model, valid).select(
         "partition", "offset", F.col("ID").alias("id"), F.col("YYYYMMDD").alias("yyyymmdd"),
         F.col("HH").alias("hh"), F.col("T").alias("temperature"), "prediction",
     )
-    out = work_path(spark, sf_dir, "streams", "scored")
-    _to_files(scored, out, work_path(spark, sf_dir, "checkpoints", "scored"), trigger)
+    out = _state(spark, sf_dir, "weather_messages", "streams", "scored")
+    _to_files(scored, out, _state(spark, sf_dir, "weather_messages", "checkpoints", "scored"), trigger)
     return spark.read.parquet(out)
 
 
@@ -150,11 +156,12 @@ def stream_forecast(spark: SparkSession, sf_dir: str, trigger: dict | None = Non
                     source: DataFrame | None = None) -> DataFrame:
     """Score reading messages with the saved tree and keep the latest prediction
     per (day, ID) in the keyed ``streaming`` table; quarantine invalid messages."""
-    model = ensure_model(spark, sf_dir)
+    model = saved_model(spark, sf_dir)
     table = live_prediction_table(spark, sf_dir).create_if_absent()
-    rejects = work_path(spark, sf_dir, "rejects", "stream_forecast")
+    rejects = _state(spark, sf_dir, "weather_messages", "rejects", "stream_forecast")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(decoded_batch: DataFrame, batch_id: int) -> None:
+        batch = stage(decoded_batch, "batch")
         valid = batch.filter(F.col("valid"))
         rows = score(model, valid).select(
             F.col("ID").alias("id"), F.col("YYYYMMDD").alias("yyyymmdd"), F.col("HH").alias("hh"),
@@ -164,7 +171,7 @@ def stream_forecast(spark: SparkSession, sf_dir: str, trigger: dict | None = Non
         _quarantine(batch.filter(~F.col("valid")), rejects, batch_id)
 
     _each_batch(decoded(_messages(spark, sf_dir, source)), apply,
-                work_path(spark, sf_dir, "checkpoints", "stream_forecast"), trigger)
+                _state(spark, sf_dir, "weather_messages", "checkpoints", "stream_forecast"), trigger)
     return table.read()
 
 
@@ -177,7 +184,7 @@ def live_peak_stream(spark: SparkSession, sf_dir: str, trigger: dict | None = No
     updates that day.
     """
     current = prediction_table(
-        spark, work_path(spark, sf_dir, "tables", "live_current"), schemas.STREAM_PREDICTION_SCHEMA,
+        spark, _state(spark, sf_dir, "forecast_writes", "tables", "live_current"), schemas.STREAM_PREDICTION_SCHEMA,
         [T.StructField("write_id", T.LongType())],
     ).create_if_absent()
     report_schema = T.StructType(
@@ -190,17 +197,26 @@ def live_peak_stream(spark: SparkSession, sf_dir: str, trigger: dict | None = No
         ]
     )
     report = KeyedTable(
-        spark, work_path(spark, sf_dir, "tables", "live_peaks"), report_schema, ["yyyymmdd"],
-        [T.StructField("batch", T.LongType())], ("_month", month_of("yyyymmdd")),
+        spark, _state(spark, sf_dir, "forecast_writes", "tables", "live_peaks"), report_schema, ["yyyymmdd"],
+        [T.StructField("batch", T.LongType())], "yyyymmdd",
     ).create_if_absent()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         current.upsert(batch)
         touched = batch.select("yyyymmdd").distinct()
-        days = current.read_touching(touched).join(touched, "yyyymmdd", "left_semi")
-        report.upsert(daily_peak(days, ["hh", "temperature"]).withColumn("batch", F.lit(batch_id)))
+        report.upsert(daily_peak(current.read_days(touched), ["hh", "temperature"]).withColumn("batch", F.lit(batch_id)))
 
     writes = file_stream(spark, table_path(sf_dir, "forecast_writes"), schemas.WRITE_LOG_SCHEMA)
     live = writes.filter(F.col("target") == "streaming")
-    _each_batch(live, apply, work_path(spark, sf_dir, "checkpoints", "live_peaks"), trigger)
+    _each_batch(live, apply, _state(spark, sf_dir, "forecast_writes", "checkpoints", "live_peaks"), trigger)
     return report.read()
+
+
+def train_and_stream_score(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train the tree if none is saved for these tables, then run :func:`stream_score`."""
+    return after_training(stream_score, spark, sf_dir)
+
+
+def train_and_stream_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train the tree if none is saved for these tables, then run :func:`stream_forecast`."""
+    return after_training(stream_forecast, spark, sf_dir)

@@ -45,8 +45,8 @@ def test_batch_forecast_laws(spark):
     base = np.sqrt(np.mean([(r.gallons - mean) ** 2 for r in rows]))
     assert err < base
     # The saved model scores every complete row; held-out ids get the same prediction.
-    scored = {r.id: r.prediction for r in hourly.tree_score(spark, sf).collect()}
-    assert hourly.tree_score(spark, sf).count() == complete.count()
+    scored = {r.id: r.prediction for r in hourly.train_and_score(spark, sf).collect()}
+    assert hourly.train_and_score(spark, sf).count() == complete.count()
     assert all(scored[r.id] == r.prediction for r in rows)
     # The held-out peak report agrees with the stored predictions.
     peaks = {r.yyyymmdd: r.prediction for r in hourly.heldout_daily_peak(spark, sf).collect()}
@@ -103,9 +103,9 @@ def test_income_classifier_laws(spark):
 
 def test_tree_rules_reproduce_predictions(spark):
     sf = _sf("sf0.001")
-    rules = {r.node: r for r in hourly.tree_rules(spark, sf).collect()}
+    rules = {r.node: r for r in hourly.train_and_explain(spark, sf).collect()}
     assert rules[1].depth == 0 and max(r.depth for r in rules.values()) <= 5
-    scored = hourly.tree_score(spark, sf).limit(200).collect()
+    scored = hourly.train_and_score(spark, sf).limit(200).collect()
     hours = {r.ID: r for r in hourly.drop_incomplete(spark, sf).collect()}
     for row in scored:
         features = hours[row.id]

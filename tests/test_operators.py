@@ -12,7 +12,7 @@ from aquifer.operators import split as split_mod
 from aquifer.operators.keyed import daily_peak, latest_by_key
 from aquifer.operators.metrics import curve_areas, rmse
 from aquifer.operators.numbering import collapse_copies, expand_copies, number_distinct, number_rows
-from aquifer.operators.split import EmptySplitError, first_rows, ordered_split
+from aquifer.operators.split import EmptySplitError, first_rows, ordered_split, sort_rows
 from aquifer.sources.keyed import prediction_table
 from pyspark.sql import types as T
 
@@ -55,13 +55,15 @@ def test_ordered_split_fails_when_training_is_empty(spark):
         ordered_split(df, "ID", 0.9)
 
 
-def test_first_rows_top_k_and_numbered_paths_agree(spark, monkeypatch):
+def test_first_rows_are_the_smallest_keys_in_order(spark):
     df = _hot_key_rows(spark)
-    small = [tuple(r) for r in first_rows(df, "k", 320).collect()]
-    monkeypatch.setattr(split_mod, "TOP_K_LIMIT", 10)
-    large = [tuple(r) for r in first_rows(df, "k", 320).collect()]
-    assert [r[0] for r in small] == [r[0] for r in large]
-    assert sorted(small) == sorted(large)
+    keys = sorted((r[0] for r in df.select("k").collect()), key=lambda k: (k is not None, k))
+    assert [r.k for r in first_rows(df, "k", 320).collect()] == keys[:320]
+
+
+def test_sorted_rows_come_in_key_order(spark):
+    rows = [r.k for r in sort_rows(_hot_key_rows(spark), "k").collect()]
+    assert rows == sorted(rows, key=lambda k: (k is not None, k))
 
 
 def test_latest_by_key_keeps_nulls_of_latest_write(spark):
@@ -100,11 +102,11 @@ def test_rmse_and_curve_areas(spark):
     assert rmse(df, "label", "prediction").first()["rmse"] == pytest.approx(1.581139, abs=1e-6)
     scores = spark.createDataFrame([(0.9, 1), (0.9, 0), (0.7, 1), (0.4, 0), (0.3, 1), (0.1, 0)],
                                    "score double, label int")
-    roc, pr = curve_areas(scores, "score", "label")
+    _, _, _, roc, pr = curve_areas(scores, ["score"], "label").first()
     assert roc == pytest.approx(0.611111, abs=1e-6)
     assert pr == pytest.approx(0.544444, abs=1e-6)
     single = spark.createDataFrame([(0.5, 1)], "score double, label int")
-    assert curve_areas(single, "score", "label") == (None, None)
+    assert curve_areas(single, ["score"], "label").first()[3:] == (None, None)
 
 
 def test_hash_split_is_stable(spark):

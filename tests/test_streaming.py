@@ -8,6 +8,7 @@ import shutil
 import pyarrow.parquet as pq
 
 from aquifer.plans import messages, predictions
+from aquifer.plans.hourly import after_training, saved_model
 from aquifer.streaming import jobs
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import data_root
@@ -66,12 +67,11 @@ def test_live_peaks_equal_batch_peaks(spark):
 
 def test_stream_score_equals_batch_scoring(spark):
     sf = os.path.join(data_root(), "sf0.001")
-    streamed = {(r.partition, r.offset): r.prediction for r in jobs.stream_score(spark, sf).collect()}
+    streamed = {(r.partition, r.offset): r.prediction for r in jobs.train_and_stream_score(spark, sf).collect()}
     from aquifer.models.tree import score
-    from aquifer.plans.hourly import ensure_model
 
     decoded = messages.decoded(spark.read.parquet(os.path.join(sf, "weather_messages.parquet"))).filter("valid")
-    batch = {(r.partition, r.offset): r.prediction for r in score(ensure_model(spark, sf), decoded).collect()}
+    batch = {(r.partition, r.offset): r.prediction for r in score(after_training(saved_model, spark, sf), decoded).collect()}
     assert streamed == batch
     forecast = {(r.yyyymmdd, r.id) for r in jobs.stream_forecast(spark, sf).collect()}
     keys = {(r.YYYYMMDD, r.ID) for r in decoded.collect()}
@@ -87,12 +87,12 @@ def test_stream_forecast_survives_restart(spark, scratch_dir):
     shutil.copy(os.path.join(data_root(), "sf0.001", "water_hours.parquet"), tables)
     pieces = _split_topic(staging, 3)
     shutil.copy(pieces[0], topic)
-    jobs.stream_forecast(spark, tables)
+    after_training(jobs.stream_forecast, spark, tables)
     for p in pieces[1:]:
         shutil.copy(p, topic)
         jobs.stream_forecast(spark, tables)
     resumed = rows_of(jobs.stream_forecast(spark, tables))
-    once = rows_of(jobs.stream_forecast(spark, os.path.join(data_root(), "sf0.001")))
+    once = rows_of(jobs.train_and_stream_forecast(spark, os.path.join(data_root(), "sf0.001")))
     assert_same_rows(resumed, once)
 
 
