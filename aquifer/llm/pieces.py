@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 import os
 import re
-from functools import cache, lru_cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,9 @@ from aquifer.session import table_path
 MARK = "\u2581"
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _USER, _BYTE = 1, 2, 4, 6
+#: Pairs of pieces, and pieces, whose merging a worker remembers.
+_REMEMBERED = 1 << 17
+_DECODED = "doc_id long, piece_ids array<int>, text string"
 _RUN = re.compile(f"({MARK}*)([^{MARK}]*)")
 
 
@@ -60,8 +63,8 @@ class PieceModel:
             for character in reversed(piece):
                 node = node.setdefault(character, {})
             node[""] = piece
-        self.joins = cache(self._joins)
-        self.edges = cache(self._edges)
+        self.joins = lru_cache(_REMEMBERED)(self._joins)
+        self.edges = lru_cache(_REMEMBERED)(self._edges)
         content_of = {**{i: p.replace(MARK, " ").encode() for p, i in self.ids.items()},
                       **{i: bytes([b]) for b, i in self.bytes.items()}, self.unknown: " \u2047 ".encode()}
         self.contents = [content_of.get(i, b"") for i in range(len(model.pieces))]
@@ -209,7 +212,7 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     rows = encoded.select("doc_id", "piece_ids")
     return rows.mapInArrow(
         lambda batches: (_decode(part, shared) for batch in batches for part in _parts(batch)),
-        "doc_id long, piece_ids array<int>, text string",
+        _DECODED,
     )
 
 
@@ -258,4 +261,7 @@ def pieces_of(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     """
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    return decode_documents(encode_documents(documents, model), model)
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    # One pass for both, so that a task needs one Python worker and one copy of the model.
+    return map_slices(rows, lambda part: _decode(_encode(part, shared), shared), _DECODED)

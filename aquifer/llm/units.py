@@ -14,7 +14,7 @@ import numpy as np
 from aquifer.llm.texts import hash_spans
 
 #: Distinct parts that a worker remembers; beyond that it starts afresh.
-MOST_PARTS = 2_000_000
+MOST_PARTS = 700_000
 
 
 class PartEncoder:
