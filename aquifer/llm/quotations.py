@@ -69,19 +69,21 @@ def thread_places(links: DataFrame) -> DataFrame:
     Every pass doubles the distance that a reply looks back, so a chain of n
     replies takes about log2(n) passes.
     """
-    current = stage(links.withColumns({"thread": F.col("reply_to"), "depth": F.lit(1).cast("long")}), "threads")
-    while True:
+    current = stage(
+        links.withColumns({"thread": F.col("reply_to"), "depth": F.lit(1).cast("long"), "open": F.lit(True)}), "threads"
+    )
+    while not current.where("open").isEmpty():
         above = current.select(
-            "conv_id", F.col("turn").alias("thread"), F.col("thread").alias("next_thread"), F.col("depth").alias("more")
+            "conv_id", F.col("turn").alias("thread"), F.col("thread").alias("next_thread"), F.col("depth").alias("more"),
+            F.col("open").alias("still_open"),
         )
-        moved = current.join(above, ["conv_id", "thread"], "left").select(
+        # Only replies whose thread may go further back are looked up again.
+        moved = current.where("open").join(above, ["conv_id", "thread"], "left").select(
             "conv_id", "turn", "reply_to", F.coalesce("next_thread", "thread").alias("thread"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("more").isNotNull().alias("moved"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("still_open", F.lit(False)).alias("open"),
         )
-        staged = stage(moved, "threads")
-        current = staged.drop("moved")
-        if staged.where("moved").isEmpty():
-            return current
+        current = stage(current.where("not open").unionByName(moved), "threads")
+    return current.drop("open")
 
 
 def reply_ordered(messages: DataFrame) -> DataFrame:
