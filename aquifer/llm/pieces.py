@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquifer.llm.texts import WHITE_SPACE, map_slices, utf8
+from aquifer.llm.texts import WHITE_SPACE, kept_in_worker, map_slices, utf8
 from aquifer.llm.units import PartEncoder, ranges
 from aquifer.session import table_path
 
@@ -185,7 +185,7 @@ class PieceModel:
         known = ((self.scores.get(a + b), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
         return min(((-score, k) for score, k in known if score is not None), default=None)
 
-@lru_cache(maxsize=1)
+@kept_in_worker
 def _loaded(content: bytes) -> tuple[PieceModel, PartEncoder, np.ndarray, np.ndarray]:
     """This worker's model, its encoder, and the bytes that each id stands for."""
     model = PieceModel(content)

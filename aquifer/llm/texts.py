@@ -7,8 +7,9 @@ hashed together with a handful of numpy passes instead of a loop over words.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,9 @@ PUNCTUATION = ~_ALNUM
 EXACT = np.arange(1, 257, dtype=np.uint64)
 _FOLDED = np.array([(b + 32 if 65 <= b <= 90 else b) + 1 for b in range(256)], dtype=np.uint64)
 
+#: What operators keep in this worker between tasks, by module.
+_kept: dict[str, Callable] = {}
+
 
 class Words(NamedTuple):
     """Words of a slice: hash, first byte and end of each, and each text's range of words."""
@@ -39,12 +43,33 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+def kept_in_worker(build: Callable) -> Callable:
+    """Remember the last result of ``build`` until an operator of another module runs in this worker."""
+    _kept[build.__module__] = remembered = lru_cache(maxsize=1)(build)
+    return remembered
+
+
+def make_room(module: str) -> None:
+    """Give back the memory that operators of other modules keep.
+
+    Spark hands a Python worker from job to job, so what a finished one
+    remembers would take room from the next.
+    """
+    left = [kept for owner, kept in _kept.items() if owner != module and kept.cache_info().currsize]
+    for kept in left:
+        kept.cache_clear()
+    if left:
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
+
 def map_slices(
     df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | object
 ) -> DataFrame:
     """Apply ``work`` to slices of ``df`` that hold a few megabytes of the column ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room(work.__module__)
         for batch in batches:
             for part in slices(batch):
                 yield work(part)

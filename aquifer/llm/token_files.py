@@ -13,7 +13,6 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aquifer.llm.simple8b import COUNTS, pack, unpack
-from aquifer.llm.texts import map_slices, slices, utf8
+from aquifer.llm.texts import kept_in_worker, map_slices, slices, utf8
 from aquifer.llm.units import PartEncoder
 from aquifer.session import table_path, work_path
 
@@ -99,7 +98,7 @@ def token_positions(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-@lru_cache(maxsize=1)
+@kept_in_worker
 def _encoder(tokenizer_json: str) -> tuple[PartEncoder, list[str]]:
     """This worker's encoder, and the strings that stand for single tokens anywhere in a text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"

@@ -229,3 +229,23 @@ def test_quotes_put_replies_after_what_they_answer(spark):
         (1, 0, 0, 0, None), (1, 0, 1, 2, 0), (1, 0, 2, 3, 2), (1, 1, 0, 1, None), (1, 1, 1, 4, 1), (2, 0, 0, 0, None),
     ]
     assert [r.text for r in found][1:3] == ["Under the mat.", "Thanks!"]
+
+
+def test_reused_worker_drops_what_other_operators_keep(monkeypatch):
+    from aquifer.llm import texts
+
+    monkeypatch.setattr(texts, "_kept", {})
+    built = []
+
+    def build(key):
+        built.append(key)
+        return [key]
+
+    remembered = texts.kept_in_worker(build)
+    remembered("a")
+    texts.make_room(build.__module__)
+    remembered("a")
+    assert built == ["a"]
+    texts.make_room("another operator")
+    remembered("a")
+    assert built == ["a", "a"]
