@@ -13,20 +13,21 @@ import time
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aquifer import schemas
 from aquifer.functions.formatting import run_stamp
+from aquifer.functions.parsing import utc_day
 from aquifer.models.tree import fit_tree, load_model, save_model, score, tree_nodes
 from aquifer.operators.keyed import current_rows, daily_peak
 from aquifer.operators.metrics import rmse
-from aquifer.operators.numbering import collapse_copies, replicate_copies
+from aquifer.operators.numbering import collapse_copies, number_file_rows, replicate_copies
 from aquifer.operators.split import EmptySplitError, first_rows, ordered_split, sort_rows
 from aquifer.session import path_exists, run_path, stage, state_path, work_path
 from aquifer.sources.keyed import metric_table, prediction_table
-from aquifer.sources.tables import read_columnar, read_table, write_columnar
+from aquifer.sources.tables import normalize_headers, read_columnar, read_csv_text, read_table, write_columnar
 
 log = logging.getLogger(__name__)
 
@@ -317,6 +318,62 @@ def feature_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return one_row.select(F.inline(F.array(*entries)))
 
 
+def merge_use_file(spark: SparkSession, weather_path: str, use_path: str, null_text: str = "null") -> DataFrame:
+    """Put a weather file and a separately delivered water-use file side by side by row position.
+
+    Headers may be padded or hyphenated. A missing value is written as ``null_text``,
+    since a line without any text would not count as a row.
+    """
+    weather, use = (
+        normalize_headers(number_file_rows(read_csv_text(spark, path, null_text))) for path in (weather_path, use_path)
+    )
+    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.HOURLY_SCHEMA.fields]
+    return weather.join(use, "position", "full").select("position", *typed)
+
+
+def late_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Readings that entered the file behind later hours of their own station, with how far behind.
+
+    A reading is compared with the later ones of its month and with the lowest ID
+    of all later months, so a station that holds much of the file is spread over tasks.
+    """
+    readings = read_table(spark, sf_dir, "water_hours").select("ID", "STN", "YYYYMMDD", "HH").distinct()
+    readings = readings.withColumn("month", F.date_trunc("month", "YYYYMMDD"))
+    later_hours = (
+        Window.partitionBy("STN", "month").orderBy(-(F.unix_seconds("YYYYMMDD") * 100 + F.col("HH")))
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    later_months = Window.partitionBy("STN").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
+    months = readings.groupBy("STN", "month").agg(F.min("ID").alias("lowest"))
+    months = months.select("STN", "month", F.min("lowest").over(later_months).alias("in_later_months"))
+    compared = readings.withColumn("in_month", F.min("ID").over(later_hours)).join(months, ["STN", "month"])
+    behind = F.col("ID") - F.least("in_month", "in_later_months")
+    return compared.select("ID", "STN", "YYYYMMDD", "HH", behind.alias("behind")).where("behind > 0")
+
+
+def yearly_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Test the forecast year by year: a tree fitted on all earlier years against that year's distinct rows.
+
+    Each year's error stands beside that of a constant forecast, the mean use of
+    the training rows. The first year has nothing to learn from and is left out.
+    """
+    complete = complete_training_rows(read_table(spark, sf_dir, "water_hours"))
+    complete = stage(complete.withColumn("year", F.year(utc_day(F.col("YYYYMMDD")))), "complete")
+    years = sorted(row["year"] for row in complete.select("year").distinct().collect())
+    results = []
+    for year in years[1:]:
+        train = complete.where(F.col("year") < year)
+        known = train.agg(F.count(F.lit(1)).alias("rows"), F.avg("Gallons").alias("mean")).first()
+        held = score(fit_tree(train, seed=TREE_SEED), complete.where(F.col("year") == year).distinct())
+        tree_error, constant_error = F.col("Gallons") - F.col("prediction"), F.col("Gallons") - known["mean"]
+        tested = held.agg(
+            F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(tree_error * tree_error)).alias("rmse"),
+            F.sqrt(F.avg(constant_error * constant_error)).alias("baseline_rmse"),
+        ).first()
+        results.append((year, known["rows"], *tested))
+    return spark.createDataFrame(results, "year int, train_rows bigint, test_rows bigint, rmse double, baseline_rmse double")
+
+
 # ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 _COMPLETE_FILTER = " AND ".join(
@@ -388,3 +445,25 @@ FROM (SELECT {c}, CASE WHEN lower(CAST({c} AS VARCHAR)) IN ('nan', '-nan') THEN
       FROM water_hours)"""
     for i, c in enumerate([*schemas.FEATURES, schemas.LABEL], start=1)
 )
+
+LATE_ROWS_SQL = """
+WITH readings AS (SELECT DISTINCT ID, STN, YYYYMMDD, HH FROM water_hours),
+compared AS (
+  SELECT *, min(ID) OVER (
+    PARTITION BY STN ORDER BY epoch(YYYYMMDD) * 100 + HH RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING
+  ) AS lowest FROM readings
+)
+SELECT ID, STN, YYYYMMDD, HH, ID - lowest AS behind FROM compared WHERE ID > lowest
+"""
+
+BACKTEST_BASELINE_SQL = f"""
+WITH complete AS (SELECT *, CAST(year(YYYYMMDD AT TIME ZONE 'UTC') AS INTEGER) AS y FROM ({COMPLETE_ROWS_SQL})),
+held AS (SELECT DISTINCT * FROM complete),
+known AS (
+  SELECT years.y, count(*) AS train_rows, avg(c.Gallons) AS mean
+  FROM (SELECT DISTINCT y FROM complete) years JOIN complete c ON c.y < years.y GROUP BY years.y
+)
+SELECT h.y AS year, any_value(k.train_rows) AS train_rows, count(*) AS test_rows,
+       sqrt(avg(power(h.Gallons - k.mean, 2))) AS baseline_rmse
+FROM held h JOIN known k ON h.y = k.y GROUP BY h.y
+"""

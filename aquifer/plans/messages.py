@@ -29,9 +29,12 @@ def decoded(messages: DataFrame) -> DataFrame:
     return decode_readings(base, "value")
 
 
-def publish(hourly: DataFrame) -> DataFrame:
-    """One message per hourly row, numbered 1, 2, ... in ascending ID order."""
-    numbered = number_rows(hourly, ["ID"], id_col="message_number", start=1)
+def publish(hourly: DataFrame, unique: bool = False) -> DataFrame:
+    """One message per hourly row, numbered 1, 2, ... in ascending ID order.
+
+    With ``unique`` the caller promises that no ID repeats.
+    """
+    numbered = number_rows(hourly, ["ID"], id_col="message_number", start=1, unique=unique)
     return numbered.select(
         "message_number",
         number_key(F.col("message_number")).alias("key"),
@@ -39,6 +42,15 @@ def publish(hourly: DataFrame) -> DataFrame:
     )
 
 
+def write_topic(published: DataFrame, path: str) -> None:
+    """Write published messages to a topic folder with the columns of Spark's Kafka source."""
+    published.select(
+        "key", F.col("value").cast("binary").alias("value"), F.lit(TOPIC).alias("topic"),
+        F.lit(0).alias("partition"), (F.col("message_number") - 1).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+    ).write.mode("overwrite").parquet(path)
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -67,13 +79,8 @@ def message_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
 def publish_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the hourly table as numbered JSON messages to a topic folder
     (key and value columns), each row exactly once; return the messages."""
-    out = publish(read_table(spark, sf_dir, "water_hours"))
     path = run_path(spark, sf_dir, TOPIC)
-    out.select(
-        "key", F.col("value").cast("binary").alias("value"), F.lit(TOPIC).alias("topic"),
-        F.lit(0).alias("partition"), (F.col("message_number") - 1).alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-    ).write.parquet(path)
+    write_topic(publish(read_table(spark, sf_dir, "water_hours")), path)
     topic = spark.read.parquet(path)
     return topic.select(
         message_number(F.col("key")).alias("message_number"), "key", F.col("value").cast("string").alias("value")
@@ -204,3 +211,8 @@ SELECT partition, coalesce(reason, 'valid') AS status, count(*) AS messages,
        max("offset") AS last_offset
 FROM ({DECODED_MESSAGES_SQL}) GROUP BY partition, coalesce(reason, 'valid')
 """
+
+REJECTS_BY_INTERVAL_SQL = f"""
+SELECT to_timestamp(floor(epoch_us(timestamp) / 2000000.0) * 2) AS batch_start, reason, count(*) AS messages
+FROM ({DECODED_MESSAGES_SQL}) WHERE NOT valid GROUP BY ALL
+"""

@@ -7,7 +7,7 @@ only those rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -111,6 +111,38 @@ def rmse_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return latest_by_key(runs.select("date", "run_id", "rmse"), ["date"], ["run_id"]).select("date", "rmse")
 
 
+def rmse_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per run minute, the hold-out error and its change against the run before, to flag a model that gets worse.
+
+    Runs are compared within their month; the first run of a month is compared
+    with the last one of the latest month before it, so no task orders the whole history.
+    """
+    runs = rmse_history(spark, sf_dir).withColumn("month", F.substring("date", 1, 5))
+    months = runs.groupBy("month").agg(F.max_by("rmse", "date").alias("last_rmse"))
+    months = months.select("month", F.lag("last_rmse").over(Window.orderBy("month")).alias("month_before"))
+    before = F.lag("rmse").over(Window.partitionBy("month").orderBy("date"))
+    compared = runs.withColumn("before", before).join(months, "month")
+    previous = F.coalesce("before", "month_before")
+    return compared.select(
+        "date", "rmse", previous.alias("previous_rmse"), (F.col("rmse").cast("double") - previous.cast("double")).alias("change")
+    )
+
+
+def live_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per day, the error of the streamed predictions once the actual use of their readings is known.
+
+    Every current live prediction counts; those whose reading has no use yet are not matched.
+    """
+    current = live_current(read_table(spark, sf_dir, "forecast_writes")).select("yyyymmdd", "id", "prediction")
+    hourly = read_table(spark, sf_dir, "water_hours").where(F.col("Gallons").isNotNull() & ~F.isnan("Gallons"))
+    # Rows with equal ID are copies.
+    actual = hourly.select(F.col("YYYYMMDD").alias("yyyymmdd"), F.col("ID").alias("id"), "Gallons").distinct()
+    error = F.col("Gallons") - F.col("prediction").cast("double")
+    return current.join(actual, ["yyyymmdd", "id"], "left").groupBy("yyyymmdd").agg(
+        F.count(F.lit(1)).alias("predictions"), F.count("Gallons").alias("matched"), F.sqrt(F.avg(error * error)).alias("rmse")
+    )
+
+
 def peak_series(current: DataFrame, series: str, with_gallons: bool) -> DataFrame:
     """Chart series of one keyed table: per day, peak prediction beside the
     day's first reading, labelled MM/dd/yyyy."""
@@ -202,3 +234,21 @@ SELECT * FROM (
   FROM ({_current_sql(LIVE)}) GROUP BY yyyymmdd
 ) ORDER BY series, id
 """
+
+RMSE_CHANGES_SQL = f"""
+SELECT date, rmse, lag(rmse) OVER (ORDER BY date) AS previous_rmse,
+       CAST(rmse AS DOUBLE) - CAST(lag(rmse) OVER (ORDER BY date) AS DOUBLE) AS change
+FROM ({LATEST_RMSE_PER_MINUTE_SQL})
+"""
+
+LIVE_ERROR_BY_DAY_SQL = f"""
+WITH actual AS (
+  SELECT DISTINCT ON (ID) ID, YYYYMMDD AS day,
+         CASE WHEN lower(CAST(Gallons AS VARCHAR)) NOT IN ('nan', '-nan') THEN Gallons END AS used
+  FROM water_hours
+)
+SELECT c.yyyymmdd, count(*) AS predictions, count(used) AS matched,
+       sqrt(avg(power(used - CAST(c.prediction AS DOUBLE), 2))) AS rmse
+FROM ({_current_sql(LIVE)}) c LEFT JOIN actual a ON a.ID = c.id AND a.day = c.yyyymmdd
+GROUP BY c.yyyymmdd
+"""

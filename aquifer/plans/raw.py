@@ -99,6 +99,14 @@ def numbered_complete(raw: DataFrame) -> DataFrame:
     return number_rows(complete_lines(raw), ["line_no"], id_col="ID", unique=True)
 
 
+def numbered_readings(raw: DataFrame) -> DataFrame:
+    """Numbered complete lines with the key and feature columns and types of the hourly table."""
+    typed = numbered_complete(raw).selectExpr("ID", *typed_cells())
+    return typed.select(
+        "ID", utc_midnight(F.col("YYYYMMDD")).alias("YYYYMMDD"), "HH", *[F.col(c).cast("double").alias(c) for c in schemas.FEATURES]
+    )
+
+
 def prepared_table(raw: DataFrame, seed: int = LABEL_SEED) -> DataFrame:
     """Numbered, dated, typed complete lines with the synthetic ``Gallons`` label."""
     numbered = numbered_complete(raw)

@@ -67,6 +67,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
+def read_csv_text(spark: SparkSession, path: str, null_text: str = "") -> DataFrame:
+    """Read comma-separated text with a header, every value as trimmed text; ``null_text`` stands for null."""
+    reader = spark.read.option("header", True).option("nullValue", null_text)
+    return reader.option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True).csv(path)
+
+
 class ColumnNameCollisionError(ValueError):
     """Two columns would get the same name after normalisation."""
 

@@ -3,13 +3,16 @@
 Each job runs its query with ``trigger(availableNow=True)`` by default, which
 processes everything available and stops; pass another trigger (for example
 ``{"processingTime": "2 seconds"}``) to keep it running. The returned frame is
-the sink's content after the run.
+the sink's content after the run. A query that keeps running is found in
+``spark.streams.active`` under the last part of its checkpoint's path, to wait for it or stop it.
 """
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,12 +21,16 @@ from aquifer import schemas
 from aquifer.models.tree import score
 from aquifer.operators.keyed import daily_peak
 from aquifer.plans.hourly import after_training, saved_model
-from aquifer.plans.messages import DECODED_COLUMNS, decoded
-from aquifer.session import stage, state_path, table_path
+from aquifer.plans.messages import DECODED_COLUMNS, TOPIC, decoded, publish, write_topic
+from aquifer.plans.predictions import peak_series
+from aquifer.plans.raw import numbered_readings
+from aquifer.session import path_exists, stage, state_path, table_path
 from aquifer.sources.keyed import KeyedTable, prediction_table
+from aquifer.sources.tables import read_table
 from aquifer.streaming.sources import file_stream
 
 AVAILABLE_NOW = {"availableNow": True}
+SCORING_INTERVAL = "2 seconds"
 MESSAGE_SEQUENCE = [
     T.StructField("timestamp", T.TimestampType()),
     T.StructField("partition", T.IntegerType()),
@@ -45,7 +52,8 @@ def _state(spark: SparkSession, sf_dir: str, table: str, *parts: str) -> str:
 
 
 def _run(writer, checkpoint: str, trigger: dict | None) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start()
+    named = writer.queryName(posixpath.basename(checkpoint)).option("checkpointLocation", checkpoint)
+    query = named.trigger(**(trigger or AVAILABLE_NOW)).start()
     if (trigger or AVAILABLE_NOW) == AVAILABLE_NOW:
         query.awaitTermination()
 
@@ -138,6 +146,31 @@ def stream_latest_readings(spark: SparkSession, sf_dir: str, trigger: dict | Non
     return table.read()
 
 
+def stream_rejects_summary(spark: SparkSession, sf_dir: str, trigger: dict | None = None,
+                           source: DataFrame | None = None) -> DataFrame:
+    """Count the messages that can't be scored, per two seconds of send time and reason.
+
+    Each stream batch stores its own counts under its number, which a replayed
+    batch repeats unchanged; a late message adds to the interval it was sent in.
+    """
+    schema = T.StructType([
+        T.StructField("batch_start", T.TimestampType()), T.StructField("reason", T.StringType()), T.StructField("messages", T.LongType()),
+    ])
+    counts = KeyedTable(
+        spark, _state(spark, sf_dir, "weather_messages", "tables", "rejects_summary"), schema,
+        ["batch_start", "reason", "batch"], [T.StructField("batch", T.LongType())],
+    ).create_if_absent()
+
+    def apply(rejects: DataFrame, batch_id: int) -> None:
+        interval = F.window("timestamp", SCORING_INTERVAL)["start"].alias("batch_start")
+        found = rejects.select(interval, "reason").groupBy("batch_start", "reason").agg(F.count(F.lit(1)).alias("messages"))
+        counts.upsert(found.withColumn("batch", F.lit(batch_id)))
+
+    _each_batch(decoded(_messages(spark, sf_dir, source)).where(~F.col("valid")), apply,
+                _state(spark, sf_dir, "weather_messages", "checkpoints", "rejects_summary"), trigger)
+    return counts.read().groupBy("batch_start", "reason").agg(F.sum("messages").alias("messages"))
+
+
 def stream_score(spark: SparkSession, sf_dir: str, trigger: dict | None = None,
                  source: DataFrame | None = None) -> DataFrame:
     """Score every valid reading message with the saved tree as it arrives."""
@@ -156,9 +189,16 @@ def stream_forecast(spark: SparkSession, sf_dir: str, trigger: dict | None = Non
                     source: DataFrame | None = None) -> DataFrame:
     """Score reading messages with the saved tree and keep the latest prediction
     per (day, ID) in the keyed ``streaming`` table; quarantine invalid messages."""
-    model = saved_model(spark, sf_dir)
     table = live_prediction_table(spark, sf_dir).create_if_absent()
-    rejects = _state(spark, sf_dir, "weather_messages", "rejects", "stream_forecast")
+    _keep_forecasts(saved_model(spark, sf_dir), _messages(spark, sf_dir, source), table,
+                    _state(spark, sf_dir, "weather_messages", "rejects", "stream_forecast"),
+                    _state(spark, sf_dir, "weather_messages", "checkpoints", "stream_forecast"), trigger)
+    return table.read()
+
+
+def _keep_forecasts(model: PipelineModel, messages: DataFrame, table: KeyedTable, rejects: str, checkpoint: str,
+                    trigger: dict | None) -> None:
+    """Upsert the prediction of every valid message into ``table`` and quarantine the others."""
 
     def apply(decoded_batch: DataFrame, batch_id: int) -> None:
         batch = stage(decoded_batch, "batch")
@@ -170,9 +210,26 @@ def stream_forecast(spark: SparkSession, sf_dir: str, trigger: dict | None = Non
         table.upsert(rows)
         _quarantine(batch.filter(~F.col("valid")), rejects, batch_id)
 
-    _each_batch(decoded(_messages(spark, sf_dir, source)), apply,
-                _state(spark, sf_dir, "weather_messages", "checkpoints", "stream_forecast"), trigger)
-    return table.read()
+    _each_batch(decoded(messages), apply, checkpoint, trigger)
+
+
+def publish_and_forecast(spark: SparkSession, sf_dir: str, trigger: dict | None = None) -> DataFrame:
+    """The whole live flow: publish raw readings as messages, score them as a stream, report each day's peak.
+
+    The complete raw lines are published once to a topic folder. The stream scores
+    them with the saved tree and goes on from its checkpoint after a stop.
+    """
+    model = saved_model(spark, sf_dir)
+    topic = state_path(spark, sf_dir, "hourly_raw", TOPIC)
+    if not path_exists(spark, f"{topic}/_SUCCESS"):
+        write_topic(publish(numbered_readings(read_table(spark, sf_dir, "hourly_raw")), unique=True), topic)
+    # Other rows to train on give another model, and with it other forecasts.
+    state = state_path(spark, sf_dir, "water_hours", posixpath.basename(posixpath.dirname(topic)))
+    table = prediction_table(spark, f"{state}/forecasts", schemas.STREAM_PREDICTION_SCHEMA, MESSAGE_SEQUENCE).create_if_absent()
+    _keep_forecasts(model, file_stream(spark, topic, schemas.MESSAGE_SCHEMA), table, f"{state}/rejects",
+                    f"{state}/publish_and_forecast", trigger)
+    report = peak_series(table.read(), "live", False)
+    return report.select("id", "Time", "year", "predicted_gallons", "temperature").orderBy("id")
 
 
 def live_peak_stream(spark: SparkSession, sf_dir: str, trigger: dict | None = None) -> DataFrame:
@@ -220,3 +277,8 @@ def train_and_stream_score(spark: SparkSession, sf_dir: str) -> DataFrame:
 def train_and_stream_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train the tree if none is saved for these tables, then run :func:`stream_forecast`."""
     return after_training(stream_forecast, spark, sf_dir)
+
+
+def train_publish_and_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train the tree if none is saved for these tables, then run :func:`publish_and_forecast`."""
+    return after_training(publish_and_forecast, spark, sf_dir)

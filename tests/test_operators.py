@@ -196,3 +196,16 @@ def test_copy_join_gives_k_times_j_rows(spark):
     right = spark.createDataFrame([(1, 10.0), (1, 11.0)], "ID bigint, p double")
     out = replicate_copies(collapse_copies(left).join(right, "ID")).collect()
     assert sorted((r.ID, r.p) for r in out) == [(1, 10.0), (1, 10.0), (1, 11.0), (1, 11.0)]
+
+
+def test_backtest_beats_a_constant_forecast(spark):
+    import os
+
+    from aquifer.plans.hourly import yearly_backtest
+    from tests.conftest import data_root
+
+    years = yearly_backtest(spark, os.path.join(data_root(), "sf0.01")).collect()
+    assert years and [row.year for row in years] == sorted(row.year for row in years)
+    for row in years:
+        if row.train_rows >= 5000 and row.test_rows >= 2000:
+            assert row.rmse <= 0.85 * row.baseline_rmse

@@ -53,6 +53,11 @@ CASES = [
     ("message_roundtrip", messages.message_roundtrip, messages.SENT_READINGS_SQL),
     ("station_daily_demand", hourly.station_daily_demand, hourly.STATION_DAILY_DEMAND_SQL),
     ("message_quality", messages.message_quality, messages.MESSAGE_QUALITY_SQL),
+    ("rmse_drift", predictions.rmse_drift, predictions.RMSE_CHANGES_SQL),
+    ("live_accuracy", predictions.live_accuracy, predictions.LIVE_ERROR_BY_DAY_SQL),
+    ("late_readings", hourly.late_readings, hourly.LATE_ROWS_SQL),
+    ("stream_rejects_summary", streaming.stream_rejects_summary, messages.REJECTS_BY_INTERVAL_SQL),
+    ("yearly_baseline", lambda *at: hourly.yearly_backtest(*at).drop("rmse"), hourly.BACKTEST_BASELINE_SQL),
     ("feature_profile", hourly.feature_profile, hourly.FEATURE_PROFILE_SQL),
 ]
 

@@ -104,3 +104,39 @@ def test_stream_decode_from_given_source(spark, scratch_dir):
     source = file_stream(spark, os.path.join(sf, "weather_messages.parquet"), schemas.MESSAGE_SCHEMA)
     streamed = rows_of(jobs.stream_decode(spark, scratch_dir, source=source))
     assert_same_rows(streamed, rows_of(messages.decode_messages(spark, sf)))
+
+
+def test_published_readings_are_forecast_as_in_batch(spark):
+    from aquifer.models.tree import score
+    from aquifer.operators.keyed import daily_peak
+    from aquifer.plans.raw import numbered_readings
+    from aquifer.sources.tables import read_table
+
+    sf = os.path.join(data_root(), "sf0.001")
+    live = jobs.train_publish_and_forecast(spark, sf).collect()
+    scored = score(saved_model(spark, sf), numbered_readings(read_table(spark, sf, "hourly_raw")))
+    batch = daily_peak(scored, ["HH", "T"], day="YYYYMMDD", first_by="ID").collect()
+    assert [row.id for row in live] == sorted(row.id for row in live)
+    assert {(r.id, r.Time, r.year, r.temperature) for r in live} == {
+        (r.ID, r.HH, r.YYYYMMDD.strftime("%m/%d/%Y"), r["T"]) for r in batch
+    }
+    expected = {r.ID: r.prediction for r in batch}
+    assert all(abs(r.predicted_gallons - expected[r.id]) < 1e-3 for r in live)
+    assert jobs.publish_and_forecast(spark, sf).collect() == live
+
+
+def test_continuous_stream_stops_and_resumes(spark, scratch_dir):
+    tables = os.path.join(scratch_dir, "tables")
+    topic = os.path.join(tables, "weather_messages.parquet")
+    staging = os.path.join(scratch_dir, "staging")
+    os.makedirs(topic)
+    os.makedirs(staging)
+    pieces = _split_topic(staging, 2)
+    for piece in pieces:
+        shutil.copy(piece, topic)
+        jobs.stream_rejects_summary(spark, tables, trigger={"processingTime": "1 second"})
+        running = next(query for query in spark.streams.active if query.name == "rejects_summary")
+        running.processAllAvailable()
+        running.stop()
+    resumed = rows_of(jobs.stream_rejects_summary(spark, tables))
+    assert_same_rows(resumed, rows_of(jobs.stream_rejects_summary(spark, os.path.join(data_root(), "sf0.001"))))
