@@ -8,8 +8,9 @@ documents into common buckets; the links are then confirmed on the full sets.
 Exact copies collapse into one representative before any comparison. Buckets
 only decide which documents can be related at all: their members join a cluster
 through the bucket's smallest document, never pair by pair. A cluster is compared
-in blocks of bounded size, whatever its own size, and every pair of blocks is
-visited, so that no link is lost to skew.
+in blocks of bounded size, each beside the cluster's smallest document, which
+connects the copies of one text in linear time. Only buckets that still hold
+unconnected documents are compared across blocks, so that no link is lost to skew.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifer.llm.components import components
@@ -28,7 +29,7 @@ from aquifer.session import stage, table_path
 #: A pair of similarity 0.8 shares no bucket once in a million.
 BANDS = 36
 BAND_VALUES = 5
-#: Shingles of one block of a cluster; two blocks are compared in one task.
+#: Shingles of one block of a cluster or bucket; a task compares at most two blocks.
 BLOCK_SHINGLES = 400_000
 
 _FACTORS = np.random.default_rng(11).integers(1 << 31, 1 << 32, BANDS * BAND_VALUES // 2, dtype=np.uint64)
@@ -56,8 +57,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         "classes",
     )
     clusters = components(_bucket_links(classes), "doc_id", "bucket_id")
-    links = _confirmed_links(texts, classes, clusters, shingle_words, percent)
-    linked = components(links, "doc_id", "other_id")
+    members = stage(_in_blocks(clusters, classes), "members")
+    families = components(_links_within(texts, _block_tiles(members), shingle_words, percent), "doc_id", "other_id")
+    across = _links_within(texts, _open_tiles(members, families, classes), shingle_words, percent)
+    known = families.select(F.col("node").alias("doc_id"), F.col("component").alias("other_id"))
+    linked = components(known.unionByName(across), "doc_id", "other_id")
     resolved = classes.select("content", F.col("doc_id").alias("node")).join(linked, "node", "left")
     resolved = resolved.select("content", F.coalesce("component", "node").alias("component_id"))
     alone = sketches.where("n_shingles = 0 or doc_id is null").withColumn("component_id", F.col("doc_id"))
@@ -104,26 +108,62 @@ def _bucket_links(classes: DataFrame) -> DataFrame:
     return banded.join(shared.where("members > 1"), "band").select("doc_id", "bucket_id").distinct()
 
 
-def _confirmed_links(
-    texts: DataFrame, classes: DataFrame, clusters: DataFrame, size: int, percent: int
-) -> DataFrame:
-    """Pairs that connect all documents whose full sets are similar enough."""
+def _in_blocks(clusters: DataFrame, classes: DataFrame) -> DataFrame:
+    """Columns ``node``, ``component``, ``n_shingles`` and ``blocks``, the number of blocks of the node's cluster."""
     members = clusters.join(classes.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    tiles = (
-        members.join(blocks, "component")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select(
-            F.col("node").alias("doc_id"), "component",
-            F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"),
-        )
+    return members.join(blocks, "component")
+
+
+def _numbers(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+
+def _own(count: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(count))
+
+
+def _block_tiles(members: DataFrame) -> DataFrame:
+    """Each block of each cluster as a tile, with the cluster's smallest document in all of them."""
+    first = members.where("node = component").select("node", "component", _numbers("blocks").alias("a"))
+    others = members.where("node != component").select("node", "component", _own("blocks").alias("a"))
+    return first.unionByName(others).select(F.col("node").alias("doc_id"), F.col("component").alias("shared"), "a", F.lit(0).alias("b"))
+
+
+def _open_tiles(members: DataFrame, families: DataFrame, classes: DataFrame) -> DataFrame:
+    """Tiles that bring together the documents of a bucket that no link connects yet.
+
+    Two unconnected documents are never both in the largest family of their
+    bucket, so the documents outside it are set against the whole bucket.
+    """
+    family = families.select("node", F.col("component").alias("family"))
+    placed = members.where("blocks > 1").join(family, "node", "left").withColumn("family", F.coalesce("family", "node"))
+    parted = placed.groupBy("component").agg(F.min("family").alias("least"), F.max("family").alias("most")).where("least < most")
+    bands = classes.select(F.col("doc_id").alias("node"), "bands")
+    banded = stage(
+        placed.join(parted, "component", "left_semi").join(bands, "node")
+        .select("node", "family", "n_shingles", F.explode("bands").alias("shared")),
+        "unconnected",
     )
-    return (
-        texts.join(tiles, "doc_id")
-        .groupBy("component", "a", "b")
-        .applyInArrow(lambda table: _link(table, size, percent), "doc_id long, other_id long")
+    sides = banded.groupBy("shared", "family").agg(
+        F.sum("n_shingles").alias("size"), F.bit_xor(F.xxhash64("node")).alias("nodes")
+    )
+    buckets = sides.groupBy("shared").agg(
+        F.max_by("family", F.struct("size", "family")).alias("largest"), F.bit_xor("nodes").alias("nodes"), F.sum("size").alias("size"),
+        F.ceil((F.sum("size") - F.max("size")) / BLOCK_SHINGLES).alias("outside"), F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"),
+    ).where("outside > 0")
+    # Buckets of the same documents are compared once.
+    once = buckets.groupBy("nodes", "size").agg(F.min_by(F.struct("shared", "largest", "outside", "blocks"), "shared").alias("bucket"))
+    held = banded.join(once.select("bucket.*"), "shared")
+    outside = held.where("family != largest").select("node", "shared", _own("outside").alias("a"), _numbers("blocks").alias("b"))
+    whole = held.select("node", "shared", _numbers("outside").alias("a"), _own("blocks").alias("b"))
+    return outside.unionByName(whole).distinct().withColumnRenamed("node", "doc_id")
+
+
+def _links_within(texts: DataFrame, tiles: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs that connect all documents of a tile whose full sets are similar enough."""
+    return texts.join(tiles, "doc_id").groupBy("shared", "a", "b").applyInArrow(
+        lambda table: _link(table, size, percent), "doc_id long, other_id long"
     )
 
 

@@ -28,6 +28,10 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     draw = random.Random(4)
     base = [prose(draw, 80) for _ in range(6)]
     texts = [_edited(draw, text, draw.choice([0, 1, 2, 3, 5])) for text in base for _ in range(12)] + [prose(draw, 60) for _ in range(20)]
+    chain = [prose(draw, 80)]
+    for _ in range(40):  # neighbours are linked, the ends have nothing in common
+        chain.append(_edited(draw, chain[-1], 2))
+    texts += chain
     draw.shuffle(texts)
     rows = list(enumerate(texts)) + [(900, "two words"), (901, "Two  WORDS"), (902, "two other")]
     sets = {i: {tuple(w[k : k + 4]) for k in range(max(len(w) - 3, 1))} for i, t in rows for w in [t.lower().split()]}
