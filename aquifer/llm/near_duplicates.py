@@ -58,8 +58,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     )
     clusters = components(_bucket_links(classes), "doc_id", "bucket_id")
     members = stage(_in_blocks(clusters, classes), "members")
-    families = components(_links_within(texts, _block_tiles(members), shingle_words, percent), "doc_id", "other_id")
-    across = _links_within(texts, _open_tiles(members, families, classes), shingle_words, percent)
+    # Block tiles grow with the corpus, so they are never broadcast. Open tiles are mostly few: once they
+    # are written, Spark knows their size and need not shuffle all texts for them.
+    within = _links_within(texts, _block_tiles(members).hint("merge"), shingle_words, percent)
+    families = components(within, "doc_id", "other_id")
+    across = _links_within(texts, stage(_open_tiles(members, families, classes), "tiles"), shingle_words, percent)
     known = families.select(F.col("node").alias("doc_id"), F.col("component").alias("other_id"))
     linked = components(known.unionByName(across), "doc_id", "other_id")
     resolved = classes.select("content", F.col("doc_id").alias("node")).join(linked, "node", "left")
