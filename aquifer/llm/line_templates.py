@@ -5,10 +5,10 @@ parsing, a tree of fixed depth sorts lines by their number of words and their
 leading words; a word with a digit counts as a variable field. Lines of one leaf
 that agree in most places share a template, whose other places become variable.
 
-A template is dropped where it recurs across documents that have little else in
-common. Copies of a whole document share their lines too, but those are one text
-found several times, so they are left to the search for near-duplicates. The
-first document that holds a template keeps it, so no text disappears altogether.
+A template is dropped where it recurs across different texts. Near-duplicate
+documents share their lines too, but those are one text found several times, so a
+group of them counts as one holder. The first text that holds a template keeps it,
+in all its copies: they stay alike, and the search for near-duplicates leaves one.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aquifer.llm.near_duplicates import near_duplicates
 from aquifer.llm.texts import hash_runs, hash_words, map_slices, mix, slices, unused_name, utf8
 from aquifer.llm.units import ranges
 from aquifer.session import table_path
@@ -32,10 +33,8 @@ LEADING_WORDS = 3
 AGREEMENT = 0.8
 #: Documents that hold a template, times its words, from which it counts as recurring.
 LEAST_REPEATED_WORDS = 50
-#: Landmarks per line by which copies of a document are recognised; most of them must agree.
-_LANDMARKS = 5
 
-_LINES = "doc_id long, leaf long, line long, n_words int, shape binary, landmarks array<int>"
+_LINES = "doc_id long, leaf long, line long, n_words int, shape binary"
 
 
 def drop_recurring_lines(documents: DataFrame) -> DataFrame:
@@ -64,26 +63,20 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     lines = map_slices(texts, _lines, _LINES)
     templates = _templates(lines)
-    held = lines.select("doc_id", "line", "n_words", "landmarks").join(templates, "line")
-    once = held.groupBy("template", "doc_id").agg(F.max("n_words").alias("n_words"), F.min("landmarks").alias("landmarks"))
-    marked = once.select("template", "n_words", "doc_id", F.posexplode("landmarks").alias("which", "landmark"))
-    counted = marked.groupBy("template", "which", "landmark").agg(
-        F.count("*").alias("documents"), F.min("doc_id").alias("first_id"), F.max("n_words").alias("n_words")
-    )
-    sides = counted.groupBy("template", "which").agg(
-        F.sum("documents").alias("documents"), F.max("documents").alias("copies"),
-        F.min("first_id").alias("first_id"), F.max("n_words").alias("n_words"),
-    )
+    copies = near_duplicates(documents).groupBy("doc_id").agg(F.min("component_id").alias("text_id"))
+    held = lines.select("doc_id", "line", "n_words").join(templates, "line").join(copies, "doc_id")
+    once = held.groupBy("template", "doc_id", "text_id").agg(F.max("n_words").alias("n_words"))
+    # Of near-duplicates the smallest document stays in the end, so a text whose smallest one holds the template comes first.
+    first = F.min(F.struct(F.col("doc_id") != F.col("text_id"), "doc_id", "text_id"))["text_id"]
     recurring = (
-        sides.groupBy("template").agg(
-            F.max("documents").alias("documents"), F.min("first_id").alias("first_id"), F.max("n_words").alias("n_words"),
-            F.count_if(2 * F.col("copies") > F.col("documents")).alias("agreeing"),
+        once.groupBy("template").agg(
+            F.count("*").alias("documents"), F.max("n_words").alias("n_words"), first.alias("first_text"),
+            F.min("text_id").alias("least"), F.max("text_id").alias("most"),
         )
-        .where(F.col("documents") * F.col("n_words") >= LEAST_REPEATED_WORDS)
-        .where((F.col("documents") > 1) & (2 * F.col("agreeing") < _LANDMARKS))
-        .select("template", "first_id")
+        .where((F.col("least") < F.col("most")) & (F.col("documents") * F.col("n_words") >= LEAST_REPEATED_WORDS))
+        .select("template", "first_text")
     )
-    return held.join(recurring, "template").where("doc_id > first_id").select("doc_id", "line")
+    return held.join(recurring, "template").where("text_id != first_text").select("doc_id", "line")
 
 
 def _templates(lines: DataFrame) -> DataFrame:
@@ -155,24 +148,9 @@ def _lines(part: pa.RecordBatch) -> pa.RecordBatch:
     shapes = (hashes >> np.uint64(40)).astype(np.uint8)[ranges(first, count)]
     offsets = np.concatenate([[0], np.cumsum(count)]).astype(np.int32)
     binary = pa.Array.from_buffers(pa.binary(), len(count), [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(shapes.tobytes())])
-    marks = np.stack([_landmark(name, owner, k) for k in range(_LANDMARKS)], 1) if len(name) else np.empty((0, _LANDMARKS), np.int32)
-    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(name) + 1) * _LANDMARKS, pa.int32()), pa.array(marks.ravel()))
     return pa.record_batch([
-        part.column("doc_id").take(pa.array(owner)), leaf.view(np.int64), name.view(np.int64), count.astype(np.int32), binary, lists,
-    ], names=["doc_id", "leaf", "line", "n_words", "shape", "landmarks"])
-
-
-def _landmark(names: np.ndarray, owner: np.ndarray, which: int) -> np.ndarray:
-    """For each line, the line of its document with the smallest hash but itself; 0 if it is alone."""
-    order = mix(names * np.uint64(2 * which + 3)) >> np.uint64(33)
-    by = np.lexsort((order, owner))
-    heads = np.flatnonzero(np.diff(owner[by], prepend=-1))
-    lengths = np.diff(np.append(heads, len(by)))
-    second = np.where(lengths > 1, order[by[np.minimum(heads + 1, len(by) - 1)]], np.uint64(0))
-    found = np.empty(len(names), np.uint64)
-    found[by] = np.repeat(order[by[heads]], lengths)
-    found[by[heads]] = second
-    return found.astype(np.int32)
+        part.column("doc_id").take(pa.array(owner)), leaf.view(np.int64), name.view(np.int64), count.astype(np.int32), binary,
+    ], names=["doc_id", "leaf", "line", "n_words", "shape"])
 
 
 def _without(part: pa.RecordBatch, dropped: str) -> pa.RecordBatch:

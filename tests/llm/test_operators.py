@@ -148,6 +148,19 @@ def test_only_lines_of_different_documents_are_dropped(spark):
     assert all(found[20 + i] == copy for i in range(6)), "copies of a whole document are left alone"
 
 
+def test_a_line_of_many_copies_and_of_other_texts_is_dropped(spark):
+    draw = random.Random(11)
+    passage, shared = prose(draw, 55), [prose(draw, 30) for _ in range(4)]
+    copied = "\n".join([prose(draw, 60), passage, prose(draw, 200)])
+    rows = [(i, _edited(draw, prose(draw, 3), 1) + "\n" + copied) for i in range(12)]
+    rows += [(20 + i, "\n".join([prose(draw, 40), passage, prose(draw, 40)])) for i in range(3)]
+    rows += [(30 + i, "\n".join([*shared, prose(draw, 60)])) for i in range(2)]  # mostly alike, but no near-duplicates
+    found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(documents(spark, rows)).collect()}
+    assert all(found[i] == text for i, text in rows[:12]), "near-duplicates stay alike"
+    assert all(passage not in found[20 + i] for i in range(3))
+    assert found[30] == rows[15][1] and found[31] == rows[16][1].split("\n")[-1]
+
+
 def _quality_by_hand(text: str) -> tuple:
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     runs = [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
