@@ -29,7 +29,7 @@ from aquifer.session import table_path
 
 #: Leading words that pick a leaf.
 LEADING_WORDS = 3
-#: Share of places in which a line must agree with a template to belong to it.
+#: Share of all places in which a line must equal a template's fixed words to belong to it.
 AGREEMENT = 0.8
 #: Documents that hold a template, times its words, from which it counts as recurring.
 LEAST_REPEATED_WORDS = 50
@@ -109,7 +109,7 @@ def _match_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 fixed = np.ones_like(shapes, bool)
                 found.append(line)
                 continue
-            agree = ((shapes == places) | ~fixed).mean(1)
+            agree = ((shapes == places) & fixed).mean(1)
             best = int(agree.argmax())
             if agree[best] >= AGREEMENT:
                 fixed[best] &= shapes[best] == places

@@ -161,6 +161,13 @@ def test_a_line_of_many_copies_and_of_other_texts_is_dropped(spark):
     assert found[30] == rows[15][1] and found[31] == rows[16][1].split("\n")[-1]
 
 
+def test_templates_do_not_widen_until_they_take_any_line(spark):
+    draw = random.Random(12)
+    lines = [f"It was a {how} {what}." for how in ("cold", "long", "quiet", "bad") for what in ("day", "night", "walk", "song")]
+    rows = [(i, f"{prose(draw, 30)}\n{line}") for i, line in enumerate(lines)]
+    assert line_templates.recurring_lines(documents(spark, rows)).count() == 0
+
+
 def _quality_by_hand(text: str) -> tuple:
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     runs = [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
