@@ -35,7 +35,7 @@ _TAG = re.compile(
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _WORD = re.compile(r"[A-Za-z][a-z]*")
 #: Elements whose content is no text of the page.
-_RAW = {"script", "style", "template", "textarea", "title", "noscript", "iframe", "svg", "select", "head", "button", "object"}
+_RAW = {"script", "style", "template", "textarea", "title", "noscript", "iframe", "svg", "select", "button", "object"}
 _VOID = {"br", "hr", "img", "input", "meta", "link", "source", "wbr", "col", "area", "base", "embed", "track", "param"}
 _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
@@ -68,6 +68,7 @@ def parse(page: str) -> list[Node]:
     open_tags, open_nodes, labels = ["root"], [0], [False]
     pieces: list[str] = []
     linked = linked_from = links = 0
+    unclosed: set[str] = set()
 
     def flush() -> None:
         nonlocal linked, linked_from
@@ -104,9 +105,18 @@ def parse(page: str) -> list[Node]:
             elif name == "br":
                 pieces.append(" ")
             continue
+        if name == "head":  # its end tag may be left out; what it may hold has no text of the page anyway
+            continue
         if name in _RAW and not closing:
+            if name in unclosed or (name == "svg" and (match[3] or match[6] or "").endswith("/")):
+                continue
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else size
+            if end:
+                at = end.end()
+            elif name in ("script", "style"):
+                at = size
+            else:
+                unclosed.add(name)
             continue
         flush()
         if closing:

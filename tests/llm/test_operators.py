@@ -222,6 +222,14 @@ def test_main_text_of_unseen_pages():
     assert total > 15 and right >= 0.9 * total
 
 
+@pytest.mark.parametrize("start", [
+    "<html><head><title>x</title><body>", "<html><head><meta charset=utf-8><title>x</title>", "<body><svg width='1'/>", "<body><button>",
+])
+def test_elements_without_an_end_tag_hide_no_text(start):
+    nodes = main_text.parse(start + "<article><p>The whole story.</p></article>")
+    assert [node.text for node in nodes if node.text] == ["The whole story."]
+
+
 def test_messages_agree_with_enumeration():
     """Marginals from message passing equal those from summing over all labellings."""
     from itertools import product
