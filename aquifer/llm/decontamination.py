@@ -6,7 +6,7 @@ fingerprints of the items of its length: fingerprints are cut into blocks, and
 two that differ in at most RADIUS bits agree in one block up to a few bits, so
 the block index returns every item within the radius. Each candidate is then
 confirmed by the weighted Jaccard similarity of its word runs, which counts a
-run as often as it occurs.
+run as often as it occurs. A text shorter than an item is compared as a whole.
 
 A window can only reach the similarity if most of its runs occur in some item.
 Windows that don't are passed over before any fingerprint is made.
@@ -174,18 +174,19 @@ def _matches(runs: np.ndarray, held: np.ndarray, n_words: int, by_length: dict[i
     total = np.concatenate([[0], np.cumsum(held)])
     votes, best = None, {}
     for length, items in by_length.items():
-        if length > n_words or (length < RUN_WORDS and length != n_words):
-            continue
         size = max(length - RUN_WORDS + 1, 1)
-        starts = np.flatnonzero(total[size:] - total[:-size] >= SIMILARITY * size)
+        width = min(size, len(runs))
+        if width < SIMILARITY * size or (length < RUN_WORDS and length != n_words):
+            continue
+        starts = np.flatnonzero(total[width:] - total[:-width] >= SIMILARITY * size)
         if not len(starts):
             continue
         votes = _votes(runs) if votes is None else votes
-        for window, item in zip(*_candidates(items, _fingerprints(votes, starts, starts + size))):
+        for window, item in zip(*_candidates(items, _fingerprints(votes, starts, starts + width))):
             first = int(starts[window])
-            similarity = _similarity(Counter(runs[first : first + size].tolist()), items.runs[item])
+            similarity = _similarity(Counter(runs[first : first + width].tolist()), items.runs[item])
             if similarity >= SIMILARITY and similarity > best.get(items.ids[item], (0, 0, 0))[2]:
-                best[items.ids[item]] = (first, length, similarity)
+                best[items.ids[item]] = (first, min(length, n_words), similarity)
     return [(item, *where) for item, where in best.items()]
 
 

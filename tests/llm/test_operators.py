@@ -116,6 +116,14 @@ def test_benchmark_items_are_found_whatever_case_and_punctuation(spark):
     assert {r.doc_id for r in found} <= {100 + k for k, _ in items} | {200}
 
 
+def test_a_text_shorter_than_the_item_it_leaks_is_found(spark):
+    words = [f"{word}{k}" for k, word in enumerate(WORDS[:20])]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    rows = [(1, " ".join(words[:-1])), (2, " ".join(words[1:])), (3, " ".join(words[:12]))]
+    found = decontamination.contaminated_documents(documents(spark, rows), items).collect()
+    assert {(r.doc_id, r.first_word, r.n_words, r.similarity) for r in found} == {(1, 0, 19, 15 / 16), (2, 0, 19, 15 / 16)}
+
+
 def test_toxicity_finds_unseen_forms_of_known_words(spark):
     draw = random.Random(6)
     rows, labels = [], []
