@@ -33,10 +33,12 @@ def replay_table(spark: SparkSession, sf_dir: str, target: str) -> KeyedTable:
 
 
 def apply_write_log(spark: SparkSession, sf_dir: str, writes: DataFrame, target: str) -> KeyedTable:
-    """Upsert the writes of ``target`` into its keyed table, unless this very log was applied before."""
+    """Upsert the writes of ``target`` into its keyed table.
+
+    Rows that are there already may be the part that a stopped run left, so the whole log is always applied.
+    """
     table = replay_table(spark, sf_dir, target)
-    if table.is_empty():
-        table.upsert(writes.filter(F.col("target") == target))
+    table.upsert(writes.filter(F.col("target") == target))
     return table
 
 

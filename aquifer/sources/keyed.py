@@ -66,10 +66,6 @@ class KeyedTable:
     def _stored(self) -> DataFrame:
         return self.spark.read.schema(self.stored_schema).parquet(self.path)
 
-    def is_empty(self) -> bool:
-        """True if no row was ever written."""
-        return self._stored().isEmpty()
-
     def read(self) -> DataFrame:
         """Current row of every key, with the table's declared columns."""
         return self._current(self._stored())

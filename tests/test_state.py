@@ -55,6 +55,13 @@ def test_replaced_writes_leave_no_rows_behind(spark, scratch_dir):
     assert predictions.current_predictions(spark, tables).count() == writes.select("target", "yyyymmdd", "id").distinct().count()
 
 
+def test_a_partly_applied_write_log_is_completed(spark, scratch_dir):
+    tables = _copy(os.path.join(scratch_dir, "t"), "forecast_writes")
+    writes = spark.read.parquet(os.path.join(tables, "forecast_writes.parquet"))
+    predictions.replay_table(spark, tables, predictions.HOLDOUT).upsert(writes.where("target = 'testpredictions'").limit(5))
+    assert predictions.current_predictions(spark, tables).count() == writes.select("target", "yyyymmdd", "id").distinct().count()
+
+
 def test_results_outlive_the_next_run(spark):
     base = os.path.join(data_root(), SOURCE)
     for job in (hourly.ordered_split_sides, hourly.batch_forecast, raw.prepare_observations, raw.prepare_and_forecast,
