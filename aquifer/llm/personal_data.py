@@ -1,8 +1,8 @@
 """Personal data in documents, and the words that would give it away.
 
 Email addresses, IP addresses, payment cards and phone numbers are found by their
-form. Hiding them is not enough if the words around them still identify them: a
-name that occurs only next to one phone number reveals that number. How strongly
+form. Hiding them is not enough if other words of the text still identify them: a
+name that occurs only in texts with one phone number reveals that number. How strongly
 a term reveals an entity is measured over the whole corpus, as the share of the
 entity's information that the term carries (pointwise mutual information over
 self-information). Terms beyond a threshold are hidden as well. Everything is a
@@ -27,8 +27,9 @@ _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 #: Share of an entity's information from which a term counts as revealing it.
 REVEALING = 0.8
-#: Terms on either side of an entity that may reveal it, and the characters searched for them.
-NEAR_TERMS, _NEAR_CHARS = 5, 80
+#: Added to the number of texts with a term and with an entity, since few texts are weak evidence.
+_SMOOTHING = 0.5
+_NO_TERM = r"[^\p{L}\p{N}]+"
 
 _SPANS = "array<struct<kind:string,start:int,end:int,match:string>>"
 
@@ -78,32 +79,26 @@ def personal_spans(text: Column) -> Column:
 
 
 def revealing_terms(documents: DataFrame) -> DataFrame:
-    """Columns ``entity`` and ``term``: terms that reveal an entity by standing next to it in different texts.
+    """Columns ``content`` (hash of a text) and ``term``: the terms of a text that reveal one of its entities.
 
-    Counts run over all texts of ``documents``; copies of one text are no evidence by themselves.
+    A term is a run of letters and digits anywhere in the text. Counts run over all
+    different texts of ``documents``, so copies of one text are no evidence.
     """
-    texts = documents.select(F.col("text").cast("string")).where("text is not null")
+    texts = documents.select(F.col("text").cast("string")).where("text is not null").distinct()
     n_texts = texts.count()
-    spans = texts.withColumn("row", F.monotonically_increasing_id()).select("row", "text", F.explode(personal_spans(F.col("text"))).alias("span"))
-    start, end, text = F.col("span.start"), F.col("span.end"), F.col("text")
-    before = F.concat(F.when(start <= _NEAR_CHARS, " ").otherwise(""),
-                      F.substring(text, F.greatest(start - _NEAR_CHARS, F.lit(0)) + 1, F.least(start, F.lit(_NEAR_CHARS))))
-    after = F.concat(F.substring(text, end + 1, F.lit(_NEAR_CHARS)), F.when(end + _NEAR_CHARS >= F.length(text), " ").otherwise(""))
-    left = F.reverse(F.regexp_extract_all(before, F.lit(r"(?<=[^\p{L}])\p{L}{3,}"), F.lit(0)))
-    right = F.regexp_extract_all(after, F.lit(r"(?<![\p{L}])\p{L}{3,}(?=[^\p{L}])"), F.lit(0))
-    near = F.concat(F.slice(left, 1, NEAR_TERMS), F.slice(right, 1, NEAR_TERMS))
-    held = spans.select("row", F.xxhash64("text").alias("content"), F.col("span.match").alias("entity"), near.alias("near"))
-    entities = held.select("row", "entity").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    pairs = held.select("row", "content", "entity", F.explode("near").alias("term")).distinct()
-    together = pairs.groupBy("entity", "term").agg(
-        F.count("*").alias("n_both"), F.min("content").alias("least"), F.max("content").alias("most")
-    ).where("least < most")
-    terms = texts.select(F.explode(F.array_distinct(F.split("text", r"[^\p{L}]+"))).alias("term"))
-    totals = terms.groupBy(F.xxhash64("term").alias("term_key")).agg(F.count("*").alias("n_term"))
-    rated = together.join(entities, "entity").withColumn("term_key", F.xxhash64("term")).join(totals, "term_key")
-    known = F.log(n_texts / F.col("n_entity"))
-    shared = F.log(F.col("n_both") * n_texts / (F.col("n_term") * F.col("n_entity")))
-    return rated.where((known > 0) & (shared >= REVEALING * known)).select("entity", "term")
+    words = F.array_remove(F.array_distinct(F.split("text", _NO_TERM)), "")
+    totals = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    held = texts.select(
+        F.xxhash64("text").alias("content"), F.array_distinct(F.transform(personal_spans(F.col("text")), lambda s: s["match"])).alias("entities"),
+        words.alias("terms"),
+    ).where(F.size("entities") > 0)
+    entities = held.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
+    pairs = held.select("content", "terms", F.explode("entities").alias("entity")).select("content", "entity", F.explode("terms").alias("term"))
+    together = pairs.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
+    n_term, n_entity = F.col("n_term") + _SMOOTHING, F.col("n_entity") + _SMOOTHING
+    known, shared = F.log(n_texts / n_entity), F.log(F.col("n_both") * n_texts / (n_term * n_entity))
+    rated = together.join(entities, "entity").join(totals, "term").where((known > 0) & (shared >= REVEALING * known))
+    return pairs.join(rated.select("entity", "term"), ["entity", "term"]).select("content", "term").distinct()
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -119,13 +114,14 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     )
     found = rows.withColumn("found", personal_spans(F.col("text")))
-    entities = found.select("doc_id", F.explode("found.match").alias("entity")).distinct()
+    contents = found.where(F.size("found") > 0).select("doc_id", F.xxhash64("text").alias("content")).distinct()
+    revealing = revealing_terms(documents).groupBy("content").agg(F.collect_set("term").alias("terms"))
     patterns = (
-        entities.join(revealing_terms(documents), "entity").groupBy("doc_id")
-        .agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("terms"))
+        contents.join(revealing, "content").groupBy("doc_id")
+        .agg(F.array_join(F.sort_array(F.array_distinct(F.flatten(F.collect_list("terms")))), "|").alias("terms"))
     )
     joined = found.join(patterns, "doc_id", "left")
-    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.col("terms"), F.lit(r")(?!\p{L})"))
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.col("terms"), F.lit(r")(?![\p{L}\p{N}])"))
     terms = F.when(F.col("terms").isNotNull(), F.filter(
         _spans(F.col("text"), pattern, "term"),
         lambda term: ~F.exists("found", lambda base: (base["start"] < term["end"]) & (term["start"] < base["end"])),

@@ -230,6 +230,19 @@ def test_main_text_of_unseen_pages():
     assert total > 15 and right >= 0.9 * total
 
 
+def test_terms_far_from_an_entity_of_one_text_reveal_it(spark):
+    draw = random.Random(13)
+    rows = [(i, prose(draw, 200)) for i in range(60)]
+    # A made-up letter, in copies: name and user name stand far from the number.
+    letter = f"Dear Wu, {prose(draw, 100)} +1 (555) 010-0199 {prose(draw, 100)} wu77x"
+    rows += [(100 + i, letter) for i in range(9)]
+    found = {r.doc_id: r for r in personal_data.find_personal_data(documents(spark, rows)).collect()}
+    for i in range(9):
+        text = found[100 + i].clean_text
+        assert "Wu" not in text and "wu77x" not in text and "[PHONE]" in text
+        assert found[100 + i].n_term == 3, "words that other texts share stay"
+
+
 @pytest.mark.parametrize("start", [
     "<html><head><title>x</title><body>", "<html><head><meta charset=utf-8><title>x</title>", "<body><svg width='1'/>", "<body><button>",
 ])
