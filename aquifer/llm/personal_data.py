@@ -84,14 +84,14 @@ def revealing_terms(documents: DataFrame) -> DataFrame:
     A term is a run of letters and digits anywhere in the text. Counts run over all
     different texts of ``documents``, so copies of one text are no evidence.
     """
-    texts = documents.select(F.col("text").cast("string")).where("text is not null").distinct()
-    n_texts = texts.count()
+    texts = documents.select(F.col("text").cast("string")).where("text is not null")
+    n_texts = texts.select(F.xxhash64("text")).distinct().count()
     words = F.array_remove(F.array_distinct(F.split("text", _NO_TERM)), "")
-    totals = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    totals = texts.distinct().select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     held = texts.select(
         F.xxhash64("text").alias("content"), F.array_distinct(F.transform(personal_spans(F.col("text")), lambda s: s["match"])).alias("entities"),
         words.alias("terms"),
-    ).where(F.size("entities") > 0)
+    ).where(F.size("entities") > 0).distinct()
     entities = held.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
     pairs = held.select("content", "terms", F.explode("entities").alias("entity")).select("content", "entity", F.explode("terms").alias("term"))
     together = pairs.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
