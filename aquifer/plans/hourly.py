@@ -20,12 +20,12 @@ from pyspark.sql import types as T
 from aquifer import schemas
 from aquifer.functions.formatting import run_stamp
 from aquifer.functions.parsing import utc_day
-from aquifer.models.tree import fit_tree, load_model, save_model, score, tree_nodes
+from aquifer.models.tree import fit_tree, latest_version, load_model, save_model, score, tree_nodes
 from aquifer.operators.keyed import current_rows, daily_peak
 from aquifer.operators.metrics import rmse
 from aquifer.operators.numbering import collapse_copies, number_file_rows, replicate_copies
 from aquifer.operators.split import EmptySplitError, first_rows, ordered_split, sort_rows
-from aquifer.session import path_exists, run_path, stage, state_path, work_path
+from aquifer.session import run_path, stage, state_path, work_path
 from aquifer.sources.keyed import metric_table, prediction_table
 from aquifer.sources.tables import normalize_headers, read_columnar, read_csv_text, read_table, write_columnar
 
@@ -174,7 +174,7 @@ def saved_model(spark: SparkSession, sf_dir: str) -> PipelineModel:
 
 def after_training(job: Callable[[SparkSession, str], DataFrame], spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run a job that needs the saved tree, after ``tree_fit`` if these rows have none yet."""
-    if not path_exists(spark, model_path(spark, sf_dir)):
+    if not latest_version(spark, model_path(spark, sf_dir)):
         tree_fit(spark, sf_dir)
     return job(spark, sf_dir)
 
@@ -194,7 +194,7 @@ def batch_forecast(spark: SparkSession, sf_dir: str, fraction: float = HOLDOUT_F
     """Ingest, split, train, save, score the held-out rows and store the results.
 
     Steps: the input is written as a columnar dataset and read back; the model
-    (assembly and tree) is saved over any earlier one; predictions are upserted
+    (assembly and tree) is saved as a new version; predictions are upserted
     into ``testpredictions`` by (yyyymmdd, id) and the hold-out RMSE, before
     narrowing to floats, into the metric table under the run minute.
     """

@@ -33,12 +33,12 @@ def replay_table(spark: SparkSession, sf_dir: str, target: str) -> KeyedTable:
 
 
 def apply_write_log(spark: SparkSession, sf_dir: str, writes: DataFrame, target: str) -> KeyedTable:
-    """Upsert the writes of ``target`` into its keyed table.
+    """Upsert the writes of ``target`` into its keyed table, once for every content of the log.
 
-    Rows that are there already may be the part that a stopped run left, so the whole log is always applied.
+    The table belongs to exactly this log. A run that stopped before its batch was committed left no rows, and the next one applies the log.
     """
     table = replay_table(spark, sf_dir, target)
-    table.upsert(writes.filter(F.col("target") == target))
+    table.upsert(writes.filter(F.col("target") == target), "write-log")
     return table
 
 
@@ -122,9 +122,9 @@ def rmse_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     runs = rmse_history(spark, sf_dir).withColumn("month", F.substring("date", 1, 5))
     months = runs.groupBy("month").agg(F.max_by("rmse", "date").alias("last_rmse"))
     months = months.select("month", F.lag("last_rmse").over(Window.orderBy("month")).alias("month_before"))
-    before = F.lag("rmse").over(Window.partitionBy("month").orderBy("date"))
-    compared = runs.withColumn("before", before).join(months, "month")
-    previous = F.coalesce("before", "month_before")
+    in_month = Window.partitionBy("month").orderBy("date")
+    compared = runs.withColumns({"before": F.lag("rmse").over(in_month), "place": F.row_number().over(in_month)}).join(months, "month")
+    previous = F.when(F.col("place") == 1, F.col("month_before")).otherwise(F.col("before"))
     return compared.select(
         "date", "rmse", previous.alias("previous_rmse"), (F.col("rmse").cast("double") - previous.cast("double")).alias("change")
     )

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 _APP_FOLDER = "aquifer"
 # Version of the artefact layout; a new layout never reads state left by an older one.
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -99,11 +100,43 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling job created itself in this run."""
+def publish(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file in one step: readers see all of it or no file. False if it existed before."""
     fs, jpath = _fs(spark, path)
     if fs.exists(jpath):
-        fs.delete(jpath, True)
+        return False
+    folder, name = posixpath.split(path)
+    unfinished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_{uuid.uuid4().hex}-{name}")
+    stream = fs.create(unfinished)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if fs.rename(unfinished, jpath):
+        return True
+    fs.delete(unfinished, False)
+    return False
+
+
+def published(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files that :func:`publish` created in ``folder``, in order."""
+    fs, jpath = _fs(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    return sorted(name for name in names if name[0] not in "_.")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Content of a small text file."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``."""
+    fs, jpath = _fs(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory())
 
 
 def table_path(base: str, name: str) -> str:

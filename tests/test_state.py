@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aquifer.functions.formatting import number_text
 from aquifer.functions.messages import decode_readings
-from aquifer.models.tree import ModelMissingError
+from aquifer.models.tree import LatestModel, ModelMissingError, fit_tree, load_model, save_model
 from aquifer.operators.keyed import current_rows
 from aquifer.plans import hourly, messages, predictions, raw
 from aquifer.schemas import MESSAGE_FIELDS, RAW_CELLS
+from aquifer.sources import keyed
+from aquifer.sources.keyed import KeyedTable
 from aquifer.streaming import jobs
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import data_root
@@ -93,6 +97,111 @@ def test_live_peaks_follow_corrections_over_several_batches(spark, scratch_dir):
         assert found == {r.yyyymmdd: (r.id, r.prediction) for r in wanted.collect()}
 
 
+def _stored_rows(spark, path: str) -> int:
+    return spark.read.parquet(path).count()
+
+
+def _made_up_table(spark, path: str, **options) -> KeyedTable:
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("day", T.TimestampType()), T.StructField("v", T.FloatType())])
+    return KeyedTable(spark, path, schema, ["day", "id"], [T.StructField("seq", T.LongType())], "day", **options).create_if_absent()
+
+
+def _batch(spark, seq: int, ids: range, day: dt.datetime | None):
+    return spark.createDataFrame([(i, day, float(seq), seq) for i in ids], "id long, day timestamp, v float, seq long")
+
+
+def test_a_named_batch_is_applied_once(spark, scratch_dir):
+    table = _made_up_table(spark, f"{scratch_dir}/t")
+    batch = _batch(spark, 1, range(10), dt.datetime(2020, 1, 1))
+    for _ in range(3):
+        table.upsert(batch, "first")
+    assert _stored_rows(spark, f"{scratch_dir}/t/rows") == table.read().count() == 10
+
+
+def test_a_batch_that_stopped_halfway_is_invisible_and_done_again(spark, scratch_dir, monkeypatch):
+    table = _made_up_table(spark, f"{scratch_dir}/t")
+    batch = _batch(spark, 1, range(10), dt.datetime(2020, 1, 1))
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(keyed, "publish", stop)
+        table.upsert(batch, "first")
+    assert table.read().isEmpty()
+    table.upsert(batch, "first")
+    assert table.read().count() == 10
+
+
+def test_compaction_leaves_a_row_a_key_and_the_same_content(spark, scratch_dir):
+    table = _made_up_table(spark, f"{scratch_dir}/t", compact_after=1000)
+    days = [dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 31), dt.datetime(2020, 2, 1), None]
+    table.upsert(_batch(spark, 0, range(5), dt.datetime(2019, 7, 7)))
+    for k in range(20):
+        table.upsert(_batch(spark, k + 1, range(k, k + 10), days[k % 4]), f"batch {k}")
+    before = rows_of(table.read())
+    table.compact()
+    assert_same_rows(rows_of(table.read()), before)
+    assert table._stored(table._committed()[2]).count() == len(before)
+    january = spark.createDataFrame([(days[1],), (None,)], "day timestamp")
+    assert {r.day for r in table.read_days(january).collect()} == {days[1]}
+    table.upsert(_batch(spark, 3, range(10), days[0]), "batch 2")  # applied before the compaction
+    table.upsert(_batch(spark, 99, range(1), days[2]))
+    table.compact()
+    after = {(r.day, r.id): r.v for r in table.read().collect()}
+    assert after == {(day, i): v for i, day, v in before} | {(days[2], 0): 99.0}
+
+
+def test_tables_compact_themselves(spark, scratch_dir):
+    table = _made_up_table(spark, f"{scratch_dir}/t", compact_after=3)
+    for k in range(7):
+        table.upsert(_batch(spark, k, range(4), dt.datetime(2020, 1, 1)))
+    assert len(table._committed()[2]) == 2 and {r.v for r in table.read().collect()} == {6.0}
+
+
+def test_one_old_day_is_read_alone(spark, scratch_dir):
+    """Rows of other days are skipped by the scan, not read and then dropped."""
+    table = _made_up_table(spark, f"{scratch_dir}/t")
+    for k in range(1, 29):
+        table.upsert(_batch(spark, k, range(50), dt.datetime(2020, 1, k)))
+    day = spark.createDataFrame([(dt.datetime(2020, 1, 5),)], "day timestamp")
+    plan = table.read_days(day)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [" in plan and "EqualTo(day,2020-01-05" in plan.replace("In(day, [", "EqualTo(day,")
+
+
+def test_a_model_can_be_scored_while_another_is_saved(spark, scratch_dir):
+    tables = _copy(os.path.join(scratch_dir, "t"), "water_hours")
+    hourly.tree_fit(spark, tables)
+    path = hourly.model_path(spark, tables)
+    model, stop, failed = hourly.saved_model(spark, tables), threading.Event(), []
+
+    def keep_loading():
+        while not stop.is_set():
+            try:
+                load_model(spark, path)
+            except Exception as error:
+                failed.append(error)
+
+    reader = threading.Thread(target=keep_loading)
+    reader.start()
+    versions = [save_model(model, path) for _ in range(3)]
+    stop.set()
+    reader.join()
+    assert versions == [2, 3, 4] and not failed
+    assert load_model(spark, path, 1).stages[-1].numNodes == model.stages[-1].numNodes
+
+
+def test_streams_take_up_a_new_model(spark, scratch_dir):
+    tables = _copy(os.path.join(scratch_dir, "t"), "water_hours")
+    hourly.tree_fit(spark, tables)
+    path = hourly.model_path(spark, tables)
+    latest = LatestModel(spark, path)
+    first = latest.load()
+    assert latest.load() is first
+    save_model(fit_tree(hourly.drop_incomplete(spark, tables), max_depth=1), path)
+    assert latest.load().stages[-1].depth == 1
+
+
 def _reason(spark, text: str) -> str | None:
     return decode_readings(spark.createDataFrame([(text,)], "value string")).first()["reason"]
 
