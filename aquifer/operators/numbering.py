@@ -33,8 +33,14 @@ def default_ranges(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _ordered_number(df: DataFrame, key: str) -> Column:
-    """The key as a double that preserves its order (dates by day, times by microsecond)."""
+def ordered_number(df: DataFrame, key: str) -> Column:
+    """The key as a double in the same order: nulls are the lowest number, NaN the highest."""
+    number = _as_number(df, key)
+    return F.when(number.isNull(), F.lit(float("-inf"))).when(F.isnan(number), F.lit(float("inf"))).otherwise(number)
+
+
+def _as_number(df: DataFrame, key: str) -> Column:
+    """The key as a double (dates by day, times by microsecond)."""
     dtype = df.schema[key].dataType
     if isinstance(dtype, T.DateType):
         return F.unix_date(F.col(key)).cast("double")
@@ -55,19 +61,46 @@ def _range_column(df: DataFrame, key: str, ranges: int, sample: DataFrame | None
         return df.withColumn(_BUCKET, F.lit(0.0))
     probs = [i / ranges for i in range(1, ranges)]
     source = df if sample is None else sample
-    cuts = source.select(_ordered_number(source, key).alias(_KEY)).approxQuantile(_KEY, probs, 0.25 / ranges)
+    cuts = source.select(_as_number(source, key).alias(_KEY)).approxQuantile(_KEY, probs, 0.25 / ranges)
     cuts = sorted({c for c in cuts if c is not None and math.isfinite(c)})
     if not cuts:
         return df.withColumn(_BUCKET, F.lit(0.0))
-    k = _ordered_number(df, key)
-    keyed = df.withColumn(
-        _KEY,
-        F.when(k.isNull(), F.lit(float("-inf"))).when(F.isnan(k), F.lit(float("inf"))).otherwise(k),
-    )
+    keyed = df.withColumn(_KEY, ordered_number(df, key))
     splits = [float("-inf"), *cuts, float("inf")]
     return Bucketizer(splits=splits, inputCol=_KEY, outputCol=_BUCKET).transform(keyed).drop(_KEY)
 
 
+def value_ranges(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``<column>_range`` for each of the double ``columns``: value ranges of about equally many rows, rising with the value.
+
+    There are as many ranges as the session has shuffle partitions. Nulls fall into the lowest range, NaN into the highest.
+    """
+    count = default_ranges(df.sparkSession)
+    quantiles = df.approxQuantile(columns, [i / count for i in range(1, count)], 0.25 / count)
+    splits = [[float("-inf"), *sorted({c for c in cuts if math.isfinite(c)}), float("inf")] for cuts in quantiles]
+    keys = [f"{c}_key" for c in columns]
+    keyed = df.withColumns({
+        key: F.when(F.isnan(c), F.lit(float("inf"))).otherwise(F.coalesce(c, F.lit(float("-inf")))) for key, c in zip(keys, columns)
+    })
+    ranges = [f"{c}_range" for c in columns]
+    # A single range needs a split inside it.
+    splits = [cuts if len(cuts) > 2 else [cuts[0], 0.0, cuts[1]] for cuts in splits]
+    return Bucketizer(splitsArray=splits, inputCols=keys, outputCols=ranges).transform(keyed).drop(*keys)
+
+
+def number_in_groups(df: DataFrame, group: str, key: str, number: str) -> DataFrame:
+    """Number the rows of each ``group`` 1, 2, ... by ``key``, which has no repeats within a group.
+
+    Rows are counted inside ranges of the key, so one group may hold much of the table.
+    """
+    ranged = _range_column(df, key, default_ranges(df.sparkSession))
+    before = Window.partitionBy(group).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(group, _BUCKET).agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = totals.select(group, _BUCKET, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    inside = F.row_number().over(Window.partitionBy(group, _BUCKET).orderBy(key))
+    return ranged.join(offsets, [group, _BUCKET]).withColumn(number, F.col("_offset") + inside).drop(_BUCKET, "_offset")
+
+
 def collapse_copies(df: DataFrame) -> DataFrame:
     """Distinct rows of ``df`` with their number of copies in ``_copies``."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))

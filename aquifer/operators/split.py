@@ -16,6 +16,7 @@ from aquifer.operators.numbering import (
     default_ranges,
     expand_copies,
     number_distinct,
+    ordered_number,
 )
 
 
@@ -63,14 +64,36 @@ def sort_rows(df: DataFrame, key: str, seed: int = 17) -> DataFrame:
     return df.orderBy(F.col(key).asc_nulls_first(), F.rand(seed))
 
 
-def first_rows(df: DataFrame, key: str, k: int) -> DataFrame:
-    """The ``k`` rows with the smallest ``key`` (repeats counted), in key order.
+#: Rows that one task can hold and sort without trouble.
+ROWS_OF_ONE_TASK = 100_000
+#: Share of all rows by which an approximate quantile may miss its place.
+_QUANTILE_ERROR = 0.0005
 
-    Every task keeps its own k best rows before they are merged.
+
+def first_rows(df: DataFrame, key: str, k: int, rows_of_one_task: int = ROWS_OF_ONE_TASK) -> DataFrame:
+    """The ``k`` rows with the smallest ``key`` (repeats counted, nulls first), in key order.
+
+    For a short prefix every task keeps its own k best rows before they are merged.
+    A longer one is selected where it lies: rows surely before the cut are filtered,
+    and only the few around it, between two approximate quantiles, are numbered.
+    Rows with equal keys then count in the order of their other columns.
     """
     if k < 0:
         raise ValueError("k must be >= 0")
-    return df.orderBy(F.col(key).asc_nulls_first()).limit(k)
+    if k <= rows_of_one_task:
+        return df.orderBy(F.col(key).asc_nulls_first()).limit(k)
+    n = df.count()
+    if k >= n:
+        return sort_rows(df, key)
+    place = ordered_number(df, key)
+    share, error = k / n, _QUANTILE_ERROR
+    around = [max(share - 2 * error, 0.0), min(share + 2 * error, 1.0)]
+    low, high = df.select(place.alias("place")).approxQuantile("place", around, error)
+    surely = df.where(place < low)
+    missing = k - surely.count()
+    numbered = number_distinct(collapse_copies(df.where((place >= low) & (place <= high))), [key], default_ranges(df.sparkSession))
+    rest = numbered.where(F.col(FIRST) < missing).withColumn(COPIES, F.least(F.col(COPIES), F.lit(missing) - F.col(FIRST)))
+    return sort_rows(surely.unionByName(expand_copies(rest, "_row").drop("_row")), key)
 
 
 def hash_split_side(seed: int, key: Column, train_fraction: float = 0.75) -> Column:

@@ -11,9 +11,11 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +25,7 @@ from aquifer.functions.parsing import utc_day
 from aquifer.models.tree import fit_tree, latest_version, load_model, save_model, score, tree_nodes
 from aquifer.operators.keyed import current_rows, daily_peak
 from aquifer.operators.metrics import rmse
-from aquifer.operators.numbering import collapse_copies, number_file_rows, replicate_copies
+from aquifer.operators.numbering import collapse_copies, number_file_rows, number_in_groups, replicate_copies
 from aquifer.operators.split import EmptySplitError, first_rows, ordered_split, sort_rows
 from aquifer.session import run_path, stage, state_path, work_path
 from aquifer.sources.keyed import metric_table, prediction_table
@@ -351,6 +353,137 @@ def late_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return compared.select("ID", "STN", "YYYYMMDD", "HH", behind.alias("behind")).where("behind > 0")
 
 
+def missing_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Gaps in each station's hourly record: the last hour before, the first one after and the hours missing between.
+
+    An hour is compared with the one before it in a span of 60 days, the first of a span with the last of the
+    spans before, so a station that holds much of the file is spread over tasks.
+    """
+    hour = F.floor(F.unix_seconds("YYYYMMDD") / 3600) + F.col("HH")
+    hours = read_table(spark, sf_dir, "water_hours").select("STN", hour.alias("hour")).distinct()
+    hours = hours.withColumn("span", F.floor(F.col("hour") / (60 * 24)))
+    spans = hours.groupBy("STN", "span").agg(F.max("hour").alias("last"))
+    spans = spans.select("STN", "span", F.lag("last").over(Window.partitionBy("STN").orderBy("span")).alias("before_span"))
+    before = F.coalesce(F.lag("hour").over(Window.partitionBy("STN", "span").orderBy("hour")), "before_span")
+    compared = hours.join(spans, ["STN", "span"]).select("STN", "hour", before.alias("before")).where("hour - before > 1")
+    return compared.select(
+        "STN", F.timestamp_seconds(F.col("before") * 3600).alias("last_before"), F.timestamp_seconds(F.col("hour") * 3600).alias("first_after"),
+        (F.col("hour") - F.col("before") - 1).alias("hours"),
+    )
+
+
+def fill_from_earlier(readings: DataFrame) -> DataFrame:
+    """Fill missing measurements (null or NaN) with the station's latest earlier ones and count them in ``filled``.
+
+    Each measurement is filled on its own; one without any earlier value becomes null. Readings of a
+    station are ordered by day, hour and ID. The latest values of a month are carried on to the
+    months after it, so a station that holds much of the table is spread over tasks.
+    """
+    measures = schemas.FEATURES
+    at = F.struct("YYYYMMDD", "HH", "ID")
+    known = {c: F.when(F.col(c).isNotNull() & ~F.isnan(c), F.col(c)) for c in measures}
+    rows = readings.withColumn("month", F.date_trunc("month", "YYYYMMDD"))
+    before_month = Window.partitionBy("STN").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = rows.groupBy("STN", "month").agg(*[F.max_by(known[c], F.when(known[c].isNotNull(), at)).alias(c) for c in measures])
+    months = months.select("STN", "month", *[F.last(c, ignorenulls=True).over(before_month).alias(f"{c}_carried") for c in measures])
+    so_far = Window.partitionBy("STN", "month").orderBy("YYYYMMDD", "HH", "ID").rowsBetween(Window.unboundedPreceding, 0)
+    in_month = rows.withColumns({f"{c}_filled": F.last(known[c], ignorenulls=True).over(so_far) for c in measures})
+    filled = in_month.join(months, ["STN", "month"]).withColumns({f"{c}_filled": F.coalesce(f"{c}_filled", f"{c}_carried") for c in measures})
+    changed = [(known[c].isNull() & F.col(f"{c}_filled").isNotNull()).cast("int") for c in measures]
+    others = [c for c in readings.columns if c not in measures]
+    return filled.select(*others, *[F.col(f"{c}_filled").alias(c) for c in measures], reduce(Column.__add__, changed).alias("filled"))
+
+
+def gap_free_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Forecast every reading with the saved tree, missing measurements filled from the station's earlier readings.
+
+    A reading that still lacks a measurement has no prediction.
+    """
+    model = saved_model(spark, sf_dir)
+    filled = fill_from_earlier(read_table(spark, sf_dir, "water_hours").dropDuplicates(["ID"]).drop("Gallons"))
+    measures = schemas.FEATURES
+    # The tree takes no nulls: they are scored as 0, and the result is dropped.
+    scored = score(model, filled.withColumn("kept", F.struct(*measures)).na.fill(0.0, measures))
+    whole = reduce(Column.__and__, [F.col(f"kept.{c}").isNotNull() for c in measures])
+    return scored.select(
+        F.col("ID").alias("id"), F.col("YYYYMMDD").alias("yyyymmdd"), F.col("HH").alias("hh"), "kept.*", "filled",
+        F.when(whole, F.col("prediction")).alias("prediction"),
+    )
+
+
+def with_previous_use(readings: DataFrame) -> DataFrame:
+    """Readings whose station has a known water use at the same hour of the day before, as ``previous_use``.
+
+    Of several readings of that hour the one with the highest ID counts.
+    """
+    next_day = F.timestamp_seconds(F.unix_seconds("YYYYMMDD") + 86400).alias("YYYYMMDD")
+    known = readings.where(F.col("Gallons").isNotNull() & ~F.isnan("Gallons"))
+    earlier = known.groupBy("STN", "HH", next_day).agg(F.max_by("Gallons", "ID").alias("previous_use"))
+    return readings.join(earlier, ["STN", "HH", "YYYYMMDD"])
+
+
+def demand_history_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Forecast water use from the weather and the use at the same hour of the day before.
+
+    The tree is fitted on the first 90% of complete readings by ID, saved beside the
+    weather-only tree, and scores the rest.
+    """
+    readings = read_table(spark, sf_dir, "water_hours").dropDuplicates(["ID"])
+    complete = with_previous_use(readings).select(*schemas.TRAINING_COLUMNS, "previous_use").na.drop()
+    train, test, _, _ = ordered_split(complete, "ID", HOLDOUT_FRACTION_TRAIN)
+    model = fit_tree(train, features=[*schemas.FEATURES, "previous_use"], seed=TREE_SEED)
+    save_model(model, state_path(spark, sf_dir, "water_hours", "demand_history_tree"))
+    return score(model, test).select(
+        F.col("ID").alias("id"), F.col("YYYYMMDD").alias("yyyymmdd"), F.col("HH").alias("hh"), F.col("Gallons").alias("gallons"),
+        "previous_use", "prediction",
+    )
+
+
+def station_models(spark: SparkSession, sf_dir: str, at_once: int = 8) -> DataFrame:
+    """Compare a tree for each station with one shared tree, on the last tenth of the station's readings by ID.
+
+    The errors stand beside that of a constant forecast, the station's mean use in training. Stations
+    are fitted ``at_once`` at a time, each as a distributed job over its own files.
+    """
+    columns = ["STN", *schemas.TRAINING_COLUMNS]
+    complete = read_table(spark, sf_dir, "water_hours").select(*columns).dropDuplicates(["ID"]).na.drop()
+    numbered = number_in_groups(complete, "STN", "ID", "place")
+    # floor(0.9 n) in whole numbers
+    sizes = complete.groupBy("STN").agg(F.floor(F.count("*") * round(HOLDOUT_FRACTION_TRAIN * 10) / 10).alias("train_rows"))
+    path = run_path(spark, sf_dir, "station_readings")
+    sided = numbered.join(sizes, "STN").withColumn("held", F.col("place") > F.col("train_rows"))
+    sided = sided.drop("place", "train_rows")
+    sided.hint("rebalance", "STN", "held").write.partitionBy("STN", "held").parquet(path)
+    readings = spark.read.schema(sided.schema).parquet(path)
+
+    def error(of: str | float):
+        off = F.col("Gallons") - (F.col(of) if isinstance(of, str) else F.lit(of))
+        return F.sqrt(F.avg(off * off))
+
+    shared = fit_tree(readings.where("not held"), seed=TREE_SEED)
+    shared_errors = {r["STN"]: r["rmse"] for r in score(shared, readings.where("held")).groupBy("STN").agg(error("prediction").alias("rmse")).collect()}
+
+    def compare(station: int) -> tuple | None:
+        own = readings.where(F.col("STN") == station)
+        known = own.where("not held").agg(F.count("*").alias("rows"), F.avg("Gallons").alias("mean")).first()
+        if not known["rows"]:
+            return None
+        tree = fit_tree(own.where("not held"), seed=TREE_SEED)
+        rows, own_error, constant = score(tree, own.where("held")).agg(F.count("*"), error("prediction"), error(known["mean"])).first()
+        return station, known["rows"], rows, own_error, shared_errors[station], constant
+
+    with ThreadPoolExecutor(at_once) as pool:
+        results = [row for row in pool.map(compare, sorted(shared_errors)) if row]
+    return spark.createDataFrame(
+        results, "STN int, train_rows bigint, test_rows bigint, own_rmse double, shared_rmse double, baseline_rmse double"
+    )
+
+
+def train_and_fill_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train the tree if none is saved for these rows, then run :func:`gap_free_forecast`."""
+    return after_training(gap_free_forecast, spark, sf_dir)
+
+
 def yearly_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Test the forecast year by year: a tree fitted on all earlier years against that year's distinct rows.
 
@@ -456,6 +589,51 @@ compared AS (
 SELECT ID, STN, YYYYMMDD, HH, ID - lowest AS behind FROM compared WHERE ID > lowest
 """
 
+MISSING_HOURS_SQL = """
+WITH hours AS (SELECT DISTINCT STN, YYYYMMDD + to_hours(HH) AS first_after FROM water_hours),
+compared AS (SELECT *, lag(first_after) OVER (PARTITION BY STN ORDER BY first_after) AS last_before FROM hours)
+SELECT STN, last_before, first_after, CAST((epoch(first_after) - epoch(last_before)) / 3600 AS BIGINT) - 1 AS hours
+FROM compared WHERE epoch(first_after) - epoch(last_before) > 3600
+"""
+
+# Filled measurements and previous use only: the trees have no SQL.
+_known = {c: f"CASE WHEN lower(CAST({c} AS VARCHAR)) NOT IN ('nan', '-nan') THEN {c} END" for c in [*schemas.FEATURES, schemas.LABEL]}
+FILLED_READINGS_SQL = f"""
+WITH known AS (
+  SELECT DISTINCT ON (ID) ID, STN, YYYYMMDD, HH, {", ".join(f"{_known[c]} AS {c}" for c in schemas.FEATURES)} FROM water_hours
+),
+filled AS (
+  SELECT ID, YYYYMMDD, HH, {", ".join(f"{c} AS own_{c}, last_value({c} IGNORE NULLS) OVER so_far AS {c}" for c in schemas.FEATURES)}
+  FROM known WINDOW so_far AS (PARTITION BY STN ORDER BY YYYYMMDD, HH, ID ROWS UNBOUNDED PRECEDING)
+)
+SELECT ID AS id, YYYYMMDD AS yyyymmdd, HH AS hh, {", ".join(schemas.FEATURES)},
+       {" + ".join(f"CAST(own_{c} IS NULL AND {c} IS NOT NULL AS INTEGER)" for c in schemas.FEATURES)} AS filled
+FROM filled
+"""
+
+PREVIOUS_USE_SQL = f"""
+WITH readings AS (SELECT DISTINCT ON (ID) * FROM water_hours),
+earlier AS (
+  SELECT STN, HH, YYYYMMDD + INTERVAL 24 HOURS AS YYYYMMDD, arg_max(g, ID) AS previous_use
+  FROM (SELECT *, {_known["Gallons"]} AS g FROM readings) WHERE g IS NOT NULL GROUP BY ALL
+),
+complete AS (
+  SELECT r.*, previous_use, row_number() OVER (ORDER BY ID) AS k, count(*) OVER () AS n
+  FROM readings r JOIN earlier USING (STN, HH, YYYYMMDD) WHERE {_COMPLETE_FILTER}
+)
+SELECT ID AS id, YYYYMMDD AS yyyymmdd, HH AS hh, Gallons AS gallons, previous_use FROM complete WHERE k > floor(0.9 * n)
+"""
+
+STATION_SIZES_SQL = f"""
+WITH complete AS (SELECT * FROM (SELECT DISTINCT ON (ID) * FROM water_hours) WHERE {_COMPLETE_FILTER}),
+sided AS (
+  SELECT STN, Gallons, row_number() OVER (PARTITION BY STN ORDER BY ID) > floor(0.9 * count(*) OVER (PARTITION BY STN)) AS held FROM complete
+),
+known AS (SELECT STN, count(*) AS train_rows, avg(Gallons) AS mean FROM sided WHERE NOT held GROUP BY STN)
+SELECT s.STN, any_value(train_rows) AS train_rows, count(*) AS test_rows, sqrt(avg(power(Gallons - mean, 2))) AS baseline_rmse
+FROM sided s JOIN known k ON s.STN = k.STN WHERE held GROUP BY s.STN
+"""
+
 BACKTEST_BASELINE_SQL = f"""
 WITH complete AS (SELECT *, CAST(year(YYYYMMDD AT TIME ZONE 'UTC') AS INTEGER) AS y FROM ({COMPLETE_ROWS_SQL})),
 held AS (SELECT DISTINCT * FROM complete),

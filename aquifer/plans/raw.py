@@ -21,6 +21,7 @@ from aquifer.functions.parsing import (
     DAY_CODE_PATTERN,
     INTEGER_PATTERN,
     parse_day_code,
+    parse_integer,
     sql_text,
     trim_spaces,
     utc_midnight,
@@ -34,7 +35,7 @@ from aquifer.operators.stats import mean_stddev, zscore
 from aquifer.plans.hourly import HOLDOUT_FRACTION_TRAIN, TREE_SEED, narrow_predictions
 from aquifer.session import run_path, stage, work_path
 from aquifer.sources.keyed import metric_table
-from aquifer.sources.tables import read_csv, read_table, write_columnar, write_csv
+from aquifer.sources.tables import read_csv, read_csv_lines, read_table, write_columnar, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -149,6 +150,30 @@ def raw_readings_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return typed
 
 
+def load_station_file(spark: SparkSession, path: str, rejects_path: str) -> DataFrame:
+    """Load a delivered station file (a line number and the cells of each line), damaged lines included.
+
+    A line is ``short`` or ``long`` if it has fewer or more cells than the header, and has a ``bad value`` if
+    a cell that isn't blank doesn't parse. Such lines have a ``reason`` and no values but their number; their
+    text is stored with the reason at ``rejects_path``. All others are typed, blank cells as null.
+    """
+    columns = ["line_no", *schemas.RAW_CELLS]
+    lines = read_csv_lines(spark, path, columns)
+    text = F.coalesce("line", F.concat_ws(",", *[F.coalesce(c, F.lit("")) for c in columns])).alias("text")
+    number = parse_integer(trim_spaces(F.col("line_no")), "bigint").alias("line_no")
+    cells = lines.select(number, text, F.size(F.split("line", ",")).alias("cells"), *schemas.RAW_CELLS).selectExpr(
+        "line_no", "text", "cells", *[f"btrim(`{c}`, ' ') AS `{c}`" for c in schemas.RAW_CELLS]
+    )
+    typed = cells.selectExpr("line_no", "text", "cells", f"struct({', '.join(typed_cells())}) AS typed",
+                             "line_no IS NULL OR " + " OR ".join(f"coalesce(`{c}` != '' AND ({_cell_value_sql(c)}) IS NULL, false)" for c in schemas.RAW_CELLS) + " AS bad")
+    reason = (
+        F.when(F.col("cells") < len(columns), "short").when(F.col("cells") > len(columns), "long").when(F.col("bad"), "bad value")
+    )
+    judged = typed.withColumn("reason", reason)
+    judged.where("reason is not null").select("line_no", "reason", "text").write.parquet(rejects_path)
+    return judged.select("line_no", "reason", *[F.when(F.col("reason").isNull(), F.col(f"typed.{c}")).alias(c) for c in schemas.RAW_CELLS])
+
+
 def parse_day_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each line's day code, trimmed, with its date when it names a real day."""
     raw = read_table(spark, sf_dir, "hourly_raw")

@@ -73,6 +73,18 @@ def read_csv_text(spark: SparkSession, path: str, null_text: str = "") -> DataFr
     return reader.option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True).csv(path)
 
 
+def read_csv_lines(spark: SparkSession, path: str, columns: list[str], line: str = "line") -> DataFrame:
+    """Read comma-separated text with a header, every value as it stands there, without losing damaged lines.
+
+    A line with too few or too many values keeps the values that fit and has its whole text in the
+    column ``line``, which is null for all others.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, line]])
+    # Without all columns the parser would not notice a line of another length.
+    reader = spark.read.schema(schema).option("header", True).option("columnNameOfCorruptRecord", line).option("columnPruning", False)
+    return reader.option("mode", "PERMISSIVE").csv(path)
+
+
 class ColumnNameCollisionError(ValueError):
     """Two columns would get the same name after normalisation."""
 

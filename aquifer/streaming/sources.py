@@ -15,23 +15,27 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
 
 
+#: Files and Kafka messages that one batch of a stream reads at most, so that a backlog can't fill the cluster.
+FILES_PER_BATCH = 1000
+MESSAGES_PER_BATCH = 50_000_000
+
+
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of a table folder with a declared schema.
+                files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the files of a table folder with a declared schema, the oldest first.
 
     A single file is streamed through its folder with a file-name filter, since
     the file source watches folders.
     """
-    reader = spark.readStream.schema(schema).format(fmt)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFilesPerTrigger", files_per_batch)
     if _is_file(spark, path):
         folder, name = posixpath.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
 
 
-def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
+def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
+                 messages_per_batch: int = MESSAGES_PER_BATCH) -> DataFrame:
     """Stream a Kafka topic (needs the Kafka connector on the classpath).
 
     Yields key, value, topic, partition, offset and timestamp, the columns the
@@ -42,6 +46,7 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
+        .option("maxOffsetsPerTrigger", messages_per_batch)
         .load()
     )
 

@@ -97,7 +97,8 @@ def test_logistic_fit_matches_independent_solution(spark):
 def test_income_classifier_laws(spark):
     out = census.income_classifier(spark, _sf()).first()
     assert out.columns == 15
-    assert out.train_rows + out.test_rows <= out.rows
+    kept = census.census_clean(spark, _sf()).na.drop(subset=["age", "hours_per_week", "income"]).count()
+    assert out.train_rows + out.test_rows == kept
     assert out.area_under_roc > 0.5
 
 
@@ -116,3 +117,34 @@ def test_tree_rules_reproduce_predictions(spark):
         assert rules[node].prediction == pytest.approx(row.prediction, rel=1e-6)
     leaves = [r for r in rules.values() if r.leaf]
     assert sum(r.rows for r in leaves) == rules[1].rows
+
+
+def test_own_and_shared_trees_beat_a_constant(spark):
+    found = hourly.station_models(spark, _sf()).collect()
+    largest = max(found, key=lambda r: r.test_rows)
+    assert largest.own_rmse < 0.9 * largest.baseline_rmse and largest.shared_rmse < largest.baseline_rmse
+
+
+def test_history_helps_the_forecast(spark):
+    rows = hourly.demand_history_forecast(spark, _sf()).collect()
+    gallons = np.array([r.gallons for r in rows])
+    error = np.sqrt(np.mean((gallons - [r.prediction for r in rows]) ** 2))
+    assert len({r.prediction for r in rows}) <= 32 and error <= 0.6 * gallons.std()
+
+
+def test_filled_readings_are_scored_by_the_saved_tree(spark):
+    sf = _sf("sf0.001")
+    found = {r.id: r for r in hourly.train_and_fill_gaps(spark, sf).collect()}
+    scored = {r.id: r.prediction for r in hourly.tree_score(spark, sf).collect()}
+    assert all(found[i].prediction == pytest.approx(p) and found[i].filled == 0 for i, p in scored.items())
+    assert all((r.prediction is None) == any(r[c] is None for c in FEATURES) for r in found.values())
+
+
+def test_prepared_rows_are_forecast_within_the_spread_of_their_label(spark):
+    """The label is random: a tree can't beat its mean, 1000 times that of |N(0, 1)|, nor be far off it."""
+    from aquifer.plans import raw
+
+    rows = raw.prepare_and_forecast(spark, _sf()).collect()
+    gallons, prediction = (np.array([r[c] for r in rows], float) for c in ("gallons", "prediction"))
+    assert gallons.mean() == pytest.approx(1000 * np.sqrt(2 / np.pi), abs=4 * gallons.std() / np.sqrt(len(rows)))
+    assert np.sqrt(np.mean((gallons - prediction) ** 2)) / gallons.std() == pytest.approx(1, abs=0.2)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,6 +110,44 @@ def test_rmse_and_curve_areas(spark):
     assert curve_areas(single, ["score"], "label").first()[3:] == (None, None)
 
 
+def _areas(points: list[tuple[float, int]]) -> tuple[float, float]:
+    """Both curve areas, one distinct score after the other."""
+    positives = sum(label for _, label in points)
+    negatives = len(points) - positives
+    curve = [(0, 0)]
+    for score in sorted({score for score, _ in points}, reverse=True):
+        above = [label for value, label in points if value >= score]
+        curve.append((sum(above), len(above) - sum(above)))
+    roc = sum((b[1] - a[1]) * (a[0] + b[0]) / 2 for a, b in zip(curve, curve[1:])) / positives / negatives
+    precision = [tp / (tp + fp) for tp, fp in curve[1:]]
+    precision = [precision[0], *precision]
+    pr = sum((b[0] - a[0]) * (precision[k] + precision[k + 1]) / 2 for k, (a, b) in enumerate(zip(curve, curve[1:]))) / positives
+    return roc, pr
+
+
+def test_curve_areas_over_many_ranges_and_empty_columns(spark):
+    draw = random.Random(3)
+    rows = [(draw.choice([draw.random(), 0.5, None]), None, float(draw.randint(0, 2)), draw.randint(0, 1)) for _ in range(600)]
+    df = spark.createDataFrame(rows, "a double, nothing double, c double, label int")
+    found = {r.column_name: r for r in curve_areas(df, ["a", "nothing", "c"], "label").collect()}
+    for column, k in (("a", 0), ("c", 2)):
+        points = [(row[k], row[3]) for row in rows if row[k] is not None]
+        assert tuple(found[column][3:]) == pytest.approx(_areas(points)) and found[column].rows == len(points)
+    assert tuple(found["nothing"]) == ("nothing", 0, 0, None, None)
+
+
+@pytest.mark.parametrize("k", [0, 37, 900, 1500, 2100, 5000])
+def test_long_prefixes_equal_a_sort(spark, k):
+    """A third of the rows share one key, and some have none."""
+    draw = random.Random(4)
+    rows = [(draw.choice([None, 500, 500, 500, draw.randint(0, 1000)]), draw.randint(0, 3)) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "id long, other int")
+    found = [tuple(r) for r in split_mod.first_rows(df, "id", k, rows_of_one_task=10).collect()]
+    wanted = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1]))[:k]
+    assert [i for i, _ in found] == [i for i, _ in wanted]
+    assert sorted(found, key=str) == sorted(wanted, key=str)
+
+
 def test_hash_split_is_stable(spark):
     df = spark.range(0, 4000).withColumnRenamed("id", "record_id")
     side = split_mod.hash_split_side(123, F.col("record_id"))
@@ -209,3 +248,12 @@ def test_backtest_beats_a_constant_forecast(spark):
     for row in years:
         if row.train_rows >= 5000 and row.test_rows >= 2000:
             assert row.rmse <= 0.85 * row.baseline_rmse
+
+
+def test_drift_compares_with_the_run_before_even_without_an_error(spark, scratch_dir):
+    from aquifer.plans.predictions import rmse_drift
+
+    runs = [(1, "26/01/31/10/00", 5.0), (2, "26/02/01/10/00", None), (3, "26/02/01/11/00", 7.0), (4, "26/03/01/09/00", 8.0)]
+    spark.createDataFrame(runs, "run_id long, date string, rmse float").write.parquet(f"{scratch_dir}/rmse_log.parquet")
+    found = {r.date: (r.previous_rmse, r.change) for r in rmse_drift(spark, scratch_dir).collect()}
+    assert found == {runs[0][1]: (None, None), runs[1][1]: (5.0, None), runs[2][1]: (None, None), runs[3][1]: (7.0, 1.0)}

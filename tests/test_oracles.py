@@ -58,6 +58,10 @@ CASES = [
     ("late_readings", hourly.late_readings, hourly.LATE_ROWS_SQL),
     ("stream_rejects_summary", streaming.stream_rejects_summary, messages.REJECTS_BY_INTERVAL_SQL),
     ("yearly_baseline", lambda *at: hourly.yearly_backtest(*at).drop("rmse"), hourly.BACKTEST_BASELINE_SQL),
+    ("missing_hours", hourly.missing_hours, hourly.MISSING_HOURS_SQL),
+    ("filled_readings", lambda *at: hourly.train_and_fill_gaps(*at).drop("prediction"), hourly.FILLED_READINGS_SQL),
+    ("previous_use", lambda *at: hourly.demand_history_forecast(*at).drop("prediction"), hourly.PREVIOUS_USE_SQL),
+    ("station_sizes", lambda *at: hourly.station_models(*at).drop("own_rmse", "shared_rmse"), hourly.STATION_SIZES_SQL),
     ("feature_profile", hourly.feature_profile, hourly.FEATURE_PROFILE_SQL),
 ]
 

@@ -31,3 +31,20 @@ def test_quarantined_cells(spark):
         raw.raw_readings_ingest(spark, base).count()
         stored = spark.read.parquet(work_path(spark, base, "rejects", "hourly_cells"))
         assert_same_rows(rows_of(stored), duck(_bad_cells_sql(), base))
+
+
+def test_damaged_lines_are_kept_apart(spark, scratch_dir):
+    """The lines are made up: one is cut, one has a cell too many, one has an unreadable and one a blank cell."""
+    good = ["  260", "20190105"] + ["    5"] * 23
+    lines = [
+        ["1", *good], ["2", *good[:-1]], ["3", *good, "0"], ["4", *good[:5], "  n/a", *good[6:]], ["5", *good[:5], "     ", *good[6:]], ["1", *good],
+    ]
+    with open(os.path.join(scratch_dir, "station.csv"), "w") as file:
+        file.write("\n".join(",".join(line) for line in [["line_no", *schemas.RAW_CELLS], *lines]))
+    loaded = raw.load_station_file(spark, os.path.join(scratch_dir, "station.csv"), f"{scratch_dir}/rejects")
+    found = [(r.line_no, r.reason, r.STN, r.FF, r.Y) for r in loaded.orderBy("line_no").collect()]
+    rejected = [(n, reason, None, None, None) for n, reason in ((2, "short"), (3, "long"), (4, "bad value"))]
+    assert found == [(1, None, 260, 5, 5)] * 2 + rejected + [(5, None, 260, None, 5)]
+    assert loaded.select("reason").where("reason = 'long'").count() == 1
+    rejects = {r.line_no: (r.reason, r.text) for r in spark.read.parquet(f"{scratch_dir}/rejects").collect()}
+    assert rejects == {n: (reason, ",".join(lines[n - 1])) for n, reason in ((2, "short"), (3, "long"), (4, "bad value"))}

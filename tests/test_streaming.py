@@ -140,3 +140,63 @@ def test_continuous_stream_stops_and_resumes(spark, scratch_dir):
         running.stop()
     resumed = rows_of(jobs.stream_rejects_summary(spark, tables))
     assert_same_rows(resumed, rows_of(jobs.stream_rejects_summary(spark, os.path.join(data_root(), "sf0.001"))))
+
+
+def _in_files(scratch_dir: str, parts: int) -> str:
+    """A folder of tables whose messages and prediction writes come in several files."""
+    tables = os.path.join(scratch_dir, "tables")
+    os.makedirs(topic := os.path.join(tables, "weather_messages.parquet"))
+    _split_topic(topic, parts)
+    os.makedirs(log := os.path.join(tables, "forecast_writes.parquet"))
+    writes = pq.read_table(os.path.join(data_root(), "sf0.001", "forecast_writes.parquet"))
+    for k in range(parts):
+        pq.write_table(writes.take(list(range(k, writes.num_rows, parts))), os.path.join(log, f"part-{k}.parquet"))
+    shutil.copy(os.path.join(data_root(), "sf0.001", "water_hours.parquet"), tables)
+    return tables
+
+
+def test_every_stream_gives_the_same_with_one_file_a_batch(spark, scratch_dir):
+    tables, whole = _in_files(scratch_dir, 3), os.path.join(data_root(), "sf0.001")
+    after_training(saved_model, spark, tables)
+    after_training(saved_model, spark, whole)
+    for job in (jobs.stream_tap, jobs.stream_decode, jobs.stream_latest_readings, jobs.stream_rejects_summary, jobs.stream_score,
+                jobs.stream_forecast, jobs.live_peak_stream, jobs.model_handover):
+        assert_same_rows(rows_of(job(spark, tables, files_per_batch=1)), rows_of(job(spark, whole)))
+
+
+def test_model_handover_follows_the_send_time(spark, scratch_dir):
+    """The stream stops before the handover, and late messages from before it come after it."""
+    tables = os.path.join(scratch_dir, "tables")
+    os.makedirs(topic := os.path.join(tables, "weather_messages.parquet"))
+    shutil.copy(os.path.join(data_root(), "sf0.001", "water_hours.parquet"), tables)
+    messages_table = pq.read_table(os.path.join(data_root(), "sf0.001", "weather_messages.parquet")).sort_by("timestamp")
+    n = messages_table.num_rows
+    early = list(range(0, n // 4))
+    late = [k for k in range(n // 4, n) if k % 5] + [k for k in range(n // 4, n) if not k % 5]
+    pq.write_table(messages_table.take(early), os.path.join(topic, "part-0.parquet"))
+    first = after_training(jobs.model_handover, spark, tables).collect()
+    assert {r.model for r in first} == {1}
+    for k in range(2):
+        half = late[k * len(late) // 2 : (k + 1) * len(late) // 2]
+        pq.write_table(messages_table.take(half), os.path.join(topic, f"part-{k + 1}.parquet"))
+        found = jobs.model_handover(spark, tables).collect()
+    assert set(first) <= set(found)
+    valid = messages.decoded(spark.read.parquet(topic)).where("valid").select("partition", "offset", "timestamp").collect()
+    cut = jobs.HANDOVER.replace(tzinfo=None)
+    assert {(r.partition, r.offset): r.model for r in found} == {(r.partition, r.offset): 1 + (r.timestamp >= cut) for r in valid}
+    assert len(found) == len(valid) and all(len({r.prediction for r in found if r.model == m}) <= 32 for m in (1, 2))
+
+
+def test_kafka_source_is_asked_for_bounded_batches():
+    """Without a broker, only the options are checked."""
+    from types import SimpleNamespace
+
+    from aquifer.streaming.sources import kafka_stream
+
+    options = {}
+    reader = SimpleNamespace(load=lambda: options)
+    reader.option = lambda key, value: options.update({key: value}) or reader
+    spark = SimpleNamespace(readStream=SimpleNamespace(format=lambda name: options.update(format=name) or reader))
+    assert kafka_stream(spark, "host:9092", "readings", messages_per_batch=10) == {
+        "format": "kafka", "kafka.bootstrap.servers": "host:9092", "subscribe": "readings", "startingOffsets": "earliest", "maxOffsetsPerTrigger": 10,
+    }
