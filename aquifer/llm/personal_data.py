@@ -3,19 +3,20 @@
 Email addresses, IP addresses, payment cards and phone numbers are found by their
 form. Hiding them is not enough if other words of the text still identify them: a
 name that occurs only in texts with one phone number reveals that number. How strongly
-a term reveals an entity is measured over the whole corpus, as the share of the
-entity's information that the term carries (pointwise mutual information over
-self-information). Terms beyond a threshold are hidden as well. Everything is a
-column expression or a join.
+a term reveals an entity is measured over the whole corpus, as the part of the entity's information
+(its self-information less the mutual information with the term) that stays unknown to someone who knows the term. Terms
+that leave almost nothing unknown are hidden as well. Everything is a column expression or a join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifer.llm.quality import let
-from aquifer.session import table_path
+from aquifer.session import stage, table_path
 
 # Matches start where a run of their characters starts, or right after another
 # match, and never give characters back, so that long runs take linear time.
@@ -25,24 +26,32 @@ CARD = r"(?<![0-9])[0-9]++(?:[\x20-][0-9]++)*+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-#: Share of an entity's information from which a term counts as revealing it.
+#: Share of the documents with a term that must hold an entity for the term to reveal it. Knowing the term then leaves
+#: at most -log2(0.8), a third of a bit, of the entity's information.
 REVEALING = 0.8
-#: Added to the number of texts with a term and with an entity, since few texts are weak evidence.
-_SMOOTHING = 0.5
+_TERM = r"[\p{L}\p{N}]+"
 _NO_TERM = r"[^\p{L}\p{N}]+"
+#: A capital in the middle of a sentence.
+_NAME = r"(?<=[\p{L}\p{N},;:][ \t])\p{Lu}[\p{L}\p{N}]*"
+#: Letters with digits, as in user names, and long numbers.
+_IDENTIFIER = r"\p{L}[\p{L}\p{N}]*[0-9]|[0-9][\p{L}\p{N}]*\p{L}|[0-9]{5}"
 
 _SPANS = "array<struct<kind:string,start:int,end:int,match:string>>"
 
 
-def _spans(text: Column, pattern: Column, kind: str) -> Column:
-    """Matches of a pattern with their places, in characters: array of kind, start, end and match."""
+def _spans(text: Column, pattern: Column, kind: str, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """Matches of a pattern with their places, in characters: array of kind, start, end and match.
+
+    With ``wanted``, only the matches for which it is true.
+    """
     start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
 
     def add(found: Column, step: Column) -> Column:
         begin = found["at"] + F.length(step["gap"])
         end = begin + F.length(step["match"])
         span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), step["match"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(found["spans"], F.array(span)).alias("spans"))
+        spans = F.concat(found["spans"], F.array(span))
+        return F.struct(end.alias("at"), (spans if wanted is None else F.when(wanted(step["match"]), spans).otherwise(found["spans"])).alias("spans"))
 
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     steps = let(matches, lambda found: F.zip_with(
@@ -78,27 +87,47 @@ def personal_spans(text: Column) -> Column:
     return F.concat(email, ip, card, phone)
 
 
-def revealing_terms(documents: DataFrame) -> DataFrame:
-    """Columns ``content`` (hash of a text) and ``term``: the terms of a text that reveal one of its entities.
+def _terms(text: Column) -> Column:
+    """The different terms of a text in lower case, each once, and whether it stands there in lower case (``plain``)."""
+
+    def marked(terms: Column, plain: bool) -> Column:
+        return F.transform(terms, lambda term: F.struct(term.alias("term"), F.lit(plain).alias("plain")))
+
+    def both(words: Column) -> Column:
+        plain = F.filter(words, lambda word: (word == F.lower(word)) & (word != ""))
+        other = F.transform(F.filter(words, lambda word: word != F.lower(word)), lambda word: F.lower(word))
+        return F.concat(marked(plain, True), marked(F.array_except(other, plain), False))
+
+    return let(F.array_distinct(F.split(text, _NO_TERM)), both)
+
 
-    A term is a run of letters and digits anywhere in the text. Counts run over all
-    different texts of ``documents``, so copies of one text are no evidence.
+def revealing_terms(documents: DataFrame, holders: DataFrame) -> DataFrame:
+    """Columns ``content`` (hash of a text) and ``term``, in lower case: the terms of a text that reveal one of its entities.
+
+    ``holders`` are the documents with entities: ``content``, ``text`` and ``found``. A term reveals an entity if most documents with the
+    term hold it. Two different texts that share both are evidence for any term. In a
+    single text, or copies of it, any rare word would do so by chance; there only names (never written
+    in lower case in ``documents``) and identifiers count.
     """
-    texts = documents.select(F.col("text").cast("string")).where("text is not null")
-    n_texts = texts.select(F.xxhash64("text")).distinct().count()
-    words = F.array_remove(F.array_distinct(F.split("text", _NO_TERM)), "")
-    totals = texts.distinct().select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    held = texts.select(
-        F.xxhash64("text").alias("content"), F.array_distinct(F.transform(personal_spans(F.col("text")), lambda s: s["match"])).alias("entities"),
-        words.alias("terms"),
-    ).where(F.size("entities") > 0).distinct()
-    entities = held.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
-    pairs = held.select("content", "terms", F.explode("entities").alias("entity")).select("content", "entity", F.explode("terms").alias("term"))
-    together = pairs.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    n_term, n_entity = F.col("n_term") + _SMOOTHING, F.col("n_entity") + _SMOOTHING
-    known, shared = F.log(n_texts / n_entity), F.log(F.col("n_both") * n_texts / (n_term * n_entity))
-    rated = together.join(entities, "entity").join(totals, "term").where((known > 0) & (shared >= REVEALING * known))
-    return pairs.join(rated.select("entity", "term"), ["entity", "term"]).select("content", "term").distinct()
+    totals = documents.select(F.explode(_terms(F.col("text").cast("string"))).alias("found")).groupBy(F.col("found.term").alias("term")).agg(
+        F.count("*").alias("n_term"), F.count_if("found.plain").alias("n_plain")
+    )
+    texts = holders.groupBy("content").agg(F.first("text").alias("text"), F.first("found").alias("found"), F.count("*").alias("copies"))
+    names = F.transform(F.regexp_extract_all("text", F.lit(_NAME), F.lit(0)), lambda name: F.struct(F.lower(name).alias("term"), F.lit(False).alias("identifier")))
+    identifiers = F.transform(
+        F.filter(F.split("text", _NO_TERM), lambda word: word.rlike(_IDENTIFIER)),
+        lambda word: F.struct(F.lower(word).alias("term"), F.lit(True).alias("identifier")),
+    )
+    named = texts.select("content", "copies", F.explode(F.array_distinct(F.concat(names, identifiers))).alias("name")).select("content", "copies", "name.*")
+    alone = named.join(totals, "term").where((F.col("copies") >= REVEALING * F.col("n_term")) & (F.col("identifier") | (F.col("n_plain") == 0)))
+
+    entities = texts.select("content", F.explode(F.array_distinct(F.transform("found", lambda s: s["match"]))).alias("entity"))
+    shared = entities.join(entities.groupBy("entity").agg(F.count("*").alias("n_texts")).where("n_texts > 1"), "entity")
+    pairs = shared.join(texts, "content").select("content", "copies", "entity", F.explode(_terms(F.col("text"))["term"]).alias("term"))
+    together = pairs.groupBy("entity", "term").agg(F.count("*").alias("n_texts"), F.sum("copies").alias("n_both")).where("n_texts > 1")
+    rated = together.join(totals, "term").where(F.col("n_both") >= REVEALING * F.col("n_term"))
+    often = pairs.join(rated.select("entity", "term"), ["entity", "term"])
+    return alone.select("content", "term").unionByName(often.select("content", "term")).distinct()
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -108,25 +137,19 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     ``base_spans`` and ``all_spans`` (arrays of kind, start and end, in characters, end
     exclusive, by kind and place) and ``clean_text``, where each span is replaced by its
     kind. A null text counts as empty and has no spans. Rows that repeat a ``doc_id``
-    are each returned.
+    are each returned. Only texts with personal data are shuffled.
     """
-    rows = documents.select(
+    found = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    )
-    found = rows.withColumn("found", personal_spans(F.col("text")))
-    contents = found.where(F.size("found") > 0).select("doc_id", F.xxhash64("text").alias("content")).distinct()
-    revealing = revealing_terms(documents).groupBy("content").agg(F.collect_set("term").alias("terms"))
-    patterns = (
-        contents.join(revealing, "content").groupBy("doc_id")
-        .agg(F.array_join(F.sort_array(F.array_distinct(F.flatten(F.collect_list("terms")))), "|").alias("terms"))
-    )
-    joined = found.join(patterns, "doc_id", "left")
-    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.col("terms"), F.lit(r")(?![\p{L}\p{N}])"))
-    terms = F.when(F.col("terms").isNotNull(), F.filter(
-        _spans(F.col("text"), pattern, "term"),
+    ).withColumn("found", personal_spans(F.col("text")))
+    holders = stage(found.where(F.size("found") > 0).withColumn("content", F.xxhash64("text")), "holders")
+    revealing = revealing_terms(documents, holders).groupBy("content").agg(F.collect_set("term").alias("revealing"))
+    terms = F.when(F.col("revealing").isNotNull(), F.filter(
+        _spans(F.col("text"), F.lit(_TERM), "term", lambda word: F.array_contains("revealing", F.lower(word))),
         lambda term: ~F.exists("found", lambda base: (base["start"] < term["end"]) & (term["start"] < base["end"])),
     )).otherwise(F.array().cast(_SPANS))
-    both = joined.select("doc_id", "text", "found", terms.alias("terms"))
+    hidden = holders.join(revealing, "content", "left").select("doc_id", "text", "found", terms.alias("terms"))
+    both = hidden.unionByName(found.where(F.size("found") == 0).withColumn("terms", F.array().cast(_SPANS)))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -240,7 +240,45 @@ def test_terms_far_from_an_entity_of_one_text_reveal_it(spark):
     for i in range(9):
         text = found[100 + i].clean_text
         assert "Wu" not in text and "wu77x" not in text and "[PHONE]" in text
-        assert found[100 + i].n_term == 3, "words that other texts share stay"
+        assert found[100 + i].n_term == 2 and text.startswith("Dear [TERM]"), "other words stay"
+
+
+def _plain_spans(text: str) -> list[tuple]:
+    """Personal data by its form alone, kind by kind."""
+    def digits(match: str) -> str:
+        return re.sub("[^0-9]", "", match)
+
+    def luhn(number: str) -> bool:
+        doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(number))]
+        return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15),
+    }
+    return [(kind, m.start(), m.end()) for kind, (pattern, fits) in kinds.items() for m in re.finditer(pattern, text) if fits(m[0])]
+
+
+def test_personal_spans_equal_a_plain_search(spark):
+    draw = random.Random(21)
+    pieces = ["@", ".", "-", " ", "+", "a", "b.c", "1", "25", "4111 1111", "1111-1111", "(5", ")", "x@y.z", "1.2.3.4", "+1 (555) 010-01", "\n", "é"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(1, 14))) for _ in range(1500)]
+    found = personal_data.find_personal_data(documents(spark, list(enumerate(texts)))).collect()
+    assert {r.doc_id: [tuple(s) for s in r.base_spans] for r in found} == {i: _plain_spans(text) for i, text in enumerate(texts)}
+
+
+def test_rare_words_beside_personal_data_stay_in_any_corpus(spark):
+    """Every text has words of its own; one has a made-up number, and a name that no other text has."""
+    draw = random.Random(22)
+    hidden = {}
+    for size in (40, 1500):
+        rows = [(i, f"{prose(draw, 12)} rare{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10 % 10]}{'uvwxyz'[i // 100 % 6]}{'x' * (i // 600)} {prose(draw, 5)}.") for i in range(size)]
+        rows.append((9999, "Onlyhere " + rows[0][1] + " +1 (555) 010-0177 unheard words, says Gundolf."))
+        found = {r.doc_id: r for r in personal_data.find_personal_data(documents(spark, rows)).collect()}
+        hidden[size] = (found[9999].n_term, "Gundolf" in found[9999].clean_text)
+    assert set(hidden.values()) == {(1, False)}
 
 
 @pytest.mark.parametrize("start", [
