@@ -13,6 +13,8 @@ in all its copies: they stay alike, and the search for near-duplicates leaves on
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +27,7 @@ from pyspark.sql import types as T
 from aquifer.llm.near_duplicates import near_duplicates
 from aquifer.llm.texts import hash_runs, hash_words, map_slices, mix, slices, unused_name, utf8
 from aquifer.llm.units import ranges
-from aquifer.session import table_path
+from aquifer.session import stage, table_path
 
 #: Leading words that pick a leaf.
 LEADING_WORDS = 3
@@ -61,7 +63,7 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
 def recurring_lines(documents: DataFrame) -> DataFrame:
     """Columns ``doc_id`` and ``line`` (hash) of every line to drop."""
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    lines = map_slices(texts, _lines, _LINES)
+    lines = stage(map_slices(texts, _lines, _LINES), "lines")
     templates = _templates(lines)
     copies = near_duplicates(documents).groupBy("doc_id").agg(F.min("component_id").alias("text_id"))
     held = lines.select("doc_id", "line", "n_words").join(templates, "line").join(copies, "doc_id")
@@ -94,34 +96,61 @@ def _templates(lines: DataFrame) -> DataFrame:
 
 
 def _match_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each line the first template of its leaf that it agrees with, or a new one.
+    """Give each line the template of its leaf that it agrees with most, or a new one.
 
     Lines come sorted by leaf, so only one leaf's templates are held at a time.
     """
-    leaf, shapes, names = None, np.empty((0, 0), np.uint8), []
-    fixed = np.empty((0, 0), bool)
+    leaf = templates = None
     for batch in batches:
         found = []
         for now, line, shape in zip(*(column.to_pylist() for column in batch.columns)):
-            places = np.frombuffer(shape, np.uint8)
             if now != leaf:
-                leaf, shapes, names = now, places[None], [line]
-                fixed = np.ones_like(shapes, bool)
-                found.append(line)
-                continue
-            agree = ((shapes == places) & fixed).mean(1)
-            best = int(agree.argmax())
-            if agree[best] >= AGREEMENT:
-                fixed[best] &= shapes[best] == places
-            else:
-                best = len(names)
-                names.append(line)
-                shapes = np.vstack([shapes, places])
-                fixed = np.vstack([fixed, np.ones(len(places), bool)])
-            found.append(names[best])
+                leaf, templates = now, _Leaf(len(shape))
+            found.append(templates.match(line, shape))
         yield pa.record_batch([batch.column("line"), pa.array(found, pa.int64())], names=["line", "template"])
 
 
+class _Leaf:
+    """Templates of the lines with one number of words and the same leading words.
+
+    A line may differ from its template in a few places. Cut into one part more than that, it has
+    at least one part in common with the line that began the template, so only templates found by a part are compared.
+    """
+
+    def __init__(self, words: int) -> None:
+        differing = words - math.ceil(AGREEMENT * words - 1e-9)
+        led = min(LEADING_WORDS, words)
+        edges = [led + (words - led) * k // (differing + 1) for k in range(differing + 2)]
+        self._parts = list(enumerate(zip(edges, edges[1:])))
+        self._least = words - differing
+        self._by_part: dict[tuple[int, bytes], list[int]] = defaultdict(list)
+        self._names: list[int] = []
+        self._shapes = np.empty((8, words), np.uint8)
+        self._fixed = np.ones((8, words), bool)
+
+    def match(self, line: int, shape: bytes) -> int:
+        """Name of the line's template. Places in which the line differs become variable."""
+        keys = [(k, shape[a:b]) for k, (a, b) in self._parts]
+        near = {template for key in keys for template in self._by_part.get(key, ())}
+        places = np.frombuffer(shape, np.uint8)
+        if near:
+            candidates = np.array(sorted(near))
+            equal = (self._shapes[candidates] == places) & self._fixed[candidates]
+            counts = equal.sum(1)
+            best = int(counts.argmax())
+            if counts[best] >= self._least:
+                self._fixed[candidates[best]] = equal[best]
+                return self._names[candidates[best]]
+        if len(self._names) == len(self._shapes):
+            self._shapes = np.concatenate([self._shapes, np.empty_like(self._shapes)])
+            self._fixed = np.concatenate([self._fixed, np.ones_like(self._fixed)])
+        self._shapes[len(self._names)] = places
+        for key in keys:
+            self._by_part[key].append(len(self._names))
+        self._names.append(line)
+        return line
+
+
 def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words (variable ones: alike), each line's range of words, and its text and first byte."""
     data, bounds = utf8(texts)

@@ -15,8 +15,9 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,7 +30,7 @@ from aquifer.session import table_path
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>",
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
@@ -69,6 +70,12 @@ def parse(page: str) -> list[Node]:
     pieces: list[str] = []
     linked = linked_from = links = 0
     unclosed: set[str] = set()
+    still_open = Counter()
+
+    def close() -> str:
+        still_open[open_tags[-1]] -= 1
+        open_nodes.pop(), labels.pop()
+        return open_tags.pop()
 
     def flush() -> None:
         nonlocal linked, linked_from
@@ -82,16 +89,19 @@ def parse(page: str) -> list[Node]:
         linked = linked_from = 0
 
     at, size = 0, len(page)
+    last = page.rfind(">") + 1  # no tag ends behind it, so nothing is searched there
     while at < size:
-        match = _TAG.search(page, at)
+        match = _TAG.search(page, at, last)
         if match is None:
-            pieces.append(page[at:])
+            pieces.append(page[at:].partition("<!--")[0])
             break
         if match.start() > at:
             pieces.append(page[at : match.start()])
         at = match.end()
         name = match[2] or match[5]
         if name is None:
+            if match[0].startswith("<!--") and not match[0].endswith("-->"):
+                break
             continue
         name, closing = name.lower(), match[1] or match[4]
         if name in _INLINE:
@@ -110,7 +120,7 @@ def parse(page: str) -> list[Node]:
         if name in _RAW and not closing:
             if name in unclosed or (name == "svg" and (match[3] or match[6] or "").endswith("/")):
                 continue
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(page, at)
+            end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.IGNORECASE).search(page, at, last)
             if end:
                 at = end.end()
             elif name in ("script", "style"):
@@ -120,16 +130,15 @@ def parse(page: str) -> list[Node]:
             continue
         flush()
         if closing:
-            if name in open_tags:
-                while open_tags.pop() != name:
-                    open_nodes.pop(), labels.pop()
-                open_nodes.pop(), labels.pop()
+            if still_open[name] > 0:
+                while close() != name:
+                    pass
             continue
         if name in _VOID:
             continue
         ends = _ENDS.get(name, {"p"})
         while open_tags[-1] in ends:
-            open_tags.pop(), open_nodes.pop(), labels.pop()
+            close()
         attributes = match[3] or match[6] or ""
         label = "data-rest" not in attributes and (labels[-1] or "data-main" in attributes)
         features = ["<" + name]
@@ -138,6 +147,7 @@ def parse(page: str) -> list[Node]:
             features += {"." + word.lower() for value in named for word in _WORD.findall(value)}
         nodes.append(Node(open_nodes[-1], features, None, label))
         open_tags.append(name)
+        still_open[name] += 1
         open_nodes.append(len(nodes) - 1)
         labels.append(label)
     flush()
@@ -162,7 +172,7 @@ def _message(odds: float, together: tuple[float, float]) -> float:
 def beliefs(nodes: list[Node], model: TextModel) -> tuple[list[float], list[float], list[float]]:
     """Log-odds of every node given the page; then those below it alone, and those from its parent."""
     weights, together = model
-    below = [sum(map(weights.get, node.features, _ZEROS)) for node in nodes]
+    below = [sum(map(weights.get, node.features, repeat(0.0))) for node in nodes]
     up = [0.0] * len(nodes)
     for k in range(len(nodes) - 1, 0, -1):
         up[k] = _message(below[k], together)
@@ -175,8 +185,6 @@ def beliefs(nodes: list[Node], model: TextModel) -> tuple[list[float], list[floa
     return total, below, above
 
 
-_ZEROS = [0.0] * 100_000
-
 
 def fit(pages: Iterable[str], passes: int = 200, rate: float = 0.3, penalty: float = 3e-5) -> TextModel:
     """Fit a model to pages whose elements carry the labels ``data-main`` and ``data-rest``."""

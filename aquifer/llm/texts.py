@@ -8,6 +8,7 @@ hashed together with a handful of numpy passes instead of a loop over words.
 from __future__ import annotations
 
 import gc
+import hashlib
 from collections.abc import Callable, Iterator
 from functools import cache, lru_cache
 from typing import NamedTuple
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame
 SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _WORD = 0xD1342543DE82EF95
+#: Bytes or words from which a sum of powers is no safe hash any more; the shortest known clash has 1,024.
+_LONG = 256
 _WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _ALNUM = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 
@@ -118,7 +121,8 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: n
     power, inverse = _powers(1 << max(int(len(data)).bit_length(), 20))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * power[: len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts])
+    hashes = mix((total[ends] - total[starts]) * inverse[starts])
+    return _rehash_long(hashes, starts, ends, lambda a, b: values[data[a:b]].astype(np.uint8))
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,7 +148,15 @@ def hash_runs(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     power, inverse = _powers(1 << max(int(len(hashes)).bit_length(), 20))
     total = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * power[: len(hashes)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[np.minimum(starts, len(inverse) - 1)] + (ends - starts).astype(np.uint64))
+    runs = mix((total[ends] - total[starts]) * inverse[np.minimum(starts, len(inverse) - 1)] + (ends - starts).astype(np.uint64))
+    return _rehash_long(runs, starts, ends, lambda a, b: hashes[a:b])
+
+
+def _rehash_long(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, content: Callable[[int, int], np.ndarray]) -> np.ndarray:
+    """Hash long spans by their content instead: sums of powers modulo 2^64 are equal for some of them."""
+    for k in np.flatnonzero(ends - starts > _LONG):
+        hashes[k] = int.from_bytes(hashlib.blake2b(content(starts[k], ends[k]).tobytes(), digest_size=8).digest(), "little")
+    return hashes
 
 
 def mix(values: np.ndarray) -> np.ndarray:
