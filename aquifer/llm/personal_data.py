@@ -119,15 +119,19 @@ def revealing_terms(documents: DataFrame, holders: DataFrame) -> DataFrame:
         lambda word: F.struct(F.lower(word).alias("term"), F.lit(True).alias("identifier")),
     )
     named = texts.select("content", "copies", F.explode(F.array_distinct(F.concat(names, identifiers))).alias("name")).select("content", "copies", "name.*")
-    alone = named.join(totals, "term").where((F.col("copies") >= REVEALING * F.col("n_term")) & (F.col("identifier") | (F.col("n_plain") == 0)))
 
     entities = texts.select("content", F.explode(F.array_distinct(F.transform("found", lambda s: s["match"]))).alias("entity"))
     shared = entities.join(entities.groupBy("entity").agg(F.count("*").alias("n_texts")).where("n_texts > 1"), "entity")
     pairs = shared.join(texts, "content").select("content", "copies", "entity", F.explode(_terms(F.col("text"))["term"]).alias("term"))
     together = pairs.groupBy("entity", "term").agg(F.count("*").alias("n_texts"), F.sum("copies").alias("n_both")).where("n_texts > 1")
-    rated = together.join(totals, "term").where(F.col("n_both") >= REVEALING * F.col("n_term"))
-    often = pairs.join(rated.select("entity", "term"), ["entity", "term"])
-    return alone.select("content", "term").unionByName(often.select("content", "term")).distinct()
+
+    # Both kinds are rated in one join, so that the terms of all documents are counted once.
+    rated = named.withColumnRenamed("copies", "n_both").unionByName(
+        together.select("entity", "term", "n_both", F.lit(True).alias("identifier")), allowMissingColumns=True
+    ).join(totals, "term").where((F.col("n_both") >= REVEALING * F.col("n_term")) & (F.col("identifier") | (F.col("n_plain") == 0)))
+    rated = stage(rated.select("content", "entity", "term"), "revealing")
+    often = pairs.join(rated.where("entity is not null").select("entity", "term"), ["entity", "term"])
+    return rated.where("content is not null").select("content", "term").unionByName(often.select("content", "term")).distinct()
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifer.llm.texts import make_room
-from aquifer.session import table_path
+from aquifer.session import stage, table_path
 
 #: Steps per unit to which entries are rounded down.
 SCALE = 64
@@ -67,7 +67,7 @@ def fit(vectors: DataFrame, scale: int = SCALE, components: int = COMPONENTS) ->
             )
 
     partial = entries.mapInArrow(count, "size long, row long, column long, total string")
-    totals = partial.groupBy("size", "row", "column").agg(F.sum(F.col("total").cast("decimal(38,0)")).alias("total"))
+    totals = stage(partial.groupBy("size", "row", "column").agg(F.sum(F.col("total").cast("decimal(38,0)")).alias("total")), "products")
     rows = totals.where(F.col("row") == 0).where(F.col("column") == 0).select("size", "total").collect()
     if not rows:
         return Whitening(0, [], np.empty((0, 0)), np.empty(0), 0.0)
