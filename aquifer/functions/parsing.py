@@ -56,11 +56,6 @@ def day_code_strict(code: Column) -> Column:
     )
 
 
-def parse_iso_day(c: Column) -> Column:
-    """yyyy-MM-dd text naming a real calendar day to a date, else null."""
-    return F.when(c.rlike(ISO_DAY_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
-
-
 def utc_midnight(day: Column) -> Column:
     """Midnight UTC of a date, independent of the session time zone."""
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * F.lit(86400))
