@@ -33,14 +33,23 @@ def _at_level(lines: Column, level: int | Column) -> Column:
 
 
 def read_quotes(messages: DataFrame) -> DataFrame:
-    """Columns ``conv_id``, ``turn``, ``role``, ``own_text`` and ``lines`` (level and text of each line)."""
+    """Columns ``conv_id``, ``turn``, ``role``, ``own_text`` and ``sentences`` (level, hash and length of each).
+
+    Level 0 is what the message says itself, level 1 what it quotes, level 2 what is quoted there, and so on.
+    """
     text = F.regexp_replace(F.coalesce(F.col("text").cast("string"), F.lit("")), _INTRODUCTION, "")
     lines = F.transform(F.split(text, "\n"), lambda line: F.struct(
         F.length(F.regexp_replace(F.regexp_extract(line, _QUOTED, 0), r"[ \t]", "")).alias("level"),
         F.regexp_replace(line, _QUOTED, "").alias("text"),
     ))
-    return messages.select("conv_id", "turn", "role", lines.alias("lines")).withColumn(
-        "own_text", F.regexp_replace(F.array_join(_at_level(F.col("lines"), 0), "\n"), r"^\s+|\s+\z", "")
+    levels = F.array_distinct(F.transform("lines", lambda line: line["level"]))
+    hashed = F.flatten(F.transform(levels, lambda level: F.transform(
+        _sentences(F.array_join(_at_level(F.col("lines"), level), " ")),
+        lambda one: F.struct(level.alias("level"), one["sentence"].alias("sentence"), one["size"].alias("size")),
+    )))
+    return messages.select("conv_id", "turn", "role", lines.alias("lines")).select(
+        "conv_id", "turn", "role", hashed.alias("sentences"),
+        F.regexp_replace(F.array_join(_at_level(F.col("lines"), 0), "\n"), r"^\s+|\s+\z", "").alias("own_text"),
     )
 
 
@@ -51,13 +60,9 @@ def reply_links(parsed: DataFrame) -> DataFrame:
     itself and count only where no outer one is known. Among equals the latest
     message wins. A sentence belongs to the message that wrote it first.
     """
-    own = parsed.select("conv_id", "turn", F.explode(_sentences(F.array_join(_at_level(F.col("lines"), 0), " "))).alias("own"))
-    first = own.groupBy("conv_id", F.col("own.sentence").alias("sentence")).agg(F.min("turn").alias("source"))
-    levels = F.filter(F.array_distinct(F.transform("lines", lambda line: line["level"])), lambda level: level > 0)
-    quoted = parsed.select("conv_id", "turn", "lines", F.explode(levels).alias("level")).select(
-        "conv_id", "turn", "level", F.explode(_sentences(F.array_join(_at_level(F.col("lines"), F.col("level")), " "))).alias("quote")
-    ).select("conv_id", "turn", "level", "quote.*")
-    found = quoted.join(first, ["conv_id", "sentence"]).where("source < turn")
+    said = parsed.select("conv_id", "turn", F.inline("sentences"))
+    first = said.where("level = 0").groupBy("conv_id", "sentence").agg(F.min("turn").alias("source"))
+    found = said.where("level > 0").join(first, ["conv_id", "sentence"]).where("source < turn")
     weighed = found.groupBy("conv_id", "turn", "level", "source").agg(F.sum("size").alias("size"))
     best = F.max_by("source", F.struct(-F.col("level"), F.col("size"), F.col("source")))
     return weighed.groupBy("conv_id", "turn").agg(best.alias("reply_to"))
@@ -97,7 +102,7 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
     without a conversation or turn answer nothing, null texts become empty, and rows that
     repeat a turn share its place.
     """
-    parsed = read_quotes(messages)
+    parsed = stage(read_quotes(messages), "quotes")
     places = thread_places(reply_links(parsed))
     return (
         parsed.join(places, ["conv_id", "turn"], "left")

@@ -340,3 +340,33 @@ def test_reused_worker_drops_what_other_operators_keep(monkeypatch):
     texts.make_room("another operator")
     remembered("a")
     assert built == ["a", "a"]
+
+
+def _answered_by_hand(said: list[list[tuple[int, str]]], turn: int) -> int | None:
+    """The turn that a message quotes most characters of, by comparing every sentence with every earlier message."""
+    for level in sorted({level for level, _ in said[turn] if level}):
+        found = {}
+        for sentence in [text for at, text in said[turn] if at == level]:
+            holders = [k for k, sentences in enumerate(said) if (0, sentence) in sentences]
+            if holders and holders[0] < turn:
+                found[holders[0]] = found.get(holders[0], 0) + len(sentence)
+        if found:
+            return max(found, key=lambda k: (found[k], k))
+    return None
+
+
+def test_replies_equal_a_comparison_of_all_sentences(spark):
+    draw = random.Random(11)
+    words = ["door", "key", "mat", "oil", "house", "garden"]  # made-up mail
+    rows, expected = [], {}
+    for conversation in range(40):
+        said = []
+        for turn in range(12):
+            said.append([(draw.choice([0, 0, 1, 1, 2]), " ".join(draw.choices(words, k=draw.randint(1, 2)))) for _ in range(5)])
+            said[turn].sort(key=lambda one: -one[0])
+            text = "\n".join("> " * level + sentence.capitalize() + "." for level, sentence in said[turn])
+            rows.append((conversation, turn, "user", text))
+        expected |= {(conversation, turn): _answered_by_hand(said, turn) for turn in range(12)}
+    found = quotations.reply_ordered(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {(r.conv_id, r.turn): r.reply_to for r in found} == expected
+    assert len(set(expected.values())) > 5
