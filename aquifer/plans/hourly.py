@@ -28,6 +28,7 @@ from aquifer.operators.metrics import rmse
 from aquifer.operators.numbering import collapse_copies, number_file_rows, number_in_groups, replicate_copies
 from aquifer.operators.split import EmptySplitError, first_rows, ordered_split, sort_rows
 from aquifer.session import run_path, stage, state_path, work_path
+from aquifer.sources.external import Mirror
 from aquifer.sources.keyed import metric_table, prediction_table
 from aquifer.sources.tables import normalize_headers, read_columnar, read_csv_text, read_table, write_columnar
 
@@ -192,13 +193,14 @@ def train_and_explain(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def batch_forecast(spark: SparkSession, sf_dir: str, fraction: float = HOLDOUT_FRACTION_TRAIN,
-                   seed: int = TREE_SEED) -> DataFrame:
+                   seed: int = TREE_SEED, mirror: Mirror | None = None) -> DataFrame:
     """Ingest, split, train, save, score the held-out rows and store the results.
 
     Steps: the input is written as a columnar dataset and read back; the model
     (assembly and tree) is saved as a new version; predictions are upserted
     into ``testpredictions`` by (yyyymmdd, id) and the hold-out RMSE, before
-    narrowing to floats, into the metric table under the run minute.
+    narrowing to floats, into the metric table under the run minute. ``mirror`` gets
+    the rows of both under the table names ``testpredictions`` and ``rmse``.
     """
     ingest = run_path(spark, sf_dir, "water_hours")
     write_columnar(read_table(spark, sf_dir, "water_hours"), ingest)
@@ -213,15 +215,19 @@ def batch_forecast(spark: SparkSession, sf_dir: str, fraction: float = HOLDOUT_F
 
     run_seq = time.time_ns() // 1000
     preds, metrics = forecast_tables(spark, sf_dir)
-    preds.upsert(narrow_predictions(held).withColumn("run_seq", F.lit(run_seq)))
+    forecasts = narrow_predictions(held)
+    preds.upsert(forecasts.withColumn("run_seq", F.lit(run_seq)))
     stamp = run_stamp()
     metrics.upsert(
         rmse(held, "Gallons", "prediction").select(
             F.lit(stamp).alias("date"), F.col("rmse"), F.lit(run_seq).alias("run_id")
         )
     )
+    if mirror:
+        mirror("testpredictions", preds.read_keys(forecasts))
+        mirror("rmse", metrics.read_keys(spark.createDataFrame([(stamp,)], "date string")))
     log.info("hold-out rows %d, RMSE %.6f, run %s", err["rows"], err["rmse"], stamp)
-    return narrow_predictions(held)
+    return forecasts
 
 
 def heldout_daily_peak(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -130,6 +130,11 @@ class KeyedTable:
         in_months = F.col(_MONTH).isin(sorted({row["month"] for row in wanted}))
         return self._latest(self._stored(self._committed()[2]).where(in_months & on_days)).select(*self.columns)
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """Current rows of the keys in ``keys``, which may repeat; null keys have none."""
+        stored = self.read_days(keys) if self.day else self.read()
+        return stored.join(keys.select(*self.key).distinct(), self.key, "left_semi").select(*self.columns)
+
     def upsert(self, batch: DataFrame, name: str | None = None) -> None:
         """Write ``batch`` by key; within the batch and against stored rows the
         greatest sequence wins. Measures are narrowed to the declared types.

@@ -26,6 +26,7 @@ from aquifer.plans.messages import DECODED_COLUMNS, TOPIC, decoded, publish, wri
 from aquifer.plans.predictions import peak_series
 from aquifer.plans.raw import numbered_readings
 from aquifer.session import path_exists, stage, state_path, table_path
+from aquifer.sources.external import Mirror
 from aquifer.sources.keyed import KeyedTable, prediction_table
 from aquifer.sources.tables import read_table
 from aquifer.streaming.sources import FILES_PER_BATCH, file_stream
@@ -193,19 +194,22 @@ def stream_score(spark: SparkSession, sf_dir: str, trigger: dict | None = None,
     return spark.read.parquet(out)
 
 
-def stream_forecast(spark: SparkSession, sf_dir: str, trigger: dict | None = None,
-                    source: DataFrame | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_forecast(spark: SparkSession, sf_dir: str, trigger: dict | None = None, source: DataFrame | None = None,
+                    files_per_batch: int = FILES_PER_BATCH, mirror: Mirror | None = None) -> DataFrame:
     """Score reading messages with the saved tree and keep the latest prediction
-    per (day, ID) in the keyed ``streaming`` table; quarantine invalid messages."""
+    per (day, ID) in the keyed ``streaming`` table; quarantine invalid messages.
+
+    ``mirror`` gets the current prediction of every key that a batch holds, under the same table name.
+    """
     table = live_prediction_table(spark, sf_dir).create_if_absent()
     _keep_forecasts(LatestModel(spark, model_path(spark, sf_dir)), _messages(spark, sf_dir, source, files_per_batch), table,
                     _state(spark, sf_dir, "weather_messages", "rejects", "stream_forecast"),
-                    _state(spark, sf_dir, "weather_messages", "checkpoints", "stream_forecast"), trigger)
+                    _state(spark, sf_dir, "weather_messages", "checkpoints", "stream_forecast"), trigger, mirror)
     return table.read()
 
 
 def _keep_forecasts(model: LatestModel, messages: DataFrame, table: KeyedTable, rejects: str, checkpoint: str,
-                    trigger: dict | None) -> None:
+                    trigger: dict | None, mirror: Mirror | None = None) -> None:
     """Upsert the prediction of every valid message into ``table`` and quarantine the others.
 
     Each batch is scored by the latest version of the model.
@@ -219,6 +223,8 @@ def _keep_forecasts(model: LatestModel, messages: DataFrame, table: KeyedTable,
             F.col("T").alias("temperature"), "prediction", "timestamp", "partition", "offset",
         )
         table.upsert(rows, _batch_name(decoded_batch, batch_id))
+        if mirror:
+            mirror("streaming", table.read_keys(valid.select(F.col("YYYYMMDD").alias("yyyymmdd"), F.col("ID").alias("id"))))
         _quarantine(batch.filter(~F.col("valid")), rejects, batch_id)
 
     _each_batch(decoded(messages), apply, checkpoint, trigger)
