@@ -37,6 +37,9 @@ _BLOCKS = (10, 9, 9, 9, 9, 9, 9)
 #: Items compared in one pass over the documents; this bounds what executors hold.
 ITEMS_AT_ONCE = 20_000
 
+#: Word runs of a text whose bits are held at once (256 bytes each).
+_RUNS_AT_ONCE = 1 << 16
+
 _MATCH = "doc_id long, item_id long, first_word long, n_words long, similarity double"
 
 
@@ -172,21 +175,28 @@ def _search(part: pa.RecordBatch, index: Broadcast) -> pa.RecordBatch:
 def _matches(runs: np.ndarray, held: np.ndarray, n_words: int, by_length: dict[int, Items]) -> list[tuple]:
     """Item, first word, words and similarity of the best window for each item that a text holds."""
     total = np.concatenate([[0], np.cumsum(held)])
-    votes, best = None, {}
+    windows = []
     for length, items in by_length.items():
         size = max(length - RUN_WORDS + 1, 1)
         width = min(size, len(runs))
-        if width < SIMILARITY * size or (length < RUN_WORDS and length != n_words):
-            continue
-        starts = np.flatnonzero(total[width:] - total[:-width] >= SIMILARITY * size)
-        if not len(starts):
-            continue
-        votes = _votes(runs) if votes is None else votes
-        for window, item in zip(*_candidates(items, _fingerprints(votes, starts, starts + width))):
-            first = int(starts[window])
-            similarity = _similarity(Counter(runs[first : first + width].tolist()), items.runs[item])
-            if similarity >= SIMILARITY and similarity > best.get(items.ids[item], (0, 0, 0))[2]:
-                best[items.ids[item]] = (first, min(length, n_words), similarity)
+        if width >= SIMILARITY * size and (length >= RUN_WORDS or length == n_words):
+            starts = np.flatnonzero(total[width:] - total[:-width] >= SIMILARITY * size)
+            if len(starts):
+                windows.append((min(length, n_words), width, starts, items))
+    widest = max((width for _, width, _, _ in windows), default=0)
+    best: dict[int, tuple] = {}
+    for low in range(0, len(runs), _RUNS_AT_ONCE):
+        votes = None
+        for length, width, starts, items in windows:
+            own = starts[slice(*np.searchsorted(starts, (low, low + _RUNS_AT_ONCE)))]
+            if not len(own):
+                continue
+            votes = _votes(runs[low : low + _RUNS_AT_ONCE + widest]) if votes is None else votes
+            for window, item in zip(*_candidates(items, _fingerprints(votes, own - low, own - low + width))):
+                first = int(own[window])
+                similarity = _similarity(Counter(runs[first : first + width].tolist()), items.runs[item])
+                if similarity >= SIMILARITY and similarity > best.get(items.ids[item], (0, 0, 0))[2]:
+                    best[items.ids[item]] = (first, length, similarity)
     return [(item, *where) for item, where in best.items()]
 
 

@@ -30,6 +30,9 @@ BOILERPLATE = (
     "click here|sign up|log in|subscribe|share this|read more|tous droits réservés|mentions légales|alle rechte vorbehalten|"
     "impressum|datenschutz|todos los derechos reservados|aviso legal"
 )
+#: Entries of a menu that stands in a column have at most so many words and no punctuation at their end.
+_ENTRY_WORDS = 4
+_NO_ENTRY = r"""[.!?:;,…"'”’»)\]][ \t\r]*\z"""
 #: Words that a line with a boilerplate phrase may have to count as boilerplate.
 _NOTICE_WORDS = 20
 
@@ -52,6 +55,18 @@ def bad_line(line: Column) -> Column:
     return let(F.struct(words.alias("words"), marks.alias("marks")), lambda n: 4 * n["marks"] > n["words"]) | notice
 
 
+def in_menu(entries: Column, k: Column) -> Column:
+    """True if place ``k`` of a boolean array lies in a run of three or more true values."""
+    at = [F.get(entries, k + step) for step in range(-2, 3)]
+    return F.coalesce((at[0] & at[1] & at[2]) | (at[1] & at[2] & at[3]) | (at[2] & at[3] & at[4]), F.lit(False))
+
+
+def prose_lines(lines: Column) -> Column:
+    """The lines that are neither bad on their own nor an entry of a menu with one entry a line."""
+    entries = F.transform(lines, lambda line: (F.regexp_count(line, F.lit(WORD + "+")) <= _ENTRY_WORDS) & ~line.rlike(_NO_ENTRY))
+    return let(entries, lambda found: F.filter(lines, lambda line, k: ~in_menu(found, k) & ~bad_line(line)))
+
+
 def repeated_words(words: Column) -> Column:
     """Number of words inside runs of five that occur twice or more, the first occurrence included."""
 
@@ -100,7 +115,7 @@ def judge_documents(documents: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         let(filled, lambda lines: F.struct(
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-            F.array_join(F.filter(lines, lambda line: ~bad_line(line)), "\n").alias("clean_text"),
+            F.array_join(prose_lines(lines), "\n").alias("clean_text"),
         )).alias("lines"),
     )
     n_words, repeated = F.col("words.n_words"), F.col("words.n_repeat_words")

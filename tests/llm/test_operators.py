@@ -6,7 +6,10 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from aquifer.llm import (
@@ -370,3 +373,42 @@ def test_replies_equal_a_comparison_of_all_sentences(spark):
     found = quotations.reply_ordered(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
     assert {(r.conv_id, r.turn): r.reply_to for r in found} == expected
     assert len(set(expected.values())) > 5
+
+
+def test_menus_with_one_entry_a_line_are_removed(spark):
+    draw = random.Random(12)
+    menu, text = "Home\nAbout us\nOur products\nContact\n", prose(draw, 60) + ".\nA short line\nand one more\n" + prose(draw, 30) + "."
+    rows = [(1, menu + text), (2, text), (3, menu * 8 + prose(draw, 20) + "."), (4, text + "\n" + menu.strip())]
+    found = {r.doc_id: r for r in quality.judge_documents(documents(spark, rows)).collect()}
+    assert [found[k].clean_text for k in (1, 2, 4)] == [text] * 3
+    assert [found[k].kept for k in (1, 2, 3, 4)] == [True, True, False, True]
+
+
+def _best_window(words: list[str], item: list[str]) -> float:
+    """Greatest weighted similarity of the item and any window of its length, by comparing all of them."""
+
+    def runs(part: list[str]) -> Counter:
+        return Counter(tuple(part[k : k + 5]) for k in range(len(part) - 4))
+
+    own, width = runs(item), min(len(item), len(words))
+    windows = (runs(words[k : k + width]) for k in range(len(words) - width + 1))
+    return max((window & own).total() / (window | own).total() for window in windows)
+
+
+@pytest.mark.parametrize("at_once", [7, 1 << 16])
+def test_benchmark_search_equals_a_comparison_of_all_windows(at_once, monkeypatch):
+    """Texts are searched in parts of any size."""
+    draw = random.Random(13)
+    items = [prose(draw, length) for length in (12, 20, 20, 35, 60)]
+    texts = [
+        " ".join([prose(draw, draw.randint(0, 40)), _edited(draw, draw.choice(items), draw.choice([0, 0, 1, 2])), prose(draw, draw.randint(5, 90)),
+                  _edited(draw, draw.choice(items), 1)]).strip()
+        for _ in range(60)
+    ]
+    monkeypatch.setattr(decontamination, "_RUNS_AT_ONCE", at_once)
+    index = decontamination._index(pa.table({"item_id": range(len(items)), "text": items}))
+    part = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
+    found = decontamination._search(part, SimpleNamespace(value=index)).to_pylist()
+    best = {(d, i): _best_window(text.split(), item.split()) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    assert {(r["doc_id"], r["item_id"]): r["similarity"] for r in found} == {k: s for k, s in best.items() if s >= 0.8}
+    assert 40 < len(found) < len(best)
