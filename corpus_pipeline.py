@@ -3,6 +3,10 @@
 Each stage takes the session, the documents that the stage before it left and the
 folder of tables, and returns a DataFrame. :func:`run` writes every stage's result
 to the shared folder and starts the next one from there.
+
+Documents without a text, or left without a word, go with the recurring lines. Rows without an id
+are kept like others, but never count as copies. Rows that share an id are taken for one
+document: they stay or go together, so an id should be given once.
 """
 
 from __future__ import annotations
