@@ -88,17 +88,26 @@ def value_ranges(df: DataFrame, columns: list[str]) -> DataFrame:
     return Bucketizer(splitsArray=splits, inputCols=keys, outputCols=ranges).transform(keyed).drop(*keys)
 
 
-def number_in_groups(df: DataFrame, group: str, key: str, number: str) -> DataFrame:
-    """Number the rows of each ``group`` 1, 2, ... by ``key``, which has no repeats within a group.
+def tie_breaker(seed: int = 17) -> Column:
+    """Small random numbers, which spread rows with equal keys over the tasks of a sort and pack well in its shuffle."""
+    return (F.rand(seed) * 1024).cast("int")
 
-    Rows are counted inside ranges of the key, so one group may hold much of the table.
+
+def last_of_share(df: DataFrame, group: str, key: str, tenths: int, rows: str, last: str) -> DataFrame:
+    """For each ``group`` the size of its first ``tenths`` tenths by ``key``, rounded down, and the key of their last row.
+
+    The key has no repeats within a group. Rows are counted in ranges of the key, and only those of the range in which
+    a group's share ends are sorted. Groups whose share is empty are left out.
     """
-    ranged = _range_column(df, key, default_ranges(df.sparkSession))
-    before = Window.partitionBy(group).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = _range_column(df.select(group, key), key, default_ranges(df.sparkSession))
+    whole = Window.partitionBy(group)
+    upto = whole.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, 0)
     totals = ranged.groupBy(group, _BUCKET).agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = totals.select(group, _BUCKET, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    inside = F.row_number().over(Window.partitionBy(group, _BUCKET).orderBy(key))
-    return ranged.join(offsets, [group, _BUCKET]).withColumn(number, F.col("_offset") + inside).drop(_BUCKET, "_offset")
+    ends = totals.select(
+        group, _BUCKET, "_rows", F.sum("_rows").over(upto).alias("_upto"), F.floor(F.sum("_rows").over(whole) * tenths / 10).alias(rows)
+    ).where(f"{rows} > _upto - _rows and {rows} <= _upto")
+    near = ranged.join(ends, [group, _BUCKET]).withColumn("_row", F.row_number().over(whole.orderBy(key)))
+    return near.where(f"_row = {rows} - (_upto - _rows)").select(group, rows, F.col(key).alias(last))
 
 
 def collapse_copies(df: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -22,10 +21,11 @@ from pyspark.sql import types as T
 from aquifer import schemas
 from aquifer.functions.formatting import run_stamp
 from aquifer.functions.parsing import utc_day
+from aquifer.models.group_trees import fit_group_trees
 from aquifer.models.tree import fit_tree, latest_version, load_model, save_model, score, tree_nodes
 from aquifer.operators.keyed import current_rows, daily_peak
 from aquifer.operators.metrics import rmse
-from aquifer.operators.numbering import collapse_copies, number_file_rows, number_in_groups, replicate_copies
+from aquifer.operators.numbering import collapse_copies, last_of_share, number_file_rows, replicate_copies
 from aquifer.operators.split import EmptySplitError, first_rows, ordered_split, sort_rows
 from aquifer.session import run_path, stage, state_path, work_path
 from aquifer.sources.external import Mirror
@@ -445,43 +445,28 @@ def demand_history_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def station_models(spark: SparkSession, sf_dir: str, at_once: int = 8) -> DataFrame:
+def station_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compare a tree for each station with one shared tree, on the last tenth of the station's readings by ID.
 
-    The errors stand beside that of a constant forecast, the station's mean use in training. Stations
-    are fitted ``at_once`` at a time, each as a distributed job over its own files.
+    The errors stand beside that of a constant forecast, the station's mean use in training. The trees
+    of all stations are fitted together.
     """
     columns = ["STN", *schemas.TRAINING_COLUMNS]
-    complete = read_table(spark, sf_dir, "water_hours").select(*columns).dropDuplicates(["ID"]).na.drop()
-    numbered = number_in_groups(complete, "STN", "ID", "place")
-    # floor(0.9 n) in whole numbers
-    sizes = complete.groupBy("STN").agg(F.floor(F.count("*") * round(HOLDOUT_FRACTION_TRAIN * 10) / 10).alias("train_rows"))
-    path = run_path(spark, sf_dir, "station_readings")
-    sided = numbered.join(sizes, "STN").withColumn("held", F.col("place") > F.col("train_rows"))
-    sided = sided.drop("place", "train_rows")
-    sided.hint("rebalance", "STN", "held").write.partitionBy("STN", "held").parquet(path)
-    readings = spark.read.schema(sided.schema).parquet(path)
-
-    def error(of: str | float):
-        off = F.col("Gallons") - (F.col(of) if isinstance(of, str) else F.lit(of))
+    complete = stage(read_table(spark, sf_dir, "water_hours").select(*columns).dropDuplicates(["ID"]).na.drop(), "complete")
+    ends = stage(last_of_share(complete, "STN", "ID", round(HOLDOUT_FRACTION_TRAIN * 10), "rows", "last"), "ends")
+    # One row per station.
+    sided = complete.join(F.broadcast(ends.drop("rows")), "STN")
+    training, held = sided.where("ID <= last"), sided.where("ID > last")
+    shared = score(fit_tree(training, seed=TREE_SEED), held).withColumnRenamed("prediction", "shared")
+    tested = fit_group_trees(training, "STN", schemas.FEATURES, schemas.LABEL).score(shared)
+
+    def error(of: str) -> Column:
+        off = F.col("Gallons") - F.col(of)
         return F.sqrt(F.avg(off * off))
 
-    shared = fit_tree(readings.where("not held"), seed=TREE_SEED)
-    shared_errors = {r["STN"]: r["rmse"] for r in score(shared, readings.where("held")).groupBy("STN").agg(error("prediction").alias("rmse")).collect()}
-
-    def compare(station: int) -> tuple | None:
-        own = readings.where(F.col("STN") == station)
-        known = own.where("not held").agg(F.count("*").alias("rows"), F.avg("Gallons").alias("mean")).first()
-        if not known["rows"]:
-            return None
-        tree = fit_tree(own.where("not held"), seed=TREE_SEED)
-        rows, own_error, constant = score(tree, own.where("held")).agg(F.count("*"), error("prediction"), error(known["mean"])).first()
-        return station, known["rows"], rows, own_error, shared_errors[station], constant
-
-    with ThreadPoolExecutor(at_once) as pool:
-        results = [row for row in pool.map(compare, sorted(shared_errors)) if row]
-    return spark.createDataFrame(
-        results, "STN int, train_rows bigint, test_rows bigint, own_rmse double, shared_rmse double, baseline_rmse double"
+    return tested.groupBy("STN").agg(
+        F.first("train_rows").alias("train_rows"), F.count(F.lit(1)).alias("test_rows"), error("prediction").alias("own_rmse"),
+        error("shared").alias("shared_rmse"), error("train_mean").alias("baseline_rmse"),
     )
 
 

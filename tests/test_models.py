@@ -148,3 +148,20 @@ def test_prepared_rows_are_forecast_within_the_spread_of_their_label(spark):
     gallons, prediction = (np.array([r[c] for r in rows], float) for c in ("gallons", "prediction"))
     assert gallons.mean() == pytest.approx(1000 * np.sqrt(2 / np.pi), abs=4 * gallons.std() / np.sqrt(len(rows)))
     assert np.sqrt(np.mean((gallons - prediction) ** 2)) / gallons.std() == pytest.approx(1, abs=0.2)
+
+
+def test_group_trees_equal_separate_trees(spark):
+    """Fitted together, each group gets the tree that it gets alone."""
+    from aquifer.models.group_trees import fit_group_trees
+    from aquifer.schemas import FEATURES
+
+    rows = spark.range(900).selectExpr(
+        "id", "cast(id % 3 as int) as STN", *[f"rand({k}) * 100 as {c}" for k, c in enumerate(FEATURES)]
+    ).withColumn("Gallons", F.expr("T * (STN + 1) + if(U > 50, P, VV)"))
+    rows = spark.createDataFrame(rows.collect(), rows.schema)
+    together = {r.id: r for r in fit_group_trees(rows, "STN", FEATURES, "Gallons").score(rows).collect()}
+    assert len(together) == 900 and {r.train_rows for r in together.values()} == {300}
+    for station in range(3):
+        own = rows.where(F.col("STN") == station)
+        for r in score(fit_tree(own), own).collect():
+            assert together[r.id].prediction == pytest.approx(r.prediction)
