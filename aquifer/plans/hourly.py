@@ -406,7 +406,9 @@ def gap_free_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     A reading that still lacks a measurement has no prediction.
     """
     model = saved_model(spark, sf_dir)
-    filled = fill_from_earlier(read_table(spark, sf_dir, "water_hours").dropDuplicates(["ID"]).drop("Gallons"))
+    # Filling reads the rows twice: for what months carry on and for the readings themselves.
+    readings = stage(read_table(spark, sf_dir, "water_hours").drop("Gallons").dropDuplicates(["ID"]), "readings")
+    filled = fill_from_earlier(readings)
     measures = schemas.FEATURES
     # The tree takes no nulls: they are scored as 0, and the result is dropped.
     scored = score(model, filled.withColumn("kept", F.struct(*measures)).na.fill(0.0, measures))

@@ -45,3 +45,17 @@ def test_numbering_window_is_partitioned_by_key_range(spark):
     # which has at most one row per key range.
     assert plan.count("SinglePartition") <= 1
     assert "hashpartitioning(knownfloatingpointnormalized(normalizenanandzero(_range" in plan
+
+
+def test_gaps_are_filled_from_readings_stored_once(spark):
+    """Copies are dropped once, not again for each use of the readings."""
+    plan = _plan(hourly.train_and_fill_gaps(spark, os.path.join(data_root(), "sf0.001")))
+    assert "hashpartitioning(ID" not in plan
+
+
+def test_previous_use_joins_readings_stored_once(spark, monkeypatch):
+    given = []
+    joined = hourly.with_previous_use
+    monkeypatch.setattr(hourly, "with_previous_use", lambda readings: given.append(readings) or joined(readings))
+    hourly.demand_history_forecast(spark, os.path.join(data_root(), "sf0.001"))
+    assert "Aggregate" not in _plan(given[0])
