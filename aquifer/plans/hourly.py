@@ -436,7 +436,8 @@ def demand_history_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     The tree is fitted on the first 90% of complete readings by ID, saved beside the
     weather-only tree, and scores the rest.
     """
-    readings = read_table(spark, sf_dir, "water_hours").dropDuplicates(["ID"])
+    # Both sides of the join with the day before read these rows.
+    readings = stage(read_table(spark, sf_dir, "water_hours").dropDuplicates(["ID"]), "readings")
     complete = with_previous_use(readings).select(*schemas.TRAINING_COLUMNS, "previous_use").na.drop()
     train, test, _, _ = ordered_split(complete, "ID", HOLDOUT_FRACTION_TRAIN)
     model = fit_tree(train, features=[*schemas.FEATURES, "previous_use"], seed=TREE_SEED)
