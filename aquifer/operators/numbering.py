@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aquifer.session import stage
+
 COPIES = "_copies"
 FIRST = "_first"
 _BUCKET = "_range"
@@ -169,14 +171,21 @@ def number_rows(
 
     Ties are broken by the other columns; identical rows share a position
     range and their mutual order does not matter. With ``unique=True`` the
-    caller promises that ``order_by`` has no repeats, which skips collapsing.
+    caller promises that ``order_by`` has no repeats. The rows are sorted once
+    into ``ranges`` parts and stored with their place in the part; a table of part sizes gives the offsets.
     """
-    ranges = ranges or default_ranges(df.sparkSession)
-    collapsed = df.withColumn(COPIES, F.lit(1).cast("bigint")) if unique else collapse_copies(df)
-    numbered = number_distinct(collapsed, order_by, ranges, sample=df)
-    if unique:
-        return numbered.withColumn(id_col, (F.lit(start) + F.col(FIRST)).cast("bigint")).drop(COPIES, FIRST)
-    return expand_copies(numbered, id_col, start)
+    _as_number(df, order_by[0])
+    rest = [] if unique else [c for c in df.columns if c not in order_by]
+    order = [F.col(c).asc_nulls_first() for c in order_by + rest]
+    parts = df.repartitionByRange(ranges or default_ranges(df.sparkSession), *order, *([] if unique else [tie_breaker()]))
+    placed = stage(parts.sortWithinPartitions(*order).withColumn(FIRST, F.monotonically_increasing_id()), "numbered")
+    # The id holds the number of the part above 33 bits for the place in it.
+    placed = placed.withColumns({_BUCKET: F.shiftright(FIRST, 33), FIRST: F.col(FIRST).bitwiseAND((1 << 33) - 1)})
+    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = totals.select(_BUCKET, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    numbered = placed.join(F.broadcast(offsets), _BUCKET)
+    return numbered.withColumn(id_col, F.lit(start) + F.col("_offset") + F.col(FIRST)).drop(_BUCKET, FIRST, "_offset")
 
 
 def zip_by_position(left: DataFrame, left_order: list[str], right: DataFrame, right_order: list[str],

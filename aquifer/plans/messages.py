@@ -34,7 +34,7 @@ def publish(hourly: DataFrame, unique: bool = False) -> DataFrame:
 
     With ``unique`` the caller promises that no ID repeats.
     """
-    numbered = number_rows(hourly, ["ID"], id_col="message_number", start=1, unique=unique)
+    numbered = number_rows(hourly.select(*schemas.MESSAGE_FIELDS), ["ID"], id_col="message_number", start=1, unique=unique)
     return numbered.select(
         "message_number",
         number_key(F.col("message_number")).alias("key"),

@@ -268,3 +268,13 @@ def test_ordered_split_sorts_only_rows_near_the_cut(spark):
     assert "Window" in near._jdf.queryExecution().toString() and "Window" not in before._jdf.queryExecution().toString()
     assert train.agg(F.max("ID"), F.count("*")).first() == (35_999, 36_000)
     assert test.agg(F.min("ID"), F.count("*")).first() == (36_000, 4_000)
+
+
+def test_number_rows_sorts_once(spark):
+    """Copies keep numbers of their own, and the numbered rows come from one stored sort."""
+    df = _hot_key_rows(spark)
+    numbered = number_rows(df, ["k"], id_col="n", ranges=4)
+    out = sorted((r.n, r.k) for r in numbered.collect())
+    assert [n for n, _ in out] == list(range(df.count())) and [k for _, k in out] == sorted(k for _, k in out)
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_first" not in plan and "hashpartitioning(k" not in plan
