@@ -208,18 +208,19 @@ def number_file_rows(lines: DataFrame, position: str = "position") -> DataFrame:
     """Number the rows of files 0, 1, ... without gaps, in the order in which they stand there.
 
     ``lines`` is a frame as read from the files, which follow each other by name.
-    Rows are counted inside each split of a file; a table of split sizes gives the offsets.
+    Rows are stored with a running number, which has no gaps inside a split of a file; a table of
+    split sizes gives the offsets.
     """
     split = ["_file", "_start"]
-    placed = lines.select(
+    placed = stage(lines.select(
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_row"),
-    )
+    ), "lines")
     before = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
-    sizes = placed.groupBy(*split).agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = sizes.select(*split, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    inside = placed.withColumn("_row", F.row_number().over(Window.partitionBy(*split).orderBy("_row")) - 1)
-    return inside.join(offsets, split).withColumn(position, F.col("_offset") + F.col("_row")).drop(*split, "_row", "_offset")
+    sizes = placed.groupBy(*split).agg(F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_lowest"))
+    offsets = sizes.select(*split, (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_lowest")).alias("_offset"))
+    # One row per split.
+    return placed.join(F.broadcast(offsets), split).withColumn(position, F.col("_offset") + F.col("_row")).drop(*split, "_row", "_offset")
 
 
 def replicate_copies(df: DataFrame, chunk: int = EXPAND_CHUNK) -> DataFrame:

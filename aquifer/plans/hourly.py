@@ -332,11 +332,13 @@ def merge_use_file(spark: SparkSession, weather_path: str, use_path: str, null_t
     Headers may be padded or hyphenated. A missing value is written as ``null_text``,
     since a line without any text would not count as a row.
     """
-    weather, use = (
-        normalize_headers(number_file_rows(read_csv_text(spark, path, null_text))) for path in (weather_path, use_path)
-    )
-    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.HOURLY_SCHEMA.fields]
-    return weather.join(use, "position", "full").select("position", *typed)
+    types = {f.name: f.dataType for f in schemas.HOURLY_SCHEMA.fields}
+
+    def numbered(path: str) -> DataFrame:
+        lines = normalize_headers(read_csv_text(spark, path, null_text))
+        return number_file_rows(lines.select(*[F.col(c).cast(types[c]).alias(c) for c in lines.columns if c in types]))
+
+    return numbered(weather_path).join(numbered(use_path), "position", "full").select("position", *types)
 
 
 def late_readings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -278,3 +278,12 @@ def test_number_rows_sorts_once(spark):
     assert [n for n, _ in out] == list(range(df.count())) and [k for _, k in out] == sorted(k for _, k in out)
     plan = numbered._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(_first" not in plan and "hashpartitioning(k" not in plan
+
+
+def test_file_rows_are_numbered_without_a_sort(spark, scratch_dir):
+    from aquifer.operators.numbering import number_file_rows
+
+    spark.range(0, 1000, 1, 4).selectExpr("id as `an id`").write.option("header", True).csv(f"{scratch_dir}/lines")
+    numbered = number_file_rows(spark.read.option("header", True).csv(f"{scratch_dir}/lines"))
+    assert sorted((r.position, int(r["an id"])) for r in numbered.collect()) == [(i, i) for i in range(1000)]
+    assert "row_number" not in numbered._jdf.queryExecution().toString()
