@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifer.schemas import FEATURES, LABEL
-from aquifer.session import path_exists, publish, published, read_text
+from aquifer.session import path_exists, publish, published, read_text, stage
 
 
 class ModelMissingError(FileNotFoundError):
@@ -33,9 +33,13 @@ def tree_pipeline(max_depth: int = 5, max_bins: int = 32, seed: int = 42, featur
 
 
 def fit_tree(training: DataFrame, features: list[str] = FEATURES, **params) -> PipelineModel:
-    """Fit the pipeline on rows with all features and the label present."""
+    """Fit the pipeline on rows with all features and the label present.
+
+    The fit reads the rows several times and keeps them in memory, where they take many times the
+    space of the files. They are therefore computed once and dealt out in small parts.
+    """
     cols = [F.col(c).cast("double").alias(c) for c in [*features, LABEL]]
-    return tree_pipeline(features=features, **params).fit(training.select(*cols))
+    return tree_pipeline(features=features, **params).fit(stage(training.select(*cols), "training", small_parts=True))
 
 
 def save_model(model: PipelineModel, path: str) -> int:

@@ -76,15 +76,22 @@ def _input_mark(spark: SparkSession, path: str, oldest_only: bool) -> str:
     return hashlib.sha1(repr(files[:1] if oldest_only else files).encode()).hexdigest()[:12]
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
+def stage(df: DataFrame, label: str, small_parts: bool = False) -> DataFrame:
     """Write ``df`` once to a new folder of the shared working folder and read it back.
 
     The copy cuts the lineage and outlives lost executors. Every call has a
     folder of its own, so a later run never changes what an earlier result reads.
+    With ``small_parts`` a task reads about a million rows, for jobs that hold them in memory.
     """
     spark = df.sparkSession
     path = "/".join([shared_dir(spark), _APP_FOLDER, "runs", uuid.uuid4().hex, label])
-    df.write.parquet(path)
+    writer = df.write
+    if small_parts:
+        writer = writer.option("maxRecordsPerFile", 1_000_000)
+        # A session of its own, so that the setting reaches no other read.
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "16m")
+    writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

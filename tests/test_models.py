@@ -165,3 +165,13 @@ def test_group_trees_equal_separate_trees(spark):
         own = rows.where(F.col("STN") == station)
         for r in score(fit_tree(own), own).collect():
             assert together[r.id].prediction == pytest.approx(r.prediction)
+
+
+def test_fit_reads_rows_in_small_parts(spark):
+    """A fit keeps its rows in memory, so no task may hold millions of them."""
+    from aquifer.session import stage
+
+    staged = stage(spark.range(2_500_000).coalesce(1), "rows", small_parts=True)
+    sizes = staged.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 2_500_000 and len(sizes) > 1
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") != staged.sparkSession.conf.get("spark.sql.files.maxPartitionBytes")
