@@ -1,14 +1,12 @@
 """Gap-free row numbering in a key order, at any scale.
 
 ``monotonically_increasing_id`` leaves gaps and a global window puts every row
-in one task, so neither gives exact row numbers on a large table. Here rows
-are first collapsed into distinct rows with a copy count (the partial
-aggregation absorbs a key repeated by millions of rows before the shuffle),
-then cut into key ranges taken from approximate quantiles. A window numbers
-rows inside each range, a small table of range totals gives each range its
-offset, and copies are expanded back in bounded chunks. Range edges are fixed
-literals, so every pass sees the same assignment and a recomputed task
-reproduces its rows exactly.
+in one task, so neither gives exact row numbers on a large table. All rows are
+numbered by :func:`number_rows`: sorted once into key ranges and stored, with
+offsets from a small table of range sizes. :func:`number_distinct` numbers
+distinct rows with a copy count, where few are left after collapsing: a window
+runs inside each range, and copies are expanded back in bounded chunks. Its range
+edges are fixed literals, so a recomputed task reproduces its rows exactly.
 """
 
 from __future__ import annotations
