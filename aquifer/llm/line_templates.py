@@ -48,7 +48,8 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     """
     dropped = recurring_lines(documents).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     key, lines = unused_name(documents, "dropped_id"), unused_name(documents, "dropped_lines")
-    joined = documents.join(dropped.toDF(key, lines), F.col("doc_id") == F.col(key), "left").drop(key)
+    # The lists are small beside the texts, which need no sorting then.
+    joined = documents.join(dropped.toDF(key, lines).hint("shuffle_hash"), F.col("doc_id") == F.col(key), "left").drop(key)
     kept = joined.withColumn("text", F.col("text").cast("string"))
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,10 +64,9 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
 def recurring_lines(documents: DataFrame) -> DataFrame:
     """Columns ``doc_id`` and ``line`` (hash) of every line to drop."""
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    lines = stage(map_slices(texts, _lines, _LINES), "lines")
-    templates = _templates(lines)
+    lines = _repeated(stage(map_slices(texts, _lines, _LINES), "lines"))
     copies = near_duplicates(documents).groupBy("doc_id").agg(F.min("component_id").alias("text_id"))
-    held = lines.select("doc_id", "line", "n_words").join(templates, "line").join(copies, "doc_id")
+    held = stage(lines.select("doc_id", "line", "n_words").join(_templates(lines), "line").join(copies, "doc_id"), "held-lines")
     once = held.groupBy("template", "doc_id", "text_id").agg(F.max("n_words").alias("n_words"))
     # Of near-duplicates the smallest document stays in the end, so a text whose smallest one holds the template comes first.
     first = F.min(F.struct(F.col("doc_id") != F.col("text_id"), "doc_id", "text_id"))["text_id"]
@@ -81,16 +81,18 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
     return held.join(recurring, "template").where("text_id != first_text").select("doc_id", "line")
 
 
-def _templates(lines: DataFrame) -> DataFrame:
-    """Columns ``line`` and ``template`` of the lines whose leaf holds enough words to matter."""
-    distinct = lines.groupBy("leaf", "line").agg(
-        F.min("shape").alias("shape"), F.count("*").alias("documents"), F.first("n_words").alias("n_words")
-    )
-    leaf = Window.partitionBy("leaf")
-    repeated = distinct.withColumn("total", F.sum("documents").over(leaf)).where(
+def _repeated(lines: DataFrame) -> DataFrame:
+    """The lines whose leaf holds enough words to matter. Most leaves hold a single line."""
+    leaves = lines.groupBy("leaf").agg(F.count("*").alias("total"), F.max("n_words").alias("n_words")).where(
         (F.col("total") > 1) & (F.col("total") * F.col("n_words") >= LEAST_REPEATED_WORDS)
     )
-    return repeated.select("leaf", "line", "shape").sortWithinPartitions("leaf", "line").mapInArrow(
+    return stage(lines.join(leaves.select("leaf").hint("shuffle_hash"), "leaf", "left_semi"), "repeated-lines")
+
+
+def _templates(lines: DataFrame) -> DataFrame:
+    """Columns ``line`` and ``template`` of all distinct lines."""
+    distinct = lines.select("leaf", "line", "shape").distinct()
+    return distinct.repartition("leaf").sortWithinPartitions("leaf", "line").mapInArrow(
         _match_templates, "line long, template long"
     )
 
@@ -98,14 +100,20 @@ def _templates(lines: DataFrame) -> DataFrame:
 def _match_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give each line the template of its leaf that it agrees with most, or a new one.
 
-    Lines come sorted by leaf, so only one leaf's templates are held at a time.
+    Lines come sorted by leaf, so only one leaf's templates are held at a time. They
+    are set up at a leaf's second line, as many leaves have only one.
     """
-    leaf = templates = None
+    leaf = first = templates = None
     for batch in batches:
         found = []
         for now, line, shape in zip(*(column.to_pylist() for column in batch.columns)):
             if now != leaf:
-                leaf, templates = now, _Leaf(len(shape))
+                leaf, first, templates = now, (line, shape), None
+                found.append(line)
+                continue
+            if templates is None:
+                templates = _Leaf(len(shape))
+                templates.match(*first)
             found.append(templates.match(line, shape))
         yield pa.record_batch([batch.column("line"), pa.array(found, pa.int64())], names=["line", "template"])
 
@@ -155,8 +163,8 @@ def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     """Hashes of all words (variable ones: alike), each line's range of words, and its text and first byte."""
     data, bounds = utf8(texts)
     words = hash_words(data, bounds)
-    digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])
-    hashes = np.where(digits[words.ends] > digits[words.starts], np.uint64(1), words.hashes)
+    hashes = words.hashes
+    hashes[np.searchsorted(words.starts, np.flatnonzero((data >= 48) & (data <= 57)), side="right") - 1] = 1
     filled = bounds[:-1][bounds[:-1] < bounds[1:]]
     heads = np.union1d(filled, np.flatnonzero(data == 10) + 1)
     heads = heads[heads < len(data)]
@@ -184,27 +192,35 @@ def _lines(part: pa.RecordBatch) -> pa.RecordBatch:
 
 def _without(part: pa.RecordBatch, dropped: str) -> pa.RecordBatch:
     """Rebuild the texts of a slice without the lines whose hash is in the column ``dropped``."""
-    lists = part.column(dropped)
+    lists, texts = part.column(dropped), part.column("text")
     others = part.drop_columns([dropped])
-    if lists.null_count == len(lists):
+    changed = pc.and_(lists.is_valid(), texts.is_valid())
+    if not pc.any(changed).as_py():
         return others
-    texts = part.column("text")
+    rebuilt = _rebuilt(texts.filter(changed), lists.filter(changed)).cast(texts.type)
+    at = others.schema.get_field_index("text")
+    return others.set_column(at, others.schema.field(at), pc.replace_with_mask(texts, changed, rebuilt))
+
+
+def _rebuilt(texts: pa.Array, lists: pa.Array) -> pa.Array:
+    """The texts without the lines whose hash is in their list."""
     hashes, edges, owner, heads, data = _split(texts)
-    names = hash_runs(hashes, edges[:-1], edges[1:]).view(np.int64)
-    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    names = hash_runs(hashes, edges[:-1], edges[1:])
+    sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
     wanted = lists.flatten().to_numpy().view(np.uint64)
     salt = np.uint64(0x9E3779B97F4A7C15)
     unwanted = mix(wanted + np.repeat(np.arange(len(sizes)), sizes).astype(np.uint64) * salt)
-    gone = np.isin(mix(names.view(np.uint64) + owner.astype(np.uint64) * salt), unwanted) & (np.diff(edges) > 0)
-    content = texts.to_pylist()
-    tails = np.append(heads[1:], len(data))
-    raw = data.tobytes()
-    for row in np.unique(owner[gone]):
-        own = np.flatnonzero((owner == row) & ~gone)
-        content[row] = b"".join(raw[heads[k] : tails[k]] for k in own).decode("utf-8", "replace")
-        if gone[np.flatnonzero(owner == row)[-1]]:
-            content[row] = content[row].removesuffix("\n")
-    return others.set_column(others.schema.get_field_index("text"), others.schema.field("text"), pa.array(content, others.schema.field("text").type))
+    gone = np.isin(mix(names + owner.astype(np.uint64) * salt), unwanted) & (np.diff(edges) > 0)
+    left = np.repeat(~gone, np.diff(np.append(heads, len(data))))
+    # A text that loses its last line ends without the line break before it.
+    kept = np.flatnonzero(~gone)
+    final = kept[np.append(owner[kept][1:] != owner[kept][:-1], True)[: len(kept)]]
+    cut = final[(final + 1 < len(owner)) & (owner[np.minimum(final + 1, len(owner) - 1)] == owner[final])]
+    left[heads[cut + 1] - 1] = False
+    lengths = np.bincount(np.repeat(owner, np.diff(np.append(heads, len(data))))[left], minlength=len(texts))
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
+    content = data[left].tobytes()
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(bounds.astype(np.int64).tobytes()), pa.py_buffer(content)])
 
 
 def documents_without_recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,14 +16,16 @@ unconnected documents are compared across blocks, so that no link is lost to ske
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquifer.llm.components import components
-from aquifer.llm.texts import hash_words, map_slices, mix, shingles, utf8
+from aquifer.llm.texts import SLICE_BYTES, hash_words, map_slices, mix, shingles, utf8
 from aquifer.session import stage, table_path
 
 #: A pair of similarity 0.8 shares no bucket once in a million.
@@ -31,6 +33,8 @@ BANDS = 36
 BAND_VALUES = 5
 #: Shingles of one block of a cluster or bucket; a task compares at most two blocks.
 BLOCK_SHINGLES = 400_000
+#: Sets times distinct shingles up to which a tile is compared as one matrix; most tiles hold two or three documents.
+DENSE_CELLS = 100_000
 
 _FACTORS = np.random.default_rng(11).integers(1 << 31, 1 << 32, BANDS * BAND_VALUES // 2, dtype=np.uint64)
 _SKETCH = "doc_id long, n_shingles long, content binary, bands array<long>"
@@ -50,17 +54,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketches = stage(map_slices(texts, lambda part: _sketch(part, shingle_words), _SKETCH), "sketches")
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
-    classes = stage(
-        filled.groupBy("content").agg(
-            F.min_by(F.struct("doc_id", "n_shingles", "bands"), "doc_id").alias("first")
-        ).select("content", "first.*"),
-        "classes",
-    )
+    # Equal sets have equal bands. As a part of the key they need no sorting, unlike an array that is aggregated.
+    classes = stage(filled.groupBy("content", "n_shingles", "bands").agg(F.min("doc_id").alias("doc_id")), "classes")
     clusters = components(_bucket_links(classes), "doc_id", "bucket_id")
     members = stage(_in_blocks(clusters, classes), "members")
     # Block tiles grow with the corpus, so they are never broadcast. Open tiles are mostly few: once they
     # are written, Spark knows their size and need not shuffle all texts for them.
-    within = _links_within(texts, _block_tiles(members).hint("merge"), shingle_words, percent)
+    within = _links_within(texts, _block_tiles(members).hint("shuffle_hash"), shingle_words, percent)
     families = components(within, "doc_id", "other_id")
     across = _links_within(texts, stage(_open_tiles(members, families, classes), "tiles"), shingle_words, percent)
     known = families.select(F.col("node").alias("doc_id"), F.col("component").alias("other_id"))
@@ -76,25 +76,39 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
 
 def _sketch(part: pa.RecordBatch, size: int) -> pa.RecordBatch:
-    hashes, bounds = shingles(hash_words(*utf8(part.column("text"))), size)
-    sets = [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
-    counts = np.array([len(s) for s in sets], np.int64)
-    content = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
+    values, counts = _shingle_sets(part.column("text"), size)
+    edges = np.concatenate([[0], np.cumsum(counts)])
+    raw = memoryview(values.tobytes())
+    cuts = (edges * values.itemsize).tolist()
+    content = [hashlib.blake2b(raw[a:b], digest_size=16).digest() for a, b in zip(cuts, cuts[1:])]
     full = np.flatnonzero(counts)
-    bands = np.zeros((len(sets), BANDS), np.int64)
+    bands = np.zeros((len(counts), BANDS), np.int64)
     if len(full):
-        bands[full] = _bands(np.concatenate(sets), np.cumsum(counts[full]) - counts[full])
-    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * BANDS, pa.int32()), pa.array(bands.ravel()))
+        bands[full] = _bands(values, edges[full])
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1) * BANDS, pa.int32()), pa.array(bands.ravel()))
     return pa.record_batch([part.column("doc_id"), counts, pa.array(content, pa.binary()), lists],
                            names=["doc_id", "n_shingles", "content", "bands"])
 
 
+def _shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct shingles of each text, one text after the other, and their number in each."""
+    hashes, bounds = shingles(hash_words(*utf8(texts)), size)
+    cuts = bounds.tolist()
+    for a, b in zip(cuts, cuts[1:]):
+        hashes[a:b].sort()
+    first = np.ones(len(hashes), bool)
+    first[1:] = hashes[1:] != hashes[:-1]
+    first[bounds[bounds < len(hashes)]] = True
+    return hashes[first], np.diff(np.concatenate([[0], np.cumsum(first)])[bounds])
+
+
 def _bands(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Band keys of the sets that begin at ``starts``; half the bands use minima, half maxima."""
     values = (values >> np.uint64(32)).astype(np.uint32)
     ends = np.empty((2, len(_FACTORS), len(starts)), np.uint64)
+    hashed = np.empty_like(values)
     for k, factor in enumerate(_FACTORS.astype(np.uint32) | np.uint32(1)):
-        hashed = values * factor
+        np.multiply(values, factor, out=hashed)
         ends[0, k] = np.minimum.reduceat(hashed, starts)
         ends[1, k] = np.maximum.reduceat(hashed, starts)
     rows = ends.reshape(BANDS, BAND_VALUES, len(starts))
@@ -108,7 +122,8 @@ def _bucket_links(classes: DataFrame) -> DataFrame:
     """Link each document to the smallest document of each of its buckets."""
     banded = classes.select("doc_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("bucket_id"), F.count("*").alias("members"))
-    return banded.join(shared.where("members > 1"), "band").select("doc_id", "bucket_id").distinct()
+    # Few bands are shared, so their table is small beside the bands, which need no sorting then.
+    return banded.join(shared.where("members > 1").hint("shuffle_hash"), "band").select("doc_id", "bucket_id").distinct()
 
 
 def _in_blocks(clusters: DataFrame, classes: DataFrame) -> DataFrame:
@@ -165,37 +180,77 @@ def _open_tiles(members: DataFrame, families: DataFrame, classes: DataFrame) ->
 
 def _links_within(texts: DataFrame, tiles: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs that connect all documents of a tile whose full sets are similar enough."""
-    return texts.join(tiles, "doc_id").groupBy("shared", "a", "b").applyInArrow(
-        lambda table: _link(table, size, percent), "doc_id long, other_id long"
+    tile = ["shared", "a", "b"]
+    placed = texts.join(tiles, "doc_id").select(*tile, "doc_id", "text")
+    return placed.repartition(*tile).sortWithinPartitions(*tile, "doc_id").mapInArrow(
+        lambda batches: (_link(*part, size, percent) for part in _whole_tiles(batches)), "doc_id long, other_id long"
     )
 
 
-def _link(table: pa.Table, size: int, percent: int) -> pa.Table:
-    """Compare all documents of a tile; link each to the smallest one it is connected with."""
-    table = table.sort_by("doc_id")
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Cut rows sorted by tile into tables of whole tiles, with the row at which each tile starts.
+
+    Most tiles are small, so their texts are hashed together, up to a few megabytes at a time.
+    """
+    held, last = [], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.stack([column.to_numpy() for column in batch.columns[:3]], 1)
+        starts = np.flatnonzero(np.append(last is None or (keys[0] != last).any(), (keys[1:] != keys[:-1]).any(1)))
+        last = keys[-1]
+        if len(starts):
+            held.append(batch.slice(0, starts[0]))
+            if sum(part.num_rows for part in held):
+                yield pa.Table.from_batches(held), np.array([0])
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy())
+            group = sizes[starts] // SLICE_BYTES
+            group[-1] = group[-1] + 1  # the last tile may go on in the next batch
+            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist()]
+            for a, b in zip(cuts, cuts[1:]):
+                yield pa.Table.from_batches([batch.slice(starts[a], starts[b] - starts[a])]), starts[a:b] - starts[a]
+            held = [batch.slice(starts[-1])]
+        else:
+            held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held), np.array([0])
+
+
+def _link(table: pa.Table, starts: np.ndarray, size: int, percent: int) -> pa.RecordBatch:
+    """Compare all documents of each tile; link each to the smallest one it is connected with."""
     ids = table.column("doc_id").to_numpy()
-    data, bounds = utf8(table.column("text").combine_chunks())
-    hashes, runs = shingles(hash_words(data, bounds), size)
-    sets = [np.unique(hashes[a:b]) for a, b in zip(runs, runs[1:])]
-    counts = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), counts)
-    _, token = np.unique(np.concatenate(sets), return_inverse=True)
+    values, counts = _shingle_sets(table.column("text").combine_chunks(), size)
+    edges = np.concatenate([[0], np.cumsum(counts)])
+    root = np.arange(len(ids))
+    for a, b in zip(starts, np.append(starts[1:], len(ids))):
+        own, sizes = root[a:b], counts[a:b]
+        for k, common in enumerate(_common_shingles(values[edges[a] : edges[b]], sizes)):
+            near = 100 * common >= percent * (sizes + sizes[k] - common)
+            if np.count_nonzero(near) > 1:
+                groups = np.unique(own[near])
+                own[np.isin(own, groups)] = groups[0]
+    moved = ids[root] != ids
+    return pa.record_batch([ids[moved], ids[root][moved]], names=["doc_id", "other_id"])
+
+
+def _common_shingles(values: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+    """For each set in turn, the number of shingles that it has in common with every set."""
+    distinct, token = np.unique(values, return_inverse=True)
+    owner = np.repeat(np.arange(len(counts)), counts)
+    if len(counts) * len(distinct) <= DENSE_CELLS:
+        held = np.zeros((len(counts), len(distinct)), np.float32)
+        held[owner, token] = 1
+        yield from (held @ held.T).astype(np.int64)
+        return
     holders = owner[np.argsort(token, kind="stable")]
     ends = np.cumsum(np.bincount(token))
     starts = np.concatenate([[0], ends[:-1]])
-    root = np.arange(len(sets))
     edge = np.cumsum(counts)
-    for k in range(len(sets)):
+    for k in range(len(counts)):
         own = token[edge[k] - counts[k] : edge[k]]
         lengths = ends[own] - starts[own]
         at = np.repeat(starts[own] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-        common = np.bincount(holders[at], minlength=len(sets))
-        near = 100 * common >= percent * (counts + counts[k] - common)
-        groups = np.unique(root[near])
-        if len(groups) > 1:
-            root[np.isin(root, groups)] = groups[0]
-    moved = ids[root] != ids
-    return pa.table({"doc_id": ids[moved], "other_id": ids[root][moved]})
+        yield np.bincount(holders[at], minlength=len(counts))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

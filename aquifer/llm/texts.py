@@ -105,7 +105,7 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_words(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray = WHITE_SPACE) -> Words:
     """Hash every word of the texts laid end to end in ``data``; A-Z count as a-z."""
-    inside = ~separators[data]
+    inside = _look_up(~separators, data)
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
@@ -116,11 +116,19 @@ def hash_words(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray = WH
     return Words(hash_spans(data, starts, ends, _FOLDED), starts, ends, np.searchsorted(starts, bounds))
 
 
+def _look_up(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """The entry of each byte in a table of 256 one-byte entries."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), table.dtype)
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = EXACT) -> np.ndarray:
     """Hash the bytes of each span; ``values`` gives each byte's value."""
     power, inverse = _powers(1 << max(int(len(data)).bit_length(), 20))
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * power[: len(data)], out=total[1:])
+    # Values are 1 to 256, so one less fits into a byte.
+    terms = np.multiply(_look_up((values - np.uint64(1)).astype(np.uint8), data), power[: len(data)], out=total[1:], dtype=np.uint64)
+    terms += power[: len(data)]
+    np.cumsum(terms, out=terms)
     hashes = mix((total[ends] - total[starts]) * inverse[starts])
     return _rehash_long(hashes, starts, ends, lambda a, b: values[data[a:b]].astype(np.uint8))
 
@@ -135,11 +143,19 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     runs = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
     out_bounds = np.concatenate([[0], np.cumsum(runs)])
     firsts = np.arange(out_bounds[-1]) - np.repeat(out_bounds[:-1] - bounds[:-1], runs)
-    last = np.repeat(bounds[1:], runs)
     padded = np.concatenate([hashes, np.zeros(size, np.uint64)])
-    total = np.zeros(len(firsts), np.uint64)
+    total = np.zeros(len(hashes), np.uint64)
     for k in range(size):
-        total = total * np.uint64(_WORD) + np.where(firsts + k < last, padded[firsts + k], np.uint64(k + 1))
+        total *= np.uint64(_WORD)
+        total += padded[k : k + len(hashes)]
+    total = total[firsts]
+    short = np.flatnonzero((counts > 0) & (counts < size))
+    if len(short):
+        first, last = bounds[short], bounds[short + 1]
+        filled = np.zeros(len(short), np.uint64)
+        for k in range(size):
+            filled = filled * np.uint64(_WORD) + np.where(first + k < last, padded[first + k], np.uint64(k + 1))
+        total[out_bounds[short]] = filled
     return mix(total), out_bounds
 
 

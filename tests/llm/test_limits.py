@@ -7,6 +7,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from aquifer.llm import line_templates, main_text, near_duplicates, pieces, texts, token_files
@@ -107,3 +108,32 @@ def test_a_hundred_thousand_lines_of_one_leaf_take_seconds():
     leaf = line_templates._Leaf(12)
     names = [leaf.match(k, shape.tobytes()) for k, shape in enumerate(shapes)]
     assert time.process_time() - start < 30 and len(set(names)) > 90_000
+
+
+def test_only_leaves_with_several_lines_set_up_templates(monkeypatch):
+    made = []
+
+    class Counted(line_templates._Leaf):
+        def __init__(self, words):
+            made.append(words)
+            super().__init__(words)
+
+    monkeypatch.setattr(line_templates, "_Leaf", Counted)
+    rows = [(leaf, leaf * 10, b"abcdefgh") for leaf in range(500)] + [(500, 1, b"abcdefgh"), (500, 2, b"abcdefgx"), (500, 3, b"abcuvwxy")]
+    table = pa.table(dict(zip(["leaf", "line", "shape"], map(list, zip(*rows)))))
+    found = pa.Table.from_batches(line_templates._match_templates(iter(table.to_batches(max_chunksize=501)))).to_pydict()
+    assert found["template"] == [leaf * 10 for leaf in range(500)] + [1, 1, 3]
+    assert made == [8]
+
+
+def test_tiles_that_go_on_in_the_next_batch_stay_whole():
+    draw = random.Random(9)
+    rows = [(tile, 0, 0, k, " ".join(draw.choices("abcdef", k=5))) for tile, size in enumerate((1, 2, 9, 1, 4, 30, 2)) for k in range(size)]
+    table = pa.table(dict(zip(["shared", "a", "b", "doc_id", "text"], map(list, zip(*rows)))))
+    for size in (1, 4, 10, 100):
+        found = []
+        for part, starts in near_duplicates._whole_tiles(iter(table.to_batches(max_chunksize=size))):
+            edges = [*starts.tolist(), part.num_rows]
+            found += [part.slice(a, b - a).to_pylist() for a, b in zip(edges, edges[1:])]
+        assert [len(tile) for tile in found] == [1, 2, 9, 1, 4, 30, 2]
+        assert all(len({row["shared"] for row in tile}) == 1 for tile in found)
