@@ -162,16 +162,20 @@ def load_station_file(spark: SparkSession, path: str, rejects_path: str) -> Data
     text = F.coalesce("line", F.concat_ws(",", *[F.coalesce(c, F.lit("")) for c in columns])).alias("text")
     number = parse_integer(trim_spaces(F.col("line_no")), "bigint").alias("line_no")
     cells = lines.select(number, text, F.size(F.split("line", ",")).alias("cells"), *schemas.RAW_CELLS).selectExpr(
-        "line_no", "text", "cells", *[f"btrim(`{c}`, ' ') AS `{c}`" for c in schemas.RAW_CELLS]
+        "line_no", "text", "cells", *[f"btrim(`{c}`) AS `{c}`" for c in schemas.RAW_CELLS]
     )
-    typed = cells.selectExpr("line_no", "text", "cells", f"struct({', '.join(typed_cells())}) AS typed",
-                             "line_no IS NULL OR " + " OR ".join(f"coalesce(`{c}` != '' AND ({_cell_value_sql(c)}) IS NULL, false)" for c in schemas.RAW_CELLS) + " AS bad")
-    reason = (
-        F.when(F.col("cells") < len(columns), "short").when(F.col("cells") > len(columns), "long").when(F.col("bad"), "bad value")
-    )
-    judged = typed.withColumn("reason", reason)
+    # The check and the result share these columns; as fields of a struct, cells would be converted for each of them.
+    typed = cells.selectExpr("*", *[f"{_cell_value_sql(c)} AS `{c}_value`" for c in schemas.RAW_CELLS])
+    bad = F.expr("line_no IS NULL OR " + " OR ".join(f"(`{c}_value` IS NULL AND `{c}` != '')" for c in schemas.RAW_CELLS))
+    reason = F.when(F.col("cells") < len(columns), "short").when(F.col("cells") > len(columns), "long").when(bad, "bad value")
+    sound = F.col("reason").isNull()
+    # Rejects and result are both read from the judged lines, so the file is parsed once.
+    judged = stage(typed.withColumn("reason", reason).select(
+        "line_no", "reason", F.when(~sound, F.col("text")).alias("text"),
+        *[F.when(sound, F.col(f"{c}_value")).alias(c) for c in schemas.RAW_CELLS],
+    ), "judged")
     judged.where("reason is not null").select("line_no", "reason", "text").write.parquet(rejects_path)
-    return judged.select("line_no", "reason", *[F.when(F.col("reason").isNull(), F.col(f"typed.{c}")).alias(c) for c in schemas.RAW_CELLS])
+    return judged.drop("text")
 
 
 def parse_day_codes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -48,3 +48,19 @@ def test_damaged_lines_are_kept_apart(spark, scratch_dir):
     assert loaded.select("reason").where("reason = 'long'").count() == 1
     rejects = {r.line_no: (r.reason, r.text) for r in spark.read.parquet(f"{scratch_dir}/rejects").collect()}
     assert rejects == {n: (reason, ",".join(lines[n - 1])) for n, reason in ((2, "short"), (3, "long"), (4, "bad value"))}
+
+
+def test_a_station_file_is_parsed_once(spark, scratch_dir):
+    """The lines are made up: sound, blank, without a line number, with a tab and with an impossible day."""
+    good = ["  260", "20190105"] + ["    5"] * 23
+    lines = [
+        ["1", *good], ["2", *["     "] * 25], ["3", *[""] * 25], ["x", *good], ["", *good], ["6", "\t260", *good[1:]], ["7", good[0], "20190230", *good[2:]],
+    ]
+    with open(os.path.join(scratch_dir, "station.csv"), "w") as file:
+        file.write("\n".join(",".join(line) for line in [["line_no", *schemas.RAW_CELLS], *lines]))
+    loaded = raw.load_station_file(spark, os.path.join(scratch_dir, "station.csv"), f"{scratch_dir}/rejects")
+    assert not any(name.endswith(".csv") for name in loaded.inputFiles())
+    found = sorted(((r.line_no or 0, r.reason or "", r.STN, r.Y) for r in loaded.collect()), key=str)
+    bad = [(n, "bad value", None, None) for n in (0, 0, 6, 7)]
+    assert found == sorted([(1, "", 260, 5), (2, "", None, None), (3, "", None, None), *bad], key=str)
+    assert spark.read.parquet(f"{scratch_dir}/rejects").count() == 4
