message_roundtrip: keep the message encoder small enough to be compiled

Symptom: Writing hourly rows as JSON messages took almost half of the CPU time.
Evidence: The encoder's generated method had over 9,000 bytes of bytecode; the JVM only interprets methods of more than 8,000. Its stage took 42 task seconds for 4.2 million rows.
Fix: Trailing zeros are trimmed instead of matched by a pattern, and NaN needs no branch of its own; the texts are the same.
Effect: at 1 GB of input CPU 1849 -> 1466 s, shuffle 1.64 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 61 -> 63 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 9815 -> 7373 s, shuffle 9.86 -> 9.86 GB, spill 0.00 -> 0.00 GB, read 18.55 -> 18.55 GB, longest task 134 -> 66 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1900 -> 1338 s, shuffle 1.64 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 65 -> 54 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -29,12 +29,15 @@ def run_stamp(when: _dt.datetime | None = None) -> str:
 
 
 def number_text(x: Column) -> Column:
-    """A double as message text: whole numbers without a decimal point, NaN as NaN, never an exponent."""
+    """A double as message text: whole numbers without a decimal point, NaN as NaN, never an exponent.
+
+    A message holds several of these in one generated method, which the JVM only compiles up to 8,000 bytes
+    of bytecode, so the expression is kept short.
+    """
+    text = x.cast("string")
     whole = (x == F.floor(x)) & (F.abs(x) < F.lit(1e15))
     return (
-        F.when(F.isnan(x), F.lit("NaN"))
-        .when(whole, x.cast("bigint").cast("string"))
-        .when(F.contains(x.cast("string"), F.lit("E")) & (F.abs(x) < F.lit(1e18)),
-              F.regexp_replace(x.cast("decimal(38,18)").cast("string"), "0+$", ""))
-        .otherwise(x.cast("string"))
+        F.when(whole, x.cast("bigint").cast("string"))
+        .when(F.contains(text, F.lit("E")) & (F.abs(x) < F.lit(1e18)), F.rtrim(x.cast("decimal(38,18)").cast("string"), F.lit("0")))
+        .otherwise(text)
     )

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
-from aquifer.functions.formatting import day_label, run_stamp
-from aquifer.functions.messages import decode_readings, message_number, number_key
+from aquifer.functions.formatting import day_label, number_text, run_stamp
+from aquifer.functions.messages import decode_readings, encode_reading, message_number, number_key
 from aquifer.functions.parsing import parse_day_code, parse_decimal, parse_integer, trim_spaces
 from aquifer.functions.randomness import synthetic_gallons
 from aquifer.operators.stats import zscore
+from aquifer.schemas import FEATURES
 
 
 def test_strict_number_parsing(spark):
@@ -89,3 +91,20 @@ def test_strict_day_code_fails_on_impossible_day(spark):
 
     with pytest.raises(Exception):
         bad.select(day_code_strict(F.col("d"))).collect()
+
+
+def test_numbers_as_message_text(spark):
+    values = [5.0, -3.0, -0.0, 0.1, 1e-5, -2.5e-7, 1e-20, 12345678.5, 1e15, 1.5e17, 1e20, float("nan"), float("inf"), float("-inf"), None]
+    df = spark.createDataFrame([(v,) for v in values], "x double").select(number_text(F.col("x")).alias("text"))
+    assert [r.text for r in df.collect()] == [
+        "5", "-3", "0", "0.1", "0.00001", "-0.00000025", "0.", "12345678.5", "1000000000000000.", "150000000000000000.", "1.0E20",
+        "NaN", "Infinity", "-Infinity", None,
+    ]
+
+
+def test_encoding_a_message_is_compiled(spark):
+    """The JVM interprets methods of more than 8,000 bytes of bytecode, which is several times slower."""
+    hours = spark.range(10).selectExpr("id AS ID", "timestamp_seconds(id) AS YYYYMMDD", "1 AS HH", *[f"id / 3 AS {c}" for c in FEATURES])
+    code = hours.select(encode_reading(hours))._jdf.queryExecution().debug().codegenToSeq().toString()
+    sizes = [int(size) for size in re.findall(r"ByteCodeStats\((\d+),", code)]
+    assert sizes and max(sizes) < 8000
